@@ -100,7 +100,7 @@ def trailing_volume_baseline(bars: DataFrame, lookback=DEFAULT_LOOKBACK) -> Data
     )
 
 
-def _volume_rule(df: DataFrame, factor: float, keep: Sequence[str]) -> DataFrame:
+def volume_rule(df: DataFrame, factor: float, keep: Sequence[str]) -> DataFrame:
     fires = (
         F.col("symbol").isNotNull()
         & F.col("total_volume").isNotNull()
@@ -129,7 +129,7 @@ def volume_alerts(
     stats = with_trailing_stats(bars, lookback)
     if only is not None:
         stats = stats.where(F.col(only))
-    return _volume_rule(stats, factor, keep)
+    return volume_rule(stats, factor, keep)
 
 
 def alert_feed(
@@ -201,7 +201,7 @@ def anchored_volume_alerts(
     otherwise.
     """
     joined = batch.join(_anchored_baseline(batch, history, lookback), "symbol", "inner")
-    return _volume_rule(joined, factor, ())
+    return volume_rule(joined, factor, ())
 
 
 def alert_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -248,15 +248,16 @@ def alerts_with_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def backfill_bars(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
-    """Rebuild one-minute bars from landing lines and merge them into the bar
-    store at ``store``; rerunning leaves one copy of each bar."""
+    """Rebuild one-minute bars from landing lines and put them into the bar
+    store at ``store``; rerunning leaves one copy of each bar. All windows of
+    a landing folder are complete, so none is held back."""
     built = br.bars(dc.decode_lines(lines)).checkpoint(eager=True)
-    bs.upsert_bars(spark, store, built)
+    bs.put_bars(spark, store, built)
     return built
 
 
 def backfill_bars_from_lines(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
-    """Bars rebuilt from ``tick_lines``, also merged into the bar store."""
+    """Bars rebuilt from ``tick_lines``, also put into the bar store."""
     store = store or work_path(spark, "bar-store")
     return backfill_bars(spark, read_table(spark, base_dir, "tick_lines"), store)
 

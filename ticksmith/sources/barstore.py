@@ -92,6 +92,21 @@ def read_lookback(spark: SparkSession, path: str, anchor: datetime.datetime, loo
     return read_range(spark, path, anchor - as_timedelta(lookback), anchor)
 
 
+def _rewrite(spark: SparkSession, path: str, new_bars: DataFrame, by_key: bool) -> None:
+    new = _with_partitions(new_bars)
+    touched = new.select(*PARTITION_COLUMNS).distinct()
+    stored = read_store(spark, path).join(touched, list(PARTITION_COLUMNS), "left_semi")
+    if by_key:
+        merged = merge_bars(stored, new)
+    else:
+        merged = dedup_bars(stored).subtract(new.select(*BAR_COLUMNS)).unionByName(new.select(*BAR_COLUMNS))
+    staging = work_path(spark, "bar-store-staging")
+    _with_partitions(merged).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staging)
+    # Every touched partition holds at least one new bar, so the staged copy
+    # covers all of them and one dynamic overwrite replaces them together.
+    replace_partitions(spark.read.parquet(staging).select(*BAR_COLUMNS), path)
+
+
 def upsert_bars(spark: SparkSession, path: str, new_bars: DataFrame) -> None:
     """Merge ``new_bars`` into the store by ``(symbol, window_start)``.
 
@@ -100,13 +115,14 @@ def upsert_bars(spark: SparkSession, path: str, new_bars: DataFrame) -> None:
     collapsed, and the new bars are added. Merging the same bars again
     changes nothing.
     """
-    new = _with_partitions(new_bars)
-    touched = new.select(*PARTITION_COLUMNS).distinct()
-    stored = read_store(spark, path).join(touched, list(PARTITION_COLUMNS), "left_semi")
-    merged = merge_bars(stored, new)
-    staging = work_path(spark, "bar-store-staging")
-    _with_partitions(merged).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staging)
-    staged = spark.read.parquet(staging)
-    # Partitions whose merged rows are all new bars come from the staged copy
-    # too, so every touched partition is replaced in one write.
-    replace_partitions(staged.select(*BAR_COLUMNS), path)
+    _rewrite(spark, path, new_bars, by_key=True)
+
+
+def put_bars(spark: SparkSession, path: str, new_bars: DataFrame) -> None:
+    """Append ``new_bars`` so that putting the same bars again adds no copy.
+
+    Stored rows equal to a new bar in every column are replaced by it; rows
+    that share a key but differ stay, as with a plain append. Only the hour
+    partitions of the new bars are rewritten.
+    """
+    _rewrite(spark, path, new_bars, by_key=False)
