@@ -12,15 +12,15 @@ from ticksmith.schemas import TICK_FIELDS
 _LINE_EDGES = "^[\\uFEFF\\s]+|\\s+$"
 
 
-def decode_ticks(records: DataFrame, quotes: bool = False, value_col: str = "value") -> DataFrame:
+def decode_ticks(records: DataFrame, quotes: bool = False, value_col: str = "value", keep=()) -> DataFrame:
     """One tick per record: ``symbol, price, volume, timestamp, event_time``
     (plus ``bid, ask`` with ``quotes``), decoded from the JSON payload with
     the fixed schema. Repeated records stay; bad payloads give nulls.
 
-    Only ``value`` is read, so a Parquet or bus source prunes every other
-    column.
+    Only ``value`` (and the ``keep`` columns, appended) is read, so a Parquet
+    or bus source prunes every other column.
     """
-    return records.select(*parse_payload(payload_text(value_col), quotes))
+    return records.select(*parse_payload(payload_text(value_col), quotes), *keep)
 
 
 def decode_lines(lines: DataFrame, value_col: str = "value", quotes: bool = False) -> DataFrame:

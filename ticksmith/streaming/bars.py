@@ -96,3 +96,33 @@ def alert_stream(records: DataFrame, width=DEFAULT_WIDTH, watermark=DEFAULT_DELA
     price = price_jump_stream(flatten_window(window_bars), threshold)
     volume = volume_alert_stream(window_bars, width, lookback, factor)
     return price.unionByName(volume)
+
+
+def batch_watermarks(spark, query) -> DataFrame:
+    """``(batch_id, watermark)`` of every micro-batch a finished query
+    reported: the watermark in force while the batch ran (null before the
+    first one)."""
+    import datetime
+
+    from pyspark.sql import types as T
+
+    rows = []
+    for p in query.recentProgress:
+        wm = (p.get("eventTime") or {}).get("watermark")
+        ts = None
+        if wm:
+            ts = datetime.datetime.strptime(wm, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=datetime.timezone.utc)
+        rows.append((int(p["batchId"]), ts))
+    schema = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("watermark", T.TimestampType())])
+    return spark.createDataFrame(rows, schema)
+
+
+def dropped_as_late(ticks: DataFrame, watermarks: DataFrame, width=DEFAULT_WIDTH) -> DataFrame:
+    """Ticks the watermarked bar stream dropped: those whose window had
+    already closed (window end at or before the watermark in force) in the
+    micro-batch that delivered them. ``ticks`` carries ``batch_id``; the
+    tick archive, which has no watermark, keeps them all."""
+    w = F.lit(as_micros(width))
+    end = F.timestamp_micros((F.floor(F.unix_micros("event_time") / w) + 1).cast("long") * w)
+    marked = ticks.join(watermarks, "batch_id", "inner")
+    return marked.where(F.col("watermark").isNotNull() & (end <= F.col("watermark"))).drop("watermark")

@@ -39,7 +39,18 @@ def write_alert_batch(alerts: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*ALERT_COLUMNS)
+    """The alert table; empty when no batch has written alerts yet."""
+    from pyspark.sql import types as T
+
+    from ticksmith.schemas import ALERT_SCHEMA
+
+    schema = T.StructType(list(ALERT_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
+    try:
+        return spark.read.schema(schema).parquet(path).select(*ALERT_COLUMNS)
+    except Exception as exc:  # absent folder
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], ALERT_SCHEMA)
 
 
 class StoreAndAlert:
