@@ -125,4 +125,4 @@ def dropped_as_late(ticks: DataFrame, watermarks: DataFrame, width=DEFAULT_WIDTH
     w = F.lit(as_micros(width))
     end = F.timestamp_micros((F.floor(F.unix_micros("event_time") / w) + 1).cast("long") * w)
     marked = ticks.join(watermarks, "batch_id", "inner")
-    return marked.where(F.col("watermark").isNotNull() & (end <= F.col("watermark"))).drop("watermark")
+    return marked.where(F.col("watermark").isNotNull() & (end <= F.col("watermark"))).select(*ticks.columns)
