@@ -14,7 +14,7 @@ settings close the remaining gaps to strict JSON typing:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticksmith.functions.timecols import event_time_from_millis
@@ -36,26 +36,29 @@ def _wire_ddl(quotes: bool) -> str:
     return ", ".join(fields)
 
 
-def parse_payload(text: Column, quotes: bool = False) -> list[Column]:
-    """Columns of a decoded tick from JSON text.
+def payload_struct(text: Column, quotes: bool = False) -> Column:
+    """The payload parsed with the fixed wire schema, as one struct."""
+    return F.from_json(text, _wire_ddl(quotes), _PARSE_OPTIONS)
 
-    Returns ``symbol, price, volume, [bid, ask,] timestamp, event_time`` as a
-    list of named columns, ready for ``select``. Decoding never fails: bad
-    fields are null, and text that is not a JSON object gives all nulls.
+
+def parse_payload(df: DataFrame, text: Column, quotes: bool = False, keep=()) -> DataFrame:
+    """A decoded tick per row of ``df``: ``symbol, price, volume, [bid,
+    ask,] timestamp, event_time`` plus the ``keep`` columns.
+
+    Decoding never fails: bad fields are null, and text that is not a JSON
+    object gives all nulls. The JSON is parsed exactly once per row: the
+    parsed struct is produced by a generator (``inline`` of a one-element
+    array), which filters on the decoded columns cannot be pushed beneath,
+    so Catalyst never re-inlines the parse into a pushed-down predicate.
     """
-    parsed = F.from_json(text, _wire_ddl(quotes), _PARSE_OPTIONS)
-    sym = parsed.getField("symbol")
+    fields = df.select(F.inline(F.array(payload_struct(text, quotes))), *keep)
+    sym = F.col("symbol")
     symbol = F.when(F.schema_of_variant(sym) == F.lit("STRING"), F.variant_get(sym, "$", "string"))
-    cols = [
-        symbol.alias("symbol"),
-        parsed.getField("price").alias("price"),
-        parsed.getField("volume").alias("volume"),
-    ]
+    cols = [symbol.alias("symbol"), "price", "volume"]
     if quotes:
-        cols += [parsed.getField("bid").alias("bid"), parsed.getField("ask").alias("ask")]
-    ts = parsed.getField("timestamp")
-    cols += [ts.alias("timestamp"), event_time_from_millis(ts).alias("event_time")]
-    return cols
+        cols += ["bid", "ask"]
+    cols += ["timestamp", event_time_from_millis(F.col("timestamp")).alias("event_time")]
+    return fields.select(*cols, *keep)
 
 
 def tick_json(fields: list[str]) -> Column:

@@ -53,8 +53,11 @@ def price_jump_alerts(bars: DataFrame, threshold: float = DEFAULT_THRESHOLD, kee
     return bars.where(fires).select(*_alert(PRICE_JUMP, F.col("low_price"), F.col("high_price"), keep))
 
 
-def with_trailing_stats(bars: DataFrame, lookback=DEFAULT_LOOKBACK, bucket=DEFAULT_BUCKET) -> DataFrame:
-    """Bars with a non-null symbol, plus ``_hist_n`` and ``_hist_sum``: the
+def with_trailing_stats(
+    bars: DataFrame, lookback=DEFAULT_LOOKBACK, bucket=DEFAULT_BUCKET, null_symbols: bool = False
+) -> DataFrame:
+    """Bars with a non-null symbol (all bars with ``null_symbols``, the null
+    symbol forming its own series), plus ``_hist_n`` and ``_hist_sum``: the
     count and sum of ``total_volume`` over the same symbol's bars with
     ``window_start`` in ``[window_start - lookback, window_start)`` and a
     non-null volume. The range is time, not rows; gaps are not zeros.
@@ -71,9 +74,9 @@ def with_trailing_stats(bars: DataFrame, lookback=DEFAULT_LOOKBACK, bucket=DEFAU
     home = F.floor(t / F.lit(width)).cast("long")
     near_end = t >= (home + 1) * F.lit(width) - F.lit(span)
     buckets = F.when(near_end, F.array(home, home + 1)).otherwise(F.array(home))
+    source = bars if null_symbols else bars.where(F.col("symbol").isNotNull())
     spread = (
-        bars.where(F.col("symbol").isNotNull())
-        .withColumn("_t", t)
+        source.withColumn("_t", t)
         .withColumn("_home", home)
         .withColumn("_bucket", F.explode(buckets))
     )
@@ -132,6 +135,28 @@ def volume_alerts(
     return volume_rule(stats, factor, keep)
 
 
+def alert_rows(
+    stats: DataFrame,
+    factor: float = DEFAULT_FACTOR,
+    threshold: float = DEFAULT_THRESHOLD,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Both alert kinds from bars carrying trailing statistics, in one pass:
+    each bar yields zero, one or two alert rows (one per kind it raises)."""
+    price_fires = ratio_above(F.col("high_price"), F.col("low_price"), threshold)
+    volume_fires = (
+        F.col("symbol").isNotNull()
+        & F.col("total_volume").isNotNull()
+        & (F.col(_N) >= 1)
+        & exceeds_multiple(F.col("total_volume"), F.col(_N), F.col(_SUM), factor)
+    )
+    mean = F.col(_SUM).cast("double") / F.col(_N)
+    price = F.struct(*_alert(PRICE_JUMP, F.col("low_price"), F.col("high_price"), keep))
+    volume = F.struct(*_alert(HIGH_VOLUME, mean, F.col("total_volume"), keep))
+    raised = F.filter(F.array(F.when(price_fires, price), F.when(volume_fires, volume)), lambda a: a.isNotNull())
+    return stats.select(F.inline(raised))
+
+
 def alert_feed(
     bars: DataFrame,
     lookback=DEFAULT_LOOKBACK,
@@ -140,11 +165,17 @@ def alert_feed(
     keep: Sequence[str] = (),
     only: str | None = None,
 ) -> DataFrame:
-    """Both alert kinds in one table, one row per (bar, alert type)."""
-    price_bars = bars.where(F.col(only)) if only is not None else bars
-    return price_jump_alerts(price_bars, threshold, keep).unionByName(
-        volume_alerts(bars, lookback, factor, keep, only)
-    )
+    """Both alert kinds in one table, one row per (bar, alert type).
+
+    Equal to ``price_jump_alerts`` union ``volume_alerts``, but computed in a
+    single pass: one aggregation of the bars, one trailing window, then a
+    generator that emits each bar's alerts. With ``only``, all bars count as
+    history but only rows where that boolean column is true raise alerts.
+    """
+    stats = with_trailing_stats(bars, lookback, null_symbols=True)
+    if only is not None:
+        stats = stats.where(F.col(only))
+    return alert_rows(stats, factor, threshold, keep)
 
 
 def _anchor_range(history: DataFrame, anchor: Column, lookback) -> DataFrame:

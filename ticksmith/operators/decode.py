@@ -20,7 +20,7 @@ def decode_ticks(records: DataFrame, quotes: bool = False, value_col: str = "val
     Only ``value`` (and the ``keep`` columns, appended) is read, so a Parquet
     or bus source prunes every other column.
     """
-    return records.select(*parse_payload(payload_text(value_col), quotes), *keep)
+    return parse_payload(records, payload_text(value_col), quotes, keep)
 
 
 def decode_lines(lines: DataFrame, value_col: str = "value", quotes: bool = False) -> DataFrame:
@@ -31,11 +31,8 @@ def decode_lines(lines: DataFrame, value_col: str = "value", quotes: bool = Fals
     row, every other line exactly one row decoded as ``decode_ticks`` does.
     """
     text = F.regexp_replace(F.col(value_col), _LINE_EDGES, "")
-    return (
-        lines.select(text.alias("_line"))
-        .where(F.col("_line") != F.lit(""))
-        .select(*parse_payload(F.col("_line"), quotes))
-    )
+    trimmed = lines.select(text.alias("_line")).where(F.col("_line") != F.lit(""))
+    return parse_payload(trimmed, F.col("_line"), quotes)
 
 
 def malformed_records(records: DataFrame) -> DataFrame:
@@ -50,8 +47,8 @@ def malformed_records(records: DataFrame) -> DataFrame:
     the de-duplication runs only over the (few) incomplete records and
     collapses copies in each task before the shuffle.
     """
-    payload = payload_text("value")
-    decoded = records.select("partition", "offset", payload.alias("payload"), *parse_payload(payload))
+    text = records.select("partition", "offset", payload_text("value").alias("payload"))
+    decoded = parse_payload(text, F.col("payload"), keep=("partition", "offset", "payload"))
     missing = F.array_compact(
         F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in TICK_FIELDS])
     )

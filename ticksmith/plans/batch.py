@@ -18,7 +18,7 @@ from ticksmith.schemas import BAR_COLUMNS
 from ticksmith.session import work_path
 from ticksmith.sources import archive as ar
 from ticksmith.sources import barstore as bs
-from ticksmith.sources.tables import read_table
+from ticksmith.sources.tables import read_table, spread
 
 # Default batch of the anchored volume check: the afternoon session
 # (13:00-15:00 at UTC+7) of the last weekday with a bar, as UTC hours.
@@ -31,7 +31,7 @@ BATCH_END_HOUR = 8
 
 def ticks(spark: SparkSession, base_dir: str, quotes: bool = False) -> DataFrame:
     """Decoded ticks of every bus record in ``tick_records``."""
-    return dc.decode_ticks(read_table(spark, base_dir, "tick_records"), quotes=quotes)
+    return dc.decode_ticks(spread(read_table(spark, base_dir, "tick_records").select("value")), quotes=quotes)
 
 
 def decode_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,13 +49,14 @@ def malformed_tick_records(spark: SparkSession, base_dir: str, quarantine: str |
     """Records that do not decode to a complete tick, written to a quarantine
     table and read back: ``partition, offset, payload, missing, bad_json``."""
     path = quarantine or work_path(spark, "quarantine")
-    dc.malformed_records(read_table(spark, base_dir, "tick_records")).write.mode("overwrite").parquet(path)
+    records = spread(read_table(spark, base_dir, "tick_records").select("partition", "offset", "value"))
+    dc.malformed_records(records).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def line_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded ticks of the landing lines in ``tick_lines``."""
-    return dc.decode_lines(read_table(spark, base_dir, "tick_lines"))
+    return dc.decode_lines(spread(read_table(spark, base_dir, "tick_lines").select("value")))
 
 
 def decode_tick_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -259,7 +260,7 @@ def backfill_bars(spark: SparkSession, lines: DataFrame, store: str) -> DataFram
 def backfill_bars_from_lines(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Bars rebuilt from ``tick_lines``, also put into the bar store."""
     store = store or work_path(spark, "bar-store")
-    return backfill_bars(spark, read_table(spark, base_dir, "tick_lines"), store)
+    return backfill_bars(spark, spread(read_table(spark, base_dir, "tick_lines").select("value")), store)
 
 
 def backfill_alerts_from_lines(spark: SparkSession, base_dir: str) -> DataFrame:

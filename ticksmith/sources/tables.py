@@ -12,3 +12,20 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """``<base_dir>/<name>.parquet``: tick_records, tick_lines or bar_history."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df`` split over at least ``partitions`` tasks (default: the
+    cluster's parallelism).
+
+    A table stored as a few large, unsplittable row groups scans in a few
+    tasks, and everything up to the first shuffle (here the JSON parse, the
+    costliest step) would run in those alone. A round-robin repartition of
+    the raw column spreads it; a table with enough splits is left as is.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming:
+        return df.repartition(target)
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -42,28 +42,26 @@ def price_jump_stream(bars: DataFrame, threshold: float = al.DEFAULT_THRESHOLD)
     return al.price_jump_alerts(bars, threshold)
 
 
-def volume_alert_stream(
-    window_bars: DataFrame,
-    width=DEFAULT_WIDTH,
-    lookback=al.DEFAULT_LOOKBACK,
-    factor: float = al.DEFAULT_FACTOR,
-) -> DataFrame:
-    """Per-bar HIGH_VOLUME alerts on a bar stream (with ``window`` struct).
-
-    Window functions are not available on streams, so the trailing baseline
-    is a second, chained event-time aggregation: every bar is placed in the
-    sliding windows of length ``lookback + width`` (step ``width``) that
-    contain it, and the window that ends where a bar ends holds exactly that
-    bar and its history. Plain sums and counts, minus the bar's own volume,
-    give the baseline; nothing is collected into lists. Each window is emitted once, when the watermark passes its end,
-    i.e. as soon as its newest bar has closed. Only the stream's own bars
-    count; nothing from before the stream began.
+def _chained_stats(window_bars: DataFrame, width, lookback, null_symbols: bool) -> DataFrame:
+    """Closed bars with their trailing statistics, from a second, chained
+    event-time aggregation over the bar stream.
+
+    Window functions are not available on streams. Instead every bar is
+    placed in the sliding windows of length ``lookback + width`` (step
+    ``width``) that contain it; the window that ends where a bar ends holds
+    exactly that bar and its history. Plain sums and counts, minus the bar's
+    own volume, give the baseline; nothing is collected into lists. Each
+    window is emitted once, when the watermark passes its end, i.e. as soon
+    as its newest bar has closed. Only the stream's own bars count.
     """
     span = f"{as_micros(lookback) + as_micros(width)} microseconds"
     step = spark_duration(width)
-    bars = window_bars.where(F.col("symbol").isNotNull()).select(
+    source = window_bars if null_symbols else window_bars.where(F.col("symbol").isNotNull())
+    bars = source.select(
         "symbol",
         "total_volume",
+        "high_price",
+        "low_price",
         F.col("window.start").alias("bar_start"),
         F.col("window.end").alias("bar_end"),
         F.window_time("window").alias("bar_time"),
@@ -72,30 +70,47 @@ def volume_alert_stream(
         F.max("bar_end").alias("_newest_end"),
         F.max("bar_start").alias("window_start"),
         F.max_by("total_volume", "bar_end").alias("total_volume"),
+        F.max_by("high_price", "bar_end").alias("high_price"),
+        F.max_by("low_price", "bar_end").alias("low_price"),
         F.count("total_volume").alias("_all_n"),
         F.sum("total_volume").alias("_all_sum"),
     )
     # Each bar is emitted once, so a window ending where its newest bar ends
     # holds that bar plus its history; take the bar out of the totals.
     own = F.col("total_volume").isNotNull()
-    stats = grouped.where(F.col("_newest_end") == F.col("span.end")).select(
+    return grouped.where(F.col("_newest_end") == F.col("span.end")).select(
         "window_start",
         "symbol",
         "total_volume",
+        "high_price",
+        "low_price",
         (F.col("_all_n") - F.when(own, 1).otherwise(0)).alias("_hist_n"),
         (F.coalesce(F.col("_all_sum"), F.lit(0)) - F.coalesce(F.col("total_volume"), F.lit(0))).alias("_hist_sum"),
     )
-    return al.volume_rule(stats, factor, ())
+
+
+def volume_alert_stream(
+    window_bars: DataFrame,
+    width=DEFAULT_WIDTH,
+    lookback=al.DEFAULT_LOOKBACK,
+    factor: float = al.DEFAULT_FACTOR,
+) -> DataFrame:
+    """Per-bar HIGH_VOLUME alerts on a bar stream (with ``window`` struct),
+    with the stream's own trailing baseline (see ``_chained_stats``)."""
+    return al.volume_rule(_chained_stats(window_bars, width, lookback, False), factor, ())
 
 
 def alert_stream(records: DataFrame, width=DEFAULT_WIDTH, watermark=DEFAULT_DELAY,
                  lookback=al.DEFAULT_LOOKBACK, factor: float = al.DEFAULT_FACTOR,
                  threshold: float = al.DEFAULT_THRESHOLD) -> DataFrame:
-    """Price-jump and per-bar volume alerts of closed bars, in one stream."""
+    """Price-jump and per-bar volume alerts of closed bars, in one stream.
+
+    One source read, one bar aggregation and one chained aggregation; each
+    bar's alerts are generated from its row, so no union re-reads the source.
+    """
     window_bars = bar_stream(decode_ticks(records), width, watermark)
-    price = price_jump_stream(flatten_window(window_bars), threshold)
-    volume = volume_alert_stream(window_bars, width, lookback, factor)
-    return price.unionByName(volume)
+    stats = _chained_stats(window_bars, width, lookback, True)
+    return al.alert_rows(stats, factor, threshold)
 
 
 def batch_watermarks(spark, query) -> DataFrame:
