@@ -134,10 +134,16 @@ def batch_watermarks(spark, query) -> DataFrame:
 
 def dropped_as_late(ticks: DataFrame, watermarks: DataFrame, width=DEFAULT_WIDTH) -> DataFrame:
     """Ticks the watermarked bar stream dropped: those whose window had
-    already closed (window end at or before the watermark in force) in the
-    micro-batch that delivered them. ``ticks`` carries ``batch_id``; the
-    tick archive, which has no watermark, keeps them all."""
+    already closed when the micro-batch that delivered them started.
+
+    A micro-batch emits the windows its own watermark closes, but filters its
+    input against the watermark of the batch before: a window is closed for
+    batch ``i`` when its end is at or before the watermark of batch
+    ``i - 1``. ``ticks`` carries ``batch_id``; the tick archive, which has
+    no watermark, keeps them all.
+    """
     w = F.lit(as_micros(width))
     end = F.timestamp_micros((F.floor(F.unix_micros("event_time") / w) + 1).cast("long") * w)
-    marked = ticks.join(watermarks, "batch_id", "inner")
+    closed_before = watermarks.select((F.col("batch_id") + 1).alias("batch_id"), F.col("watermark"))
+    marked = ticks.join(closed_before, "batch_id", "inner")
     return marked.where(F.col("watermark").isNotNull() & (end <= F.col("watermark"))).select(*ticks.columns)
