@@ -298,16 +298,6 @@ SELECT {{'start': window_start, 'end': window_end}} AS "window", symbol, avg_pri
 FROM bars
 """
 
-UPSERT_BAR_HISTORY = f"""
-WITH {RECORD_TICKS}, bars AS ({_bars('1 minute')}), {_STORED}
-SELECT * FROM stored s
-WHERE NOT EXISTS (
-  SELECT 1 FROM bars b WHERE b.symbol IS NOT DISTINCT FROM s.symbol AND b.window_start = s.window_start
-)
-UNION ALL
-SELECT {_BAR_COLS} FROM bars
-"""
-
 # Query name -> SQL, for the batch jobs that SQL can state.
 BATCH_SQL = {
     "decode_ticks": DECODE_TICKS,
