@@ -17,7 +17,9 @@ from ticksmith.operators.bars import flatten_window
 from ticksmith.operators.decode import decode_ticks
 from ticksmith.schemas import ALERT_COLUMNS, BAR_COLUMNS
 from ticksmith.sources import archive as ar
+from ticksmith.operators.history import dedup_bars
 from ticksmith.sources import barstore as bs
+from ticksmith.sources import jdbc
 from ticksmith.streaming import bars as sb
 from ticksmith.streaming.sinks import ONE_MINUTE, check_checkpoint, start_parquet_sink
 
@@ -53,27 +55,74 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], ALERT_SCHEMA)
 
 
+class ParquetTables:
+    """Bar store and alert table as Parquet folders.
+
+    A retried batch id adds no copy: bars are put idempotently into the
+    store's hour partitions, alerts replace their ``batch_id`` partition.
+    """
+
+    def __init__(self, store: str, alerts: str):
+        self.store, self.alerts = store, alerts
+
+    def put_bars(self, bars: DataFrame, batch_id: int) -> None:
+        bs.put_bars(bars.sparkSession, self.store, bars)
+
+    def read_range(self, spark: SparkSession, start, end) -> DataFrame:
+        return bs.read_range(spark, self.store, start, end)
+
+    def put_alerts(self, alerts: DataFrame, batch_id: int) -> None:
+        write_alert_batch(alerts, self.alerts, batch_id)
+
+    def read_alerts(self, spark: SparkSession) -> DataFrame:
+        return read_alerts(spark, self.alerts)
+
+
+class JdbcTables:
+    """Bar and alert tables in a database, with connection settings passed
+    in. Appends are at-least-once; history reads collapse identical rows and
+    send the range predicate to the database."""
+
+    def __init__(self, url: str, properties: dict[str, str], bar_table: str = jdbc.BAR_TABLE,
+                 alert_table: str = jdbc.ALERT_TABLE):
+        self.url, self.properties = url, properties
+        self.bar_table, self.alert_table = bar_table, alert_table
+
+    def put_bars(self, bars: DataFrame, batch_id: int) -> None:
+        jdbc.append_rows(bars.select(*BAR_COLUMNS), self.url, self.bar_table, self.properties)
+
+    def read_range(self, spark: SparkSession, start, end) -> DataFrame:
+        rows = jdbc.read_rows(spark, self.url, self.bar_table, self.properties)
+        cond = (F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end))
+        return dedup_bars(rows.where(cond))
+
+    def put_alerts(self, alerts: DataFrame, batch_id: int) -> None:
+        jdbc.append_if_any(alerts.select(*ALERT_COLUMNS), self.url, self.alert_table, self.properties)
+
+    def read_alerts(self, spark: SparkSession) -> DataFrame:
+        return jdbc.read_rows(spark, self.url, self.alert_table, self.properties).select(*ALERT_COLUMNS)
+
+
 class StoreAndAlert:
     """``foreachBatch`` handler of the bar stream.
 
     For each non-empty micro-batch of closed bars: put the bars into the bar
-    store (a retry puts no second copy), read the stored bars from the
-    batch's earliest window minus the lookback, and write the batch's alerts:
-    PRICE_JUMP of its bars, and HIGH_VOLUME of its bars against every stored
-    bar of the same symbol in the lookback before each (``mode="per_bar"``),
-    or against one baseline anchored at the batch's newest window
-    (``mode="anchored"``, which is what a single database round trip per
-    batch computes).
+    store, read the stored bars from the batch's earliest window minus the
+    lookback, and write the batch's alerts: PRICE_JUMP of its bars, and
+    HIGH_VOLUME of its bars against every stored bar of the same symbol in
+    the lookback before each (``mode="per_bar"``), or against one baseline
+    anchored at the batch's newest window (``mode="anchored"``, which is what
+    a single database round trip per batch computes).
 
     The micro-batch is checkpointed once to the shared folder, so the
     streaming aggregation is not re-run by the several reads that follow.
     """
 
-    def __init__(self, store: str, alerts: str, lookback=al.DEFAULT_LOOKBACK, factor: float = al.DEFAULT_FACTOR,
+    def __init__(self, tables, lookback=al.DEFAULT_LOOKBACK, factor: float = al.DEFAULT_FACTOR,
                  threshold: float = al.DEFAULT_THRESHOLD, mode: str = PER_BAR, preview: bool = False):
         if mode not in (PER_BAR, ANCHORED):
             raise ValueError(f"unknown mode {mode!r}")
-        self.store, self.alerts = store, alerts
+        self.tables = tables
         self.lookback, self.factor, self.threshold = lookback, factor, threshold
         self.mode, self.preview = mode, preview
 
@@ -84,15 +133,15 @@ class StoreAndAlert:
             return
         if self.preview:
             bars.show(truncate=False)
-        bs.put_bars(spark, self.store, bars)
+        self.tables.put_bars(bars, batch_id)
         first, last = bars.agg(F.min("window_start"), F.max("window_start")).first()
-        history = bs.read_range(
-            spark, self.store, first - as_timedelta(self.lookback), last + datetime.timedelta(microseconds=1)
+        history = self.tables.read_range(
+            spark, first - as_timedelta(self.lookback), last + datetime.timedelta(microseconds=1)
         )
         alerts = self.detect(bars, history)
         if self.preview:
             alerts.show(truncate=False)
-        write_alert_batch(alerts, self.alerts, batch_id)
+        self.tables.put_alerts(alerts, batch_id)
 
     def detect(self, bars: DataFrame, history: DataFrame) -> DataFrame:
         price = al.price_jump_alerts(bars, self.threshold)
@@ -105,11 +154,12 @@ class StoreAndAlert:
         return price.unionByName(volume)
 
 
-def start_store_and_alert(records: DataFrame, store: str, alerts: str, checkpoint: str,
+def start_store_and_alert(records: DataFrame, tables, checkpoint: str,
                           trigger: dict | None = None, width=sb.DEFAULT_WIDTH, watermark=sb.DEFAULT_DELAY,
                           **kwargs) -> StreamingQuery:
-    """Start the store-and-alert query on a stream of bus records."""
-    handler = StoreAndAlert(store, alerts, **kwargs)
+    """Start the store-and-alert query on a stream of bus records, writing
+    to ``tables`` (``ParquetTables`` or ``JdbcTables``)."""
+    handler = StoreAndAlert(tables, **kwargs)
     window_bars = sb.bar_stream(decode_ticks(records), width, watermark)
     return (
         window_bars.writeStream.foreachBatch(handler)
@@ -139,7 +189,7 @@ def start_bar_archive(records: DataFrame, output: str, checkpoint: str, trigger:
     return start_parquet_sink(rows, output, checkpoint, ("date",), trigger, "bar_archive")
 
 
-def start_live_job(records: DataFrame, store: str, alerts: str, tick_archive: str, bar_archive: str,
+def start_live_job(records: DataFrame, tables, tick_archive: str, bar_archive: str,
                    checkpoint_root: str, trigger: dict | None = None, **kwargs) -> list[StreamingQuery]:
     """Start the three queries of the live job on one record source: store
     and alert, tick archive, bar archive. Each has its own checkpoint below
@@ -150,7 +200,7 @@ def start_live_job(records: DataFrame, store: str, alerts: str, tick_archive: st
     check_checkpoint(spark, tick_archive, f"{root}/tick_archive")
     check_checkpoint(spark, bar_archive, f"{root}/bar_archive")
     return [
-        start_store_and_alert(records, store, alerts, f"{root}/store_and_alert", trigger, **kwargs),
+        start_store_and_alert(records, tables, f"{root}/store_and_alert", trigger, **kwargs),
         start_tick_archive(records, tick_archive, f"{root}/tick_archive", trigger),
         start_bar_archive(records, bar_archive, f"{root}/bar_archive", trigger),
     ]
