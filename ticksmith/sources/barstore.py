@@ -94,8 +94,14 @@ def read_lookback(spark: SparkSession, path: str, anchor: datetime.datetime, loo
 
 def _rewrite(spark: SparkSession, path: str, new_bars: DataFrame, by_key: bool) -> None:
     new = _with_partitions(new_bars)
+    first, last = new.agg(F.min("date"), F.max("date")).first()
+    if first is None:
+        return
     touched = new.select(*PARTITION_COLUMNS).distinct()
-    stored = read_store(spark, path).join(touched, list(PARTITION_COLUMNS), "left_semi")
+    # The date range prunes partitions statically; the semi-join then keeps
+    # only the hours the new bars fall in.
+    in_range = read_store(spark, path).where(F.col("date").between(F.lit(first), F.lit(last)))
+    stored = in_range.join(touched, list(PARTITION_COLUMNS), "left_semi")
     if by_key:
         merged = merge_bars(stored, new)
     else:
