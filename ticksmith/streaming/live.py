@@ -6,6 +6,7 @@ fan-out that runs it next to the two archives on one tick source.
 from __future__ import annotations
 
 import datetime
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from ticksmith.sources import jdbc
 from ticksmith.streaming import bars as sb
 from ticksmith.streaming.sinks import ONE_MINUTE, check_checkpoint, start_parquet_sink
 
+log = logging.getLogger(__name__)
+
 PER_BAR = "per_bar"
 ANCHORED = "anchored"
 
@@ -139,8 +142,11 @@ class StoreAndAlert:
             spark, first - as_timedelta(self.lookback), last + datetime.timedelta(microseconds=1)
         )
         alerts = self.detect(bars, history)
-        if self.preview:
-            alerts.show(truncate=False)
+        n = alerts.count()
+        if n:
+            log.warning("batch %s: %d alerts", batch_id, n)
+            if self.preview:
+                alerts.show(truncate=False)
         self.tables.put_alerts(alerts, batch_id)
 
     def detect(self, bars: DataFrame, history: DataFrame) -> DataFrame:
