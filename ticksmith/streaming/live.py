@@ -132,12 +132,12 @@ class StoreAndAlert:
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
         bars = flatten_window(batch_df).select(*BAR_COLUMNS).checkpoint(eager=True)
-        if bars.isEmpty():
+        first, last = bars.agg(F.min("window_start"), F.max("window_start")).first()
+        if first is None:
             return
         if self.preview:
             bars.show(truncate=False)
         self.tables.put_bars(bars, batch_id)
-        first, last = bars.agg(F.min("window_start"), F.max("window_start")).first()
         history = self.tables.read_range(
             spark, first - as_timedelta(self.lookback), last + datetime.timedelta(microseconds=1)
         )
