@@ -46,7 +46,9 @@ def test_retried_batch_adds_no_copy(spark, scratch):
     first = _alerts(tables.read_alerts(spark))
     handler(batch, 7)
     assert _alerts(tables.read_alerts(spark)) == first
-    assert bs.read_store(spark, tables.store).count() == len(STORED) + len(BATCH)
+    assert bs.read_store(spark, tables.store).count() == len(STORED)
+    assert bs.read_log(spark, tables.live_log).count() == len(BATCH)
+    assert tables.read_bars(spark).count() == len(STORED) + len(BATCH)
     assert first == [
         ("", _minute(5), "PRICE_JUMP", 1.0, 2.0, 100.0),
         ("AAA", _minute(5), "HIGH_VOLUME", 100.0, 301.0, 201.0),
@@ -67,7 +69,7 @@ def test_empty_batch_writes_nothing(spark, scratch):
     tables = live.ParquetTables(f"{scratch}/store", f"{scratch}/alerts")
     live.StoreAndAlert(tables)(nest_window(_bars(spark, [])), 0)
     assert tables.read_alerts(spark).count() == 0
-    assert bs.read_store(spark, tables.store).count() == 0
+    assert tables.read_bars(spark).count() == 0
 
 
 def test_database_tables_back_the_same_job(spark):

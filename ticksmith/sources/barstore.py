@@ -132,3 +132,54 @@ def put_bars(spark: SparkSession, path: str, new_bars: DataFrame) -> None:
     partitions of the new bars are rewritten.
     """
     _rewrite(spark, path, new_bars, by_key=False)
+
+
+# ---- the live log ---------------------------------------------------------
+#
+# The live job appends each micro-batch's bars to a log partitioned by UTC
+# ``date`` and ``batch_id``. Writing a batch replaces only its own partition,
+# so a retried batch id leaves one copy and no other data is rewritten; the
+# bar store and its log together are the bars a history read sees.
+
+def _log_schema():
+    from pyspark.sql import types as T
+
+    return T.StructType(
+        list(BAR_SCHEMA.fields) + [T.StructField("date", T.DateType()), T.StructField("batch_id", T.LongType())]
+    )
+
+
+def write_batch(bars: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's bars to the log at ``path``; a retry of the
+    same ``batch_id`` replaces the earlier attempt."""
+    (
+        bars.select(*BAR_COLUMNS)
+        .withColumn("date", utc_date(F.col("window_start")))
+        .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date", "batch_id")
+        .parquet(path)
+    )
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """The log's rows (empty when nothing was written yet)."""
+    try:
+        return spark.read.schema(_log_schema()).parquet(path)
+    except Exception as exc:  # absent folder
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], _log_schema())
+
+
+def read_log_range(spark: SparkSession, path: str, start: datetime.datetime, end: datetime.datetime) -> DataFrame:
+    """Distinct logged bars with ``window_start`` in ``[start, end)``."""
+    log = read_log(spark, path)
+    cond = (
+        (F.col("window_start") >= F.lit(start))
+        & (F.col("window_start") < F.lit(end))
+        & (F.col("date") >= F.lit(start.date() - datetime.timedelta(days=1)))
+        & (F.col("date") <= F.lit(end.date() + datetime.timedelta(days=1)))
+    )
+    return dedup_bars(log.where(cond))

@@ -59,20 +59,31 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
 
 
 class ParquetTables:
-    """Bar store and alert table as Parquet folders.
+    """Bar store, live log and alert table as Parquet folders.
 
-    A retried batch id adds no copy: bars are put idempotently into the
-    store's hour partitions, alerts replace their ``batch_id`` partition.
+    Each micro-batch's bars go to the live log (``<store>-live`` unless
+    given), partitioned by date and batch id; its alerts go to the alert
+    table's ``batch_id`` partition. A retried batch id replaces its own
+    partitions, so it adds no copy, and no other data is rewritten. History
+    reads see the store and the log together.
     """
 
-    def __init__(self, store: str, alerts: str):
+    def __init__(self, store: str, alerts: str, live_log: str | None = None):
         self.store, self.alerts = store, alerts
+        self.live_log = live_log or f"{store.rstrip('/')}-live"
 
     def put_bars(self, bars: DataFrame, batch_id: int) -> None:
-        bs.put_bars(bars.sparkSession, self.store, bars)
+        bs.write_batch(bars, self.live_log, batch_id)
 
     def read_range(self, spark: SparkSession, start, end) -> DataFrame:
-        return bs.read_range(spark, self.store, start, end)
+        stored = bs.read_range(spark, self.store, start, end)
+        logged = bs.read_log_range(spark, self.live_log, start, end)
+        return stored.unionByName(logged).distinct()
+
+    def read_bars(self, spark: SparkSession) -> DataFrame:
+        """Every distinct bar of the store and the log."""
+        logged = bs.read_log(spark, self.live_log).select(*BAR_COLUMNS)
+        return bs.read_bars(spark, self.store).unionByName(logged).distinct()
 
     def put_alerts(self, alerts: DataFrame, batch_id: int) -> None:
         write_alert_batch(alerts, self.alerts, batch_id)
