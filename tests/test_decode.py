@@ -8,6 +8,7 @@ from ticksmith.operators.encode import encode_ticks
 B = 1776218400000  # 2026-04-15 02:00:00 UTC
 BASE = '{"symbol":"AAA","price":100.0,"volume":10,"timestamp":1776218400123}'
 
+# Payloads made up for the test; many are deliberately corrupted.
 CASES = [
     ('{"symbol":"AAA","price":100.0,"volume":10,"bid":99.0,"ask":101.0,"timestamp":1776218400123}',
      ("AAA", 100.0, 10, B + 123)),
@@ -55,6 +56,7 @@ def test_quotes_are_optional_and_dropping_them_gives_plain_decode(spark):
 
 
 def test_lines_strip_bom_and_white_space_and_skip_blank_lines(spark):
+    # Made-up landing lines, one deliberately not JSON.
     lines = spark.createDataFrame(
         [("﻿" + BASE + "\r",), ("   ",), ("\r",), (BASE,), (BASE,), ("garbage",)], "value string"
     )
@@ -77,6 +79,7 @@ def test_encoding_round_trips_and_omits_null_fields(spark):
 
 
 def test_malformed_lists_each_incomplete_record_once(spark):
+    # Made-up records with deliberately incomplete or corrupted payloads.
     rows = [
         (0, 1, BASE),
         (0, 2, '{"symbol":"AAA","price":100.0}'),

@@ -34,6 +34,7 @@ def test_bus_source_options():
 
 
 def test_landing_folder_reads_lines_of_every_file(spark, scratch):
+    # A made-up landing folder; one line is deliberately not JSON.
     day = os.path.join(scratch, "landing", "ticks", "date=2026-04-15")
     os.makedirs(day)
     with open(os.path.join(day, "a.jsonl"), "w", encoding="utf-8") as f:

@@ -22,7 +22,8 @@ def _at(seconds):
 
 
 def _write_batch(spark, folder, ticks):
-    """Append one file of bus records, one tick per (seconds after B, volume)."""
+    """Append one file of made-up bus records, one tick per (seconds after
+    B, volume)."""
     rows = []
     for i, (sec, vol) in enumerate(ticks):
         payload = {"symbol": "AAA", "price": 100.0, "volume": vol}
