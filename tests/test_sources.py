@@ -91,3 +91,13 @@ def test_store_range_read_prunes_partitions_and_pushes_bounds(spark, scratch, ca
 
 def test_missing_store_reads_as_empty(spark, scratch):
     assert bs.read_bars(spark, f"{scratch}/nothing").count() == 0
+
+
+def test_latest_end_reads_only_the_newest_dates(spark, scratch):
+    from ticksmith.operators.history import latest_end
+
+    path = f"{scratch}/store"
+    bs.append_bars(_bars(spark, [("AAA", m, 1) for m in (0, 5, 60 * 24 * 3 + 7)]), path)
+    assert latest_end(bs.read_store(spark, path)) == T0 + datetime.timedelta(minutes=60 * 24 * 3 + 8)
+    assert latest_end(_bars(spark, [("AAA", 3, 1)])) == T0 + datetime.timedelta(minutes=4)
+    assert bus.bus_source_options("b", min_partitions=64)["minPartitions"] == "64"

@@ -58,3 +58,19 @@ def merge_bars(store: DataFrame, new_bars: DataFrame) -> DataFrame:
         how="left_anti",
     )
     return kept.unionByName(new)
+
+
+def latest_end(store: DataFrame):
+    """The newest ``window_end`` of a stored bar table (None when empty).
+
+    On a store partitioned by ``date`` only the newest date partitions are
+    scanned: the newest date comes from the partition values, then the
+    newest bar end from the rows of that date and the day before.
+    """
+    if "date" not in store.columns:
+        return store.agg(F.max("window_end")).first()[0]
+    newest = store.agg(F.max("date")).first()[0]
+    if newest is None:
+        return None
+    recent = store.where(F.col("date") >= F.lit(newest - datetime.timedelta(days=1)))
+    return recent.agg(F.max("window_end")).first()[0]

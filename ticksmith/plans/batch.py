@@ -168,7 +168,7 @@ def stored_lookback_bars(
     newest stored ``window_end``), read with the range pushed to the scan."""
     store = read_table(spark, base_dir, "bar_history")
     if anchor is None:
-        anchor = store.agg(F.max("window_end")).first()[0]
+        anchor = hi.latest_end(store)
     if anchor is None:
         return hi.dedup_bars(store.limit(0))
     return hi.lookback_bars(store, anchor, lookback)
@@ -179,7 +179,7 @@ def stored_volume_baseline(spark: SparkSession, base_dir: str, lookback="5 minut
     symbol in the lookback before the first new one-minute window (the
     earliest tick bar at or after the store's newest ``window_end``)."""
     store = read_table(spark, base_dir, "bar_history")
-    stored_end = store.agg(F.max("window_end")).first()[0]
+    stored_end = hi.latest_end(store)
     new_bars = minute_bars(spark, base_dir)
     if stored_end is None:
         return new_bars.select("symbol", F.lit(None).cast("double").alias("avg_volume")).limit(0)

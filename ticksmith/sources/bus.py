@@ -18,12 +18,14 @@ def bus_source_options(
     starting_offsets: str = "latest",
     fail_on_data_loss: bool = False,
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> dict[str, str]:
     """Options of a Kafka source subscribed to one topic.
 
     ``fail_on_data_loss=False`` tolerates offsets that expired from the
     topic; ``max_offsets_per_trigger`` caps a micro-batch so a backlog after
-    a restart is worked off in bounded batches.
+    a restart is worked off in bounded batches; ``min_partitions`` splits the
+    offset ranges of a topic with few partitions over more tasks.
     """
     opts = {
         "kafka.bootstrap.servers": servers,
@@ -33,6 +35,8 @@ def bus_source_options(
     }
     if max_offsets_per_trigger is not None:
         opts["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
+    if min_partitions is not None:
+        opts["minPartitions"] = str(int(min_partitions))
     return opts
 
 
