@@ -103,8 +103,13 @@ def volume_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def volume_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean bar volume per symbol in the five minutes before the newest bar."""
-    return al.volume_baseline(minute_bars(spark, base_dir))
+    """Mean bar volume per symbol in the five minutes before the newest bar.
+
+    The bars are read twice (for the anchor, then for the range), so they
+    are written once to the checkpoint folder instead of parsing the ticks
+    twice.
+    """
+    return al.volume_baseline(_checkpointed_minute_bars(spark, base_dir))
 
 
 def alert_feed(spark: SparkSession, base_dir: str) -> DataFrame:
