@@ -53,3 +53,12 @@ def line_table_stream(spark: SparkSession, folder: str, glob: str, max_files_per
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
     return r.parquet(folder)
+
+
+def table_record_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``tick_records`` of ``base_dir`` replayed as a stream of bus records,
+    spread over the cluster's parallelism (the table is one file; a bus
+    source would use its ``minPartitions`` option instead)."""
+    from ticksmith.sources.tables import spread
+
+    return spread(record_stream(spark, base_dir, "tick_records.parquet", max_files_per_trigger))
