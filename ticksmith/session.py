@@ -24,11 +24,19 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/ticksmith/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def build_session(app: str = "ticksmith", master: str | None = None, checkpoint_dir: str | None = None) -> SparkSession:
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def build_session(app: str = "ticksmith", master: str | None = None, checkpoint_dir: str | None = None,
+                  rocksdb_state: bool = True) -> SparkSession:
     """A session with the settings the jobs assume: UTC session time, adaptive
     execution with skew handling, and the Spark UI off.
 
-    ``checkpoint_dir`` is applied only when the cluster has not named one.
+    With ``rocksdb_state`` the streaming window state lives in RocksDB on
+    the executors' disks with changelog checkpoints, so state for many
+    symbols does not have to fit in memory and each micro-batch uploads
+    only its changes. ``checkpoint_dir`` is applied only when the cluster
+    has not named one.
     """
     b = (
         SparkSession.builder.appName(app)
@@ -41,6 +49,10 @@ def build_session(app: str = "ticksmith", master: str | None = None, checkpoint_
         # the batch's DataFrames are gone.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
+    if rocksdb_state:
+        b = b.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER).config(
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"
+        )
     if master:
         b = b.master(master)
     spark = b.getOrCreate()
