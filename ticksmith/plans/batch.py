@@ -26,6 +26,12 @@ BATCH_START_HOUR = 6
 BATCH_END_HOUR = 8
 
 
+def _empty(df: DataFrame) -> DataFrame:
+    """A frame with ``df``'s columns and no rows (the result when a job has
+    no anchor to work from)."""
+    return df.sparkSession.createDataFrame([], df.schema)
+
+
 # ---- decoding --------------------------------------------------------------
 
 
@@ -175,7 +181,7 @@ def stored_lookback_bars(
     if anchor is None:
         anchor = hi.latest_end(store)
     if anchor is None:
-        return hi.dedup_bars(store.limit(0))
+        return _empty(hi.dedup_bars(store))
     return hi.lookback_bars(store, anchor, lookback)
 
 
@@ -187,10 +193,10 @@ def stored_volume_baseline(spark: SparkSession, base_dir: str, lookback="5 minut
     stored_end = hi.latest_end(store)
     new_bars = minute_bars(spark, base_dir)
     if stored_end is None:
-        return new_bars.select("symbol", F.lit(None).cast("double").alias("avg_volume")).limit(0)
+        return _empty(new_bars.select("symbol", F.lit(None).cast("double").alias("avg_volume")))
     first_new = new_bars.where(F.col("window_start") >= F.lit(stored_end)).agg(F.min("window_start")).first()[0]
     if first_new is None:
-        return new_bars.select("symbol", F.lit(None).cast("double").alias("avg_volume")).limit(0)
+        return _empty(new_bars.select("symbol", F.lit(None).cast("double").alias("avg_volume")))
     history = hi.lookback_bars(store, first_new, lookback)
     return al.volume_baseline(history, anchor=first_new, lookback=lookback)
 
@@ -219,7 +225,7 @@ def _batch_and_history(spark: SparkSession, base_dir: str):
     new_bars = _checkpointed_minute_bars(spark, base_dir)
     bounds = last_weekday_batch(new_bars)
     if bounds is None:
-        empty = new_bars.limit(0)
+        empty = _empty(new_bars)
         return empty, empty
     b0, b1 = bounds
     batch = new_bars.where((F.col("window_start") >= F.lit(b0)) & (F.col("window_start") < F.lit(b1)))
