@@ -174,3 +174,15 @@ def test_store_reads_dedup_range_and_merge(spark):
     assert merge_bars(merged, new).exceptAll(merged).count() == 0
     vols = sorted((r.symbol or "", r.total_volume) for r in merged.collect())
     assert vols == [("", 7), ("AAA", 12), ("AAA", 13), ("AAA", 99), ("BBB", 5)]
+
+
+def test_sessions_and_bars_do_not_depend_on_the_session_time_zone(spark):
+    ticks = _ticks(spark, [("AAA", 1.0, 1, 0), ("AAA", 2.0, 2, 4 * 3600_000 + 29 * 60_000)])
+    before = [tuple(r) for r in with_session(bars(ticks).withColumnRenamed("window_start", "event_time")).collect()]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = [tuple(r) for r in with_session(bars(ticks).withColumnRenamed("window_start", "event_time")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
+    assert [r[-1] for r in before] == ["morning", "afternoon"]

@@ -34,6 +34,14 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(days)
 
 
+def local_weekday(local_micros: Column) -> Column:
+    """Weekday (0 = Monday ... 6 = Sunday) of a wall-clock time given as
+    microseconds since 1970-01-01 00:00, independent of the session time
+    zone. 1970-01-01 was a Thursday."""
+    days = F.floor(local_micros / F.lit(_MICROS_PER_DAY))
+    return F.pmod(days + F.lit(3), F.lit(7))
+
+
 def session_label(
     ts: Column, tz: str = EXCHANGE_TIME_ZONE, sessions=TRADING_SESSIONS
 ) -> Column:
@@ -41,11 +49,11 @@ def session_label(
 
     The instant is converted to the exchange's wall clock; a session holds on
     Monday to Friday between its bounds, start included, end excluded, to the
-    microsecond.
+    microsecond. Nothing depends on the session time zone.
     """
-    local = F.from_utc_timestamp(ts, tz)
-    micros_of_day = F.pmod(F.unix_micros(local), F.lit(_MICROS_PER_DAY))
-    weekday = F.weekday(local)  # 0 = Monday ... 6 = Sunday
+    local = F.unix_micros(F.from_utc_timestamp(ts, tz))
+    micros_of_day = F.pmod(local, F.lit(_MICROS_PER_DAY))
+    weekday = local_weekday(local)
     label = F.lit(None).cast("string")
     for name, start_min, end_min in reversed(sessions):
         inside = (micros_of_day >= start_min * _MICROS_PER_MINUTE) & (
