@@ -105,7 +105,8 @@ def _rewrite(spark: SparkSession, path: str, new_bars: DataFrame, by_key: bool)
     if by_key:
         merged = merge_bars(stored, new)
     else:
-        merged = dedup_bars(stored).subtract(new.select(*BAR_COLUMNS)).unionByName(new.select(*BAR_COLUMNS))
+        fresh = dedup_bars(new)
+        merged = dedup_bars(stored).subtract(fresh).unionByName(fresh)
     staging = work_path(spark, "bar-store-staging")
     _with_partitions(merged).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staging)
     # Every touched partition holds at least one new bar, so the staged copy

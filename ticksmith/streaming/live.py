@@ -155,7 +155,7 @@ class StoreAndAlert:
         alerts = self.detect(bars, history)
         n = alerts.count()
         if n:
-            log.warning("batch %s: %d alerts", batch_id, n)
+            log.info("batch %s: %d alerts", batch_id, n)
             if self.preview:
                 alerts.show(truncate=False)
         self.tables.put_alerts(alerts, batch_id)
