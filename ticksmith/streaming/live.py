@@ -153,22 +153,22 @@ class StoreAndAlert:
             spark, first - as_timedelta(self.lookback), last + datetime.timedelta(microseconds=1)
         )
         alerts = self.detect(bars, history)
-        n = alerts.count()
-        if n:
+        if self.preview or log.isEnabledFor(logging.INFO):
+            n = alerts.count()
             log.info("batch %s: %d alerts", batch_id, n)
-            if self.preview:
+            if n and self.preview:
                 alerts.show(truncate=False)
         self.tables.put_alerts(alerts, batch_id)
 
     def detect(self, bars: DataFrame, history: DataFrame) -> DataFrame:
-        price = al.price_jump_alerts(bars, self.threshold)
+        """The batch's alerts; ``history`` already holds the batch's bars."""
         if self.mode == ANCHORED:
-            volume = al.anchored_volume_alerts(bars, history, self.lookback, self.factor)
-        else:
-            older = history.subtract(bars).withColumn("_new", F.lit(False))
-            frame = bars.withColumn("_new", F.lit(True)).unionByName(older)
-            volume = al.volume_alerts(frame, self.lookback, self.factor, only="_new")
-        return price.unionByName(volume)
+            price = al.price_jump_alerts(bars, self.threshold)
+            return price.unionByName(al.anchored_volume_alerts(bars, history, self.lookback, self.factor))
+        # Stored rows identical to a new bar count once, as that new bar.
+        marked = history.withColumn("_new", F.lit(False)).unionByName(bars.withColumn("_new", F.lit(True)))
+        frame = marked.groupBy(*BAR_COLUMNS).agg(F.max("_new").alias("_new"))
+        return al.alert_feed(frame, self.lookback, self.factor, self.threshold, only="_new")
 
 
 def start_store_and_alert(records: DataFrame, tables, checkpoint: str,
