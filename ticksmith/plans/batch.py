@@ -137,6 +137,7 @@ def trading_session_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def session_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-minute bars of in-session ticks, with their session label."""
     in_session = se.in_session(ticks(spark, base_dir))
     return br.flatten_window(br.bar_aggregate(in_session, "1 minute", keys=("symbol", "session")))
 
@@ -159,6 +160,7 @@ def session_alert_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stored_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The distinct rows of the stored bar table ``bar_history``."""
     return hi.dedup_bars(read_table(spark, base_dir, "bar_history"))
 
 
