@@ -116,3 +116,25 @@ def test_session_gate_on_a_stream_equals_batch(spark, data_root):
     got = stream.stream_session_ticks(spark, base)
     want = batch.trading_session_ticks(spark, base)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_landing_folder_as_a_text_stream(spark, scratch):
+    from ticksmith.operators.decode import decode_lines
+    from ticksmith.sources.files import landing_line_stream
+
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    # Made-up landing files: a byte-order mark, CRLF endings, a blank line.
+    lines = [
+        "﻿" + json.dumps({"symbol": "AAA", "price": 1.0, "volume": 1, "timestamp": B + 1_000}) + "\r",
+        "",
+        json.dumps({"symbol": "AAA", "price": 3.0, "volume": 2, "timestamp": B + 50_000}) + "\r",
+        json.dumps({"symbol": "AAA", "price": 9.0, "volume": 4, "timestamp": B + 200_000}) + "\r",
+    ]
+    with open(os.path.join(folder, "a.jsonl"), "w", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+    bars = sb.flat_bar_stream(decode_lines(landing_line_stream(spark, folder)))
+    q = start_parquet_sink(bars, f"{scratch}/bars", f"{scratch}/ck", (), AVAILABLE_NOW)
+    run_to_end(q)
+    got = [(r.window_start, r.avg_price, r.total_volume) for r in spark.read.parquet(f"{scratch}/bars").collect()]
+    assert got == [(_at(0), 2.0, 3)]
