@@ -26,6 +26,18 @@ def dedup_bars(store: DataFrame) -> DataFrame:
     return store.select(*BAR_COLUMNS).distinct()
 
 
+def range_bars(store: DataFrame, start: datetime.datetime, end: datetime.datetime) -> DataFrame:
+    """Distinct stored bars with ``window_start`` in ``[start, end)``; the
+    bounds are values, so they reach the Parquet scan (and prune ``date``
+    partitions when the store has them)."""
+    cond = (F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end))
+    if "date" in store.columns:
+        cond = cond & (F.col("date") >= F.lit(start.date() - datetime.timedelta(days=1))) & (
+            F.col("date") <= F.lit(end.date() + datetime.timedelta(days=1))
+        )
+    return dedup_bars(store.where(cond))
+
+
 def lookback_bars(store: DataFrame, anchor: datetime.datetime, lookback="5 minutes") -> DataFrame:
     """Distinct stored bars with ``window_start`` in ``[anchor - lookback,
     anchor)``.
@@ -34,13 +46,7 @@ def lookback_bars(store: DataFrame, anchor: datetime.datetime, lookback="5 minut
     scan as a pushed filter (and prunes ``date`` partitions when the store
     has them).
     """
-    lo = anchor - as_timedelta(lookback)
-    cond = (F.col("window_start") >= F.lit(lo)) & (F.col("window_start") < F.lit(anchor))
-    if "date" in store.columns:
-        cond = cond & (F.col("date") >= F.lit(lo.date() - datetime.timedelta(days=1))) & (
-            F.col("date") <= F.lit(anchor.date() + datetime.timedelta(days=1))
-        )
-    return dedup_bars(store.where(cond))
+    return range_bars(store, anchor - as_timedelta(lookback), anchor)
 
 
 def merge_bars(store: DataFrame, new_bars: DataFrame) -> DataFrame:

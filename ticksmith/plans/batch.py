@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticksmith.functions.timecols import utc_date
+from ticksmith.functions.timecols import as_timedelta, utc_date
 from ticksmith.operators import alerts as al
 from ticksmith.operators import bars as br
 from ticksmith.operators import decode as dc
@@ -250,12 +250,22 @@ def batch_bars_with_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     return al.bars_with_baseline(batch, history)
 
 
-def alerts_with_history(spark: SparkSession, base_dir: str) -> DataFrame:
+def alerts_with_history(spark: SparkSession, base_dir: str, lookback=al.DEFAULT_LOOKBACK) -> DataFrame:
     """Replay of the live job's alerts: alerts of the new bars, with volume
-    baselines that also see the stored bars before them."""
-    new_bars = minute_bars(spark, base_dir).withColumn("_new", F.lit(True))
-    stored = stored_bars(spark, base_dir).withColumn("_new", F.lit(False))
-    return al.alert_feed(new_bars.unionByName(stored), only="_new")
+    baselines that also see the stored bars before them.
+
+    Only stored bars from the new bars' earliest window minus the lookback
+    up to their newest window can be history, so only that range of the
+    store is read.
+    """
+    built = _checkpointed_minute_bars(spark, base_dir)
+    first, last = built.agg(F.min("window_start"), F.max("window_start")).first()
+    new_bars = built.withColumn("_new", F.lit(True))
+    if first is None:
+        return al.alert_feed(new_bars, lookback, only="_new")
+    store = read_table(spark, base_dir, "bar_history")
+    stored = hi.range_bars(store, first - as_timedelta(lookback), last).withColumn("_new", F.lit(False))
+    return al.alert_feed(new_bars.unionByName(stored), lookback, only="_new")
 
 
 # ---- backfill from the landing folder ---------------------------------------
