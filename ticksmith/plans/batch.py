@@ -223,7 +223,10 @@ def last_weekday_batch(bars_df: DataFrame) -> tuple[datetime.datetime, datetime.
     )
 
 
-def _batch_and_history(spark: SparkSession, base_dir: str):
+def _batch_and_history(spark: SparkSession, base_dir: str, lookback=al.DEFAULT_LOOKBACK):
+    """The default batch and the history its anchored baseline can use: the
+    stored and new bars of the lookback before the batch's newest window,
+    read as a range so the store scan is pruned to it."""
     new_bars = _checkpointed_minute_bars(spark, base_dir)
     bounds = last_weekday_batch(new_bars)
     if bounds is None:
@@ -231,9 +234,13 @@ def _batch_and_history(spark: SparkSession, base_dir: str):
         return empty, empty
     b0, b1 = bounds
     batch = new_bars.where((F.col("window_start") >= F.lit(b0)) & (F.col("window_start") < F.lit(b1)))
-    history = stored_bars(spark, base_dir).unionByName(
-        new_bars.where(F.col("window_start") < F.lit(b1)).select(*BAR_COLUMNS)
-    )
+    anchor = batch.agg(F.max("window_start")).first()[0]
+    if anchor is None:
+        return batch, _empty(new_bars)
+    start = anchor - as_timedelta(lookback)
+    in_range = (F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(anchor))
+    stored = hi.range_bars(read_table(spark, base_dir, "bar_history"), start, anchor)
+    history = stored.unionByName(new_bars.where(in_range).select(*BAR_COLUMNS))
     return batch, history
 
 
