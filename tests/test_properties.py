@@ -98,3 +98,16 @@ def test_feed_is_the_union_of_both_kinds(spark, seed):
     union = al.price_jump_alerts(b).unionByName(al.volume_alerts(b))
     assert feed.exceptAll(union).count() == 0 and union.exceptAll(feed).count() == 0
     assert feed.where(F.col("alert_type") == "PRICE_JUMP").count() == al.price_jump_alerts(b).count()
+
+
+@pytest.mark.parametrize("seed", [10])
+def test_wider_bars_sum_the_minute_bars_they_cover(spark, seed):
+    ticks = spark.createDataFrame(_random_ticks(seed), TICK)
+    five = {(r.symbol, r.window_start): r.total_volume for r in bars(ticks, "5 minutes").collect()}
+    sums = defaultdict(list)
+    for r in bars(ticks).collect():
+        start = r.window_start - datetime.timedelta(minutes=r.window_start.minute % 5)
+        sums[(r.symbol, start)].append(r.total_volume)
+    want = {k: (sum(v for v in vs if v is not None) if any(v is not None for v in vs) else None)
+            for k, vs in sums.items()}
+    assert five == want
