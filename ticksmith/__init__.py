@@ -20,7 +20,7 @@ from ticksmith.operators.alerts import (
 from ticksmith.operators.bars import bars, flatten_window, latest_window, nest_window
 from ticksmith.operators.decode import decode_lines, decode_ticks, malformed_records
 from ticksmith.operators.encode import encode_ticks
-from ticksmith.operators.history import dedup_bars, lookback_bars, merge_bars
+from ticksmith.operators.history import dedup_bars, lookback_bars, merge_bars, range_bars
 from ticksmith.operators.sessions import in_session, with_session
 
 __all__ = [
@@ -40,6 +40,7 @@ __all__ = [
     "merge_bars",
     "nest_window",
     "price_jump_alerts",
+    "range_bars",
     "trailing_volume_baseline",
     "volume_alerts",
     "volume_baseline",
