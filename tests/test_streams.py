@@ -138,3 +138,17 @@ def test_landing_folder_as_a_text_stream(spark, scratch):
     run_to_end(q)
     got = [(r.window_start, r.avg_price, r.total_volume) for r in spark.read.parquet(f"{scratch}/bars").collect()]
     assert got == [(_at(0), 2.0, 3)]
+
+
+def test_live_job_gated_to_sessions_sees_only_session_ticks(spark, scratch):
+    folder = os.path.join(scratch, "in")
+    # Made-up ticks: 02:00 UTC is 09:00 in the exchange's zone; 04:40 UTC is
+    # lunch. Gated ticks alone drive the watermark, so the in-session tick at
+    # 02:03 is what closes the 02:00 bar.
+    _write_batch(spark, folder, [(0, 1), (30, 2), (180, 16), (2 * 3600 + 40 * 60, 4), (2 * 3600 + 45 * 60, 8)])
+    tables = live.ParquetTables(f"{scratch}/store", f"{scratch}/alerts")
+    q = live.start_store_and_alert(_replay(spark, folder), tables, f"{scratch}/ck", AVAILABLE_NOW,
+                                   sessions_only=True)
+    run_to_end(q)
+    got = {r.window_start: r.total_volume for r in tables.read_bars(spark).collect()}
+    assert got == {_at(0): 3}

@@ -78,7 +78,7 @@ def run_live(args) -> None:
     trigger = {"processingTime": args.trigger}
     queries = live.start_live_job(
         records, tables, args.tick_archive, args.bar_archive, args.checkpoints, trigger,
-        mode=args.mode, preview=args.preview,
+        sessions_only=args.sessions_only, mode=args.mode, preview=args.preview,
     )
     live.await_any_then_stop(spark, queries)
 
@@ -111,6 +111,7 @@ def main(argv: list[str] | None = None) -> None:
     lv.add_argument("--trigger", default="1 minute")
     lv.add_argument("--mode", choices=["per_bar", "anchored"], default="per_bar")
     lv.add_argument("--preview", action="store_true", help="print each batch's bars and alerts")
+    lv.add_argument("--sessions-only", action="store_true", help="bars and alerts of in-session ticks only")
     lv.set_defaults(func=run_live)
 
     sub.add_parser("list", help="list job names").set_defaults(func=lambda a: print("\n".join(_job_names())))

@@ -16,6 +16,7 @@ from ticksmith.functions.timecols import as_timedelta
 from ticksmith.operators import alerts as al
 from ticksmith.operators.bars import flatten_window
 from ticksmith.operators.decode import decode_ticks
+from ticksmith.operators.sessions import in_session
 from ticksmith.schemas import ALERT_COLUMNS, BAR_COLUMNS
 from ticksmith.sources import archive as ar
 from ticksmith.operators.history import dedup_bars
@@ -171,13 +172,23 @@ class StoreAndAlert:
         return al.alert_feed(frame, self.lookback, self.factor, self.threshold, only="_new")
 
 
+def live_ticks(records: DataFrame, sessions_only: bool = False) -> DataFrame:
+    """Decoded ticks of a record stream; with ``sessions_only``, only the
+    ticks inside a trading session (stateless, so nothing is held back)."""
+    ticks = decode_ticks(records)
+    if sessions_only:
+        ticks = in_session(ticks).drop("session")
+    return ticks
+
+
 def start_store_and_alert(records: DataFrame, tables, checkpoint: str,
                           trigger: dict | None = None, width=sb.DEFAULT_WIDTH, watermark=sb.DEFAULT_DELAY,
-                          **kwargs) -> StreamingQuery:
+                          sessions_only: bool = False, **kwargs) -> StreamingQuery:
     """Start the store-and-alert query on a stream of bus records, writing
-    to ``tables`` (``ParquetTables`` or ``JdbcTables``)."""
+    to ``tables`` (``ParquetTables`` or ``JdbcTables``). With
+    ``sessions_only`` the bars and alerts cover in-session ticks only."""
     handler = StoreAndAlert(tables, **kwargs)
-    window_bars = sb.bar_stream(decode_ticks(records), width, watermark)
+    window_bars = sb.bar_stream(live_ticks(records, sessions_only), width, watermark)
     return (
         window_bars.writeStream.foreachBatch(handler)
         .outputMode("append")
@@ -196,10 +207,10 @@ def start_tick_archive(records: DataFrame, output: str, checkpoint: str, trigger
 
 
 def start_bar_archive(records: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
-                      width=sb.DEFAULT_WIDTH, watermark=sb.DEFAULT_DELAY) -> StreamingQuery:
+                      width=sb.DEFAULT_WIDTH, watermark=sb.DEFAULT_DELAY, sessions_only: bool = False) -> StreamingQuery:
     """Stream closed bars, with their window struct, to Parquet partitioned
     by processing date."""
-    window_bars = sb.bar_stream(decode_ticks(records), width, watermark)
+    window_bars = sb.bar_stream(live_ticks(records, sessions_only), width, watermark)
     rows = window_bars.withColumn("date", F.current_date()).select(
         "window", "symbol", "avg_price", "total_volume", "high_price", "low_price", "date"
     )
@@ -207,19 +218,22 @@ def start_bar_archive(records: DataFrame, output: str, checkpoint: str, trigger:
 
 
 def start_live_job(records: DataFrame, tables, tick_archive: str, bar_archive: str,
-                   checkpoint_root: str, trigger: dict | None = None, **kwargs) -> list[StreamingQuery]:
+                   checkpoint_root: str, trigger: dict | None = None, sessions_only: bool = False,
+                   **kwargs) -> list[StreamingQuery]:
     """Start the three queries of the live job on one record source: store
     and alert, tick archive, bar archive. Each has its own checkpoint below
     ``checkpoint_root``; both archive checkpoints are checked against their
-    outputs before anything starts."""
+    outputs before anything starts. ``sessions_only`` gates bars and alerts
+    to trading hours; the tick archive always keeps every tick."""
     root = checkpoint_root.rstrip("/")
     spark = records.sparkSession
     check_checkpoint(spark, tick_archive, f"{root}/tick_archive")
     check_checkpoint(spark, bar_archive, f"{root}/bar_archive")
     return [
-        start_store_and_alert(records, tables, f"{root}/store_and_alert", trigger, **kwargs),
+        start_store_and_alert(records, tables, f"{root}/store_and_alert", trigger, sessions_only=sessions_only,
+                              **kwargs),
         start_tick_archive(records, tick_archive, f"{root}/tick_archive", trigger),
-        start_bar_archive(records, bar_archive, f"{root}/bar_archive", trigger),
+        start_bar_archive(records, bar_archive, f"{root}/bar_archive", trigger, sessions_only=sessions_only),
     ]
 
 
