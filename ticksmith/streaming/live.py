@@ -142,17 +142,28 @@ class StoreAndAlert:
         self.mode, self.preview = mode, preview
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
+        stored = self.store_batch(batch_df, batch_id)
+        if stored is not None:
+            self.write_alerts(*stored, batch_id)
+
+    def store_batch(self, batch_df: DataFrame, batch_id: int):
+        """Put the batch's bars and read back their history; returns
+        ``(bars, history)``, or None for an empty batch."""
         spark = batch_df.sparkSession
         bars = flatten_window(batch_df).select(*BAR_COLUMNS).checkpoint(eager=True)
         first, last = bars.agg(F.min("window_start"), F.max("window_start")).first()
         if first is None:
-            return
+            return None
         if self.preview:
             bars.show(truncate=False)
         self.tables.put_bars(bars, batch_id)
         history = self.tables.read_range(
             spark, first - as_timedelta(self.lookback), last + datetime.timedelta(microseconds=1)
         )
+        return bars, history
+
+    def write_alerts(self, bars: DataFrame, history: DataFrame, batch_id: int) -> None:
+        """Detect the batch's alerts and write them under its batch id."""
         alerts = self.detect(bars, history)
         if self.preview or log.isEnabledFor(logging.INFO):
             n = alerts.count()
