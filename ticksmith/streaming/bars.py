@@ -1,10 +1,11 @@
 """Watermarked bar streams and the alerts computed on them.
 
 A bar is emitted once, in append mode, when the watermark (the newest event
-time seen, across all symbols, minus the delay) passes its end; a tick whose
-window has already closed is dropped. Window state and source offsets live
-in the checkpoint, so a resumed query continues open windows where it
-stopped.
+time seen, across all symbols, minus the delay) passes its end. A tick whose
+window had already closed when its micro-batch started is dropped: Spark
+filters each batch's input against the previous batch's watermark. Window
+state and source offsets live in the checkpoint, so a resumed query
+continues open windows where it stopped.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ def bar_stream(ticks: DataFrame, width=DEFAULT_WIDTH, watermark=DEFAULT_DELAY) -
 
 
 def flat_bar_stream(ticks: DataFrame, width=DEFAULT_WIDTH, watermark=DEFAULT_DELAY) -> DataFrame:
+    """Closed bars with flat ``window_start``/``window_end`` columns."""
     return flatten_window(bar_stream(ticks, width, watermark))
 
 
