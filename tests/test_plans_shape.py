@@ -32,3 +32,12 @@ def test_alert_feed_is_one_scan_one_aggregation_one_window(spark, data_root, cap
 def test_stored_range_reads_push_bounds_to_the_scan(spark, data_root, capsys):
     plan = _plan(batch.stored_lookback_bars(spark, f"{data_root}/sf0.001"), capsys)
     assert "PushedFilters: [IsNotNull(window_start), GreaterThanOrEqual(window_start" in plan
+
+
+def test_stream_alert_feed_reads_its_source_once(spark, data_root, capsys):
+    from ticksmith.sources.files import table_record_stream
+    from ticksmith.streaming import bars as sb
+
+    plan = _plan(sb.alert_stream(table_record_stream(spark, f"{data_root}/sf0.001")), capsys)
+    assert plan.count("StreamingRelation") == 1
+    assert "Union" not in plan
