@@ -1,7 +1,7 @@
 """Command line: run a named batch job, or start the live job on a bus topic.
 
-    spark-submit ticksmith/cli.py job alert_feed --tables /data/ticks --out /data/out/alerts
-    spark-submit ticksmith/cli.py live --servers broker:9092 --topic stock-ticks \\
+    spark-submit --py-files ticksmith.zip ticksmith/cli.py job alert_feed --tables /data/ticks --out /data/out/alerts
+    spark-submit --py-files ticksmith.zip ticksmith/cli.py live --servers broker:9092 --topic stock-ticks \\
         --store /shared/bars --alerts /shared/alerts --tick-archive /shared/raw \\
         --bar-archive /shared/aggregated --checkpoints /shared/checkpoints/live
 
