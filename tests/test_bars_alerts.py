@@ -186,3 +186,13 @@ def test_sessions_and_bars_do_not_depend_on_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
     assert [r[-1] for r in before] == ["morning", "afternoon"]
+
+
+def test_local_weekday_from_epoch_micros(spark):
+    from ticksmith.functions.timecols import local_weekday
+
+    days = [datetime.datetime(1970, 1, 1), datetime.datetime(1969, 12, 31, 23, 59), datetime.datetime(2026, 4, 18, 12),
+            datetime.datetime(2026, 4, 20), datetime.datetime(2026, 4, 19, 23, 59, 59, 999999)]
+    df = spark.createDataFrame([(d,) for d in days], "t timestamp")
+    got = [r[0] for r in df.select(local_weekday(F.unix_micros("t"))).collect()]
+    assert got == [d.weekday() for d in days]
