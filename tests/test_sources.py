@@ -101,3 +101,14 @@ def test_latest_end_reads_only_the_newest_dates(spark, scratch):
     assert latest_end(bs.read_store(spark, path)) == T0 + datetime.timedelta(minutes=60 * 24 * 3 + 8)
     assert latest_end(_bars(spark, [("AAA", 3, 1)])) == T0 + datetime.timedelta(minutes=4)
     assert bus.bus_source_options("b", min_partitions=64)["minPartitions"] == "64"
+
+
+def test_compacting_the_live_log_is_idempotent(spark, scratch):
+    store, log = f"{scratch}/store", f"{scratch}/log"
+    bs.append_bars(_bars(spark, [("AAA", 0, 1)]), store)
+    bs.write_batch(_bars(spark, [("AAA", 1, 2), ("AAA", 60 * 24 + 5, 3)]), log, 0)
+    bs.write_batch(_bars(spark, [("AAA", 1, 2), ("AAA", 60 * 24 + 5, 3)]), log, 0)
+    assert bs.read_log(spark, log).count() == 2
+    for _ in range(2):
+        bs.compact_log(spark, store, log, datetime.date(2026, 4, 16))
+    assert sorted(r.total_volume for r in bs.read_store(spark, store).collect()) == [1, 2]

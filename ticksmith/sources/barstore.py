@@ -184,3 +184,14 @@ def read_log_range(spark: SparkSession, path: str, start: datetime.datetime, end
         & (F.col("date") <= F.lit(end.date() + datetime.timedelta(days=1)))
     )
     return dedup_bars(log.where(cond))
+
+
+def compact_log(spark: SparkSession, store: str, log_path: str, before: datetime.date) -> None:
+    """Put every logged bar of the dates before ``before`` into the store.
+
+    Idempotent: putting the same bars again adds no copy, and history reads
+    collapse a bar found in both the store and the log. The compacted log
+    partitions can then be dropped by whoever manages the storage.
+    """
+    logged = read_log(spark, log_path).where(F.col("date") < F.lit(before)).select(*BAR_COLUMNS)
+    put_bars(spark, store, logged)
