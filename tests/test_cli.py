@@ -21,3 +21,16 @@ def test_live_needs_a_store(capsys):
 def test_job_writes_its_result(spark, data_root, scratch):
     cli.main(["job", "minute_bars", "--tables", f"{data_root}/sf0.001", "--out", f"{scratch}/bars"])
     assert spark.read.parquet(f"{scratch}/bars").count() > 0
+
+
+def test_compact_moves_old_log_days_into_the_store(spark, scratch):
+    import datetime
+
+    from ticksmith.schemas import BAR_SCHEMA
+    from ticksmith.sources import barstore as bs
+
+    ws = datetime.datetime(2026, 4, 15, 2, 0)
+    bars = spark.createDataFrame([("AAA", 1.0, 5, 1.0, 1.0, ws, ws + datetime.timedelta(minutes=1))], BAR_SCHEMA)
+    bs.write_batch(bars, f"{scratch}/bars-live", 3)
+    cli.main(["compact", "--store", f"{scratch}/bars", "--before", "2026-04-16"])
+    assert bs.read_bars(spark, f"{scratch}/bars").count() == 1

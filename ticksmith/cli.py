@@ -83,6 +83,17 @@ def run_live(args) -> None:
     live.await_any_then_stop(spark, queries)
 
 
+def run_compact(args) -> None:
+    import datetime
+
+    from ticksmith.session import build_session
+    from ticksmith.sources import barstore as bs
+
+    spark = build_session(app="ticksmith-compact", checkpoint_dir=args.checkpoint_dir)
+    bs.compact_log(spark, args.store, args.live_log or f"{args.store.rstrip('/')}-live",
+                   datetime.date.fromisoformat(args.before))
+
+
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="ticksmith")
     sub = p.add_subparsers(dest="command", required=True)
@@ -116,7 +127,13 @@ def main(argv: list[str] | None = None) -> None:
 
     sub.add_parser("list", help="list job names").set_defaults(func=lambda a: print("\n".join(_job_names())))
 
-    for parser in (j, lv):
+    c = sub.add_parser("compact", help="put the live log's bars of the days before a date into the bar store")
+    c.add_argument("--store", required=True)
+    c.add_argument("--live-log", default=None, help="default: <store>-live")
+    c.add_argument("--before", required=True, help="first day to keep in the log only, YYYY-MM-DD")
+    c.set_defaults(func=run_compact)
+
+    for parser in (j, lv, c):
         parser.add_argument("--checkpoint-dir", default=None,
                             help="shared folder used when the cluster names no spark.checkpoint.dir")
 
