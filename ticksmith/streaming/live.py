@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime
 import logging
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,18 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], ALERT_SCHEMA)
 
 
+class Tables(Protocol):
+    """Where the live job keeps bars and alerts."""
+
+    def put_bars(self, bars: DataFrame, batch_id: int) -> None: ...
+
+    def read_range(self, spark: SparkSession, start, end) -> DataFrame: ...
+
+    def put_alerts(self, alerts: DataFrame, batch_id: int) -> None: ...
+
+    def read_alerts(self, spark: SparkSession) -> DataFrame: ...
+
+
 class ParquetTables:
     """Bar store, live log and alert table as Parquet folders.
 
@@ -133,7 +146,7 @@ class StoreAndAlert:
     streaming aggregation is not re-run by the several reads that follow.
     """
 
-    def __init__(self, tables, lookback=al.DEFAULT_LOOKBACK, factor: float = al.DEFAULT_FACTOR,
+    def __init__(self, tables: Tables, lookback=al.DEFAULT_LOOKBACK, factor: float = al.DEFAULT_FACTOR,
                  threshold: float = al.DEFAULT_THRESHOLD, mode: str = PER_BAR, preview: bool = False):
         if mode not in (PER_BAR, ANCHORED):
             raise ValueError(f"unknown mode {mode!r}")
@@ -192,7 +205,7 @@ def live_ticks(records: DataFrame, sessions_only: bool = False) -> DataFrame:
     return ticks
 
 
-def start_store_and_alert(records: DataFrame, tables, checkpoint: str,
+def start_store_and_alert(records: DataFrame, tables: Tables, checkpoint: str,
                           trigger: dict | None = None, width=sb.DEFAULT_WIDTH, watermark=sb.DEFAULT_DELAY,
                           sessions_only: bool = False, **kwargs) -> StreamingQuery:
     """Start the store-and-alert query on a stream of bus records, writing
@@ -228,7 +241,7 @@ def start_bar_archive(records: DataFrame, output: str, checkpoint: str, trigger:
     return start_parquet_sink(rows, output, checkpoint, ("date",), trigger, "bar_archive")
 
 
-def start_live_job(records: DataFrame, tables, tick_archive: str, bar_archive: str,
+def start_live_job(records: DataFrame, tables: Tables, tick_archive: str, bar_archive: str,
                    checkpoint_root: str, trigger: dict | None = None, sessions_only: bool = False,
                    **kwargs) -> list[StreamingQuery]:
     """Start the three queries of the live job on one record source: store
