@@ -93,3 +93,19 @@ def test_database_tables_back_the_same_job(spark):
 def test_unknown_mode_is_refused(spark, scratch):
     with pytest.raises(ValueError):
         live.StoreAndAlert(live.ParquetTables(f"{scratch}/a", f"{scratch}/b"), mode="other")
+
+
+def test_database_reads_can_split_into_parallel_ranges(spark):
+    # An in-memory embedded database, private to this Spark process.
+    url = f"jdbc:derby:memory:split{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    bars = _bars(spark, STORED + BATCH)
+    jdbc.append_rows(bars, url, jdbc.BAR_TABLE, props)
+    split = jdbc.read_rows(spark, url, jdbc.BAR_TABLE, props, partition_column="total_volume",
+                           lower=0, upper=400, num_partitions=4)
+    assert split.rdd.getNumPartitions() == 4
+    assert split.exceptAll(bars).count() == 0 and bars.exceptAll(split).count() == 0
+    # Spark creates quoted lower-case column names, so a subquery quotes them.
+    query = f'(SELECT "symbol", "total_volume" FROM {jdbc.BAR_TABLE} WHERE "total_volume" > 100) big'
+    subquery = jdbc.read_rows(spark, url, query, props)
+    assert sorted(r.total_volume for r in subquery.collect()) == [301]
