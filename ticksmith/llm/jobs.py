@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticksmith.llm.columns import read_documents
+from ticksmith.llm.decontaminate import benchmark_leaks
 from ticksmith.llm.encoders import vocabulary_path
 from ticksmith.llm.exact_dedup import exact_groups
+from ticksmith.llm.language_id import detect_language
+from ticksmith.llm.near_dedup import near_duplicate_groups
 from ticksmith.llm.packing import pack_documents
+from ticksmith.llm.passages import shared_passages
+from ticksmith.llm.quality import quality_scores
 from ticksmith.llm.token_counts import token_counts
+from ticksmith.llm.toxicity import toxicity_scores
 from ticksmith.llm.warc_archive import read_archive, write_archive
 from ticksmith.session import work_path
 
@@ -53,3 +59,33 @@ def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("refers_to").cast(id_type),
         "intact",
     )
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quality score for every document, learned from ``labels``."""
+    return quality_scores(read_documents(spark, base_dir), read_documents(spark, base_dir, "labels"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from ``labels``."""
+    return toxicity_scores(read_documents(spark, base_dir), read_documents(spark, base_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from the column ``lang``."""
+    return detect_language(read_documents(spark, base_dir))
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicate_groups(read_documents(spark, base_dir))
+
+
+def leaked_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The documents that repeat an item of ``benchmark``."""
+    return benchmark_leaks(read_documents(spark, base_dir), read_documents(spark, base_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The passages of each document that another document holds as well."""
+    return shared_passages(read_documents(spark, base_dir))
