@@ -8,8 +8,9 @@ are compared by their full weighted shingle sets.
 
 Texts with the same shingles are one class from the start. Within a band
 bucket, members are first compared with the bucket's smallest id alone, which
-joins large groups of copies without listing their pairs. Only members that
-are still in different groups after that are compared with each other.
+joins large groups of copies without listing their pairs. Where that leaves
+several groups among documents that buckets connect, these are compared in
+blocks whose size is bounded, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ BANDS, BAND_ROWS = 16, 5
 #: any number of documents.
 COUNT_BUCKETS = 1 << 18
 
+#: Documents that a task compares with each other at once, times two.
+BLOCK_DOCUMENTS = 256
+
 _TABLE_ROWS = 4096
 _draws: dict[int, tuple[np.ndarray, ...]] = {}
 
@@ -185,6 +189,56 @@ def _similar(pairs: DataFrame, rows: DataFrame, weights, similarity: float) -> D
     return both.mapInArrow(compare, pairs.select("a", "b").schema)
 
 
+def _links_between_groups(stars: DataFrame, groups: DataFrame, rows: DataFrame, weights, similarity: float) -> DataFrame:
+    """Similar pairs that the comparison with the first of a bucket missed.
+
+    Documents that buckets join, directly or through others, are a family. If
+    a family still has several groups, all its documents are compared, in
+    blocks: a task gets two blocks of bounded size and returns only links.
+    """
+    family = connected_components(stars).withColumnRenamed("component", "family")
+    placed = family.join(groups, "id", "left").select("id", "family", F.coalesce("component", "id").alias("group_id"))
+    mixed = placed.groupBy("family").agg(
+        F.min("group_id").alias("low"), F.max("group_id").alias("high"), F.ceil(F.count("*") / F.lit(BLOCK_DOCUMENTS)).alias("n")
+    )
+    blocks = placed.join(mixed.where("low != high").select("family", "n"), "family")
+    own = F.pmod(F.xxhash64("id"), F.col("n"))
+    dealt = blocks.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)))
+    dealt = dealt.select("id", "group_id", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+
+    def compare(block: pa.Table) -> pa.Table:
+        a, b = _similar_in_block(block.column("text").combine_chunks(), weights.value, similarity)
+        ids, group = block.column("id").combine_chunks(), block.column("group_id").to_numpy()
+        apart = group[a] != group[b]
+        return pa.table({"a": ids.take(pa.array(a[apart])), "b": ids.take(pa.array(b[apart]))})
+
+    texts = dealt.join(rows.withColumnRenamed("doc_id", "id"), "id")
+    return texts.groupBy("family", "i", "j").applyInArrow(compare, f"a {id_type}, b {id_type}").distinct()
+
+
+def _similar_in_block(column: pa.Array, idf: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of texts in a column whose weighted Jaccard similarity is high
+    enough. The n-th occurrence of a shingle counts as a shingle of its own,
+    so that common weight is a product of two 0-1 matrices."""
+    row, shingle, count = _weighted_sets(column)
+    row, shingle, first = np.repeat(row, count), np.repeat(shingle, count), np.repeat(np.cumsum(count) - count, count)
+    weight = idf[shingle & np.uint64(COUNT_BUCKETS - 1)].astype(np.float64)
+    total = np.bincount(row, weight, len(column))
+    own = mix(shingle + mix((np.arange(len(row)) - first).astype(np.uint64)))
+    _, place, feature, held = np.unique(own, return_index=True, return_inverse=True, return_counts=True)
+    number = np.where(held > 1, np.cumsum(held > 1) - 1, -1)
+    weight = np.sqrt(weight[place])
+    common = np.zeros((len(column), len(column)))
+    for at in range(0, int((held > 1).sum()), 4096):
+        part = np.flatnonzero((number[feature] >= at) & (number[feature] < at + 4096))
+        matrix = np.zeros((len(column), 4096), np.float32)
+        matrix[row[part], number[feature[part]] - at] = weight[feature[part]]
+        common += matrix @ matrix.T
+    a, b = np.nonzero(np.triu(common >= (similarity - 1e-5) * (total[:, None] + total - common), 1) & (common > 0))
+    return a, b
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, group_id`` for every document: documents are in one group
@@ -212,14 +266,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = _similar(_promising(stars, signs, similarity), rows, weights, similarity).checkpoint()
     groups = connected_components(links)
 
-    # Members of a bucket that the comparison with its first one left apart.
-    label = F.coalesce("component", "b")
-    placed = shared.join(groups.withColumnRenamed("id", "b"), "b", "left").select("band", "key", "b", label.alias("g"))
-    mixed = placed.groupBy("band", "key").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low != high")
-    open_rows = placed.join(mixed.select("band", "key"), ["band", "key"])
-    left = open_rows.select("band", "key", F.col("b").alias("a"), F.col("g").alias("ga"))
-    rest = left.join(open_rows, ["band", "key"]).where("ga < g").select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
-    more = _similar(_promising(rest, signs, similarity), rows, weights, similarity).checkpoint()
+    more = _links_between_groups(stars, groups, rows, weights, similarity).checkpoint()
     groups = connected_components(links.unionByName(more))
 
     named = members.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left").select(
