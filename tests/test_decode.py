@@ -107,3 +107,17 @@ def test_decode_reads_only_the_payload_column(spark, data_root, capsys):
     recs = spark.read.parquet(f"{data_root}/sf0.001/tick_records.parquet")
     decode_ticks(recs).explain()
     assert "ReadSchema: struct<value:binary>" in capsys.readouterr().out
+
+
+def test_only_one_complete_json_object_is_a_tick(spark):
+    # Made-up payloads, deliberately corrupted.
+    bad = ["{'symbol':'A','price':1}", '{"symbol":"A","price":1} x', '{"symbol":"A"}{"symbol":"B"}',
+           '{"symbol":"A"},{"symbol":"B"}', '{"symbol":"A"}]', '[{"symbol":"A"}]', "null", "", "5"]
+    good = ['{"symbol":"A","price":1e999,"volume":2,"timestamp":3}', ' {"symbol":"A","price":1} ']
+    rows = [(0, i, v.encode()) for i, v in enumerate(bad + good)]
+    records = spark.createDataFrame(rows, "partition int, offset long, value binary")
+    ticks = decode_ticks(records, keep=("offset",)).orderBy("offset").collect()
+    assert all(t.symbol is None and t.price is None for t in ticks[: len(bad)])
+    assert [(t.symbol, t.price) for t in ticks[len(bad) :]] == [("A", None), ("A", 1.0)]
+    flags = {r.offset: r.bad_json for r in malformed_records(records).collect()}
+    assert flags == {i: i < len(bad) for i in range(len(rows))}

@@ -13,7 +13,7 @@ def _plan(df, capsys):
 def test_each_payload_is_parsed_once(spark, data_root, capsys):
     plan = _plan(batch.minute_bars(spark, f"{data_root}/sf0.001"), capsys)
     assert plan.count("from_json(") == 1
-    assert "Generate inline(array(from_json(" in plan
+    assert "Generate inline(transform(array(from_json(" in plan
 
 
 def test_bars_combine_in_each_task_before_the_shuffle(spark, data_root, capsys):

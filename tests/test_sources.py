@@ -52,7 +52,7 @@ def test_archive_rerun_replaces_the_partitions_it_writes(spark, scratch):
     other_day = _bars(spark, [("AAA", 60 * 24, 3)])
     ar.write_archive(ar.bar_archive_rows(bars.unionByName(other_day)), path)
     ar.write_archive(ar.bar_archive_rows(bars), path)
-    back = ar.read_archive(spark, path)
+    back = ar.read_archive(spark, path, ar.BAR_ARCHIVE_SCHEMA)
     assert back.count() == 3
     assert back.columns == ["window", "symbol", "avg_price", "total_volume", "high_price", "low_price", "date"]
     assert {r.date for r in back.collect()} == {datetime.date(2026, 4, 15), datetime.date(2026, 4, 16)}
@@ -98,8 +98,9 @@ def test_latest_end_reads_only_the_newest_dates(spark, scratch):
 
     path = f"{scratch}/store"
     bs.append_bars(_bars(spark, [("AAA", m, 1) for m in (0, 5, 60 * 24 * 3 + 7)]), path)
-    assert latest_end(bs.read_store(spark, path)) == T0 + datetime.timedelta(minutes=60 * 24 * 3 + 8)
-    assert latest_end(_bars(spark, [("AAA", 3, 1)])) == T0 + datetime.timedelta(minutes=4)
+    micros = int(T0.replace(tzinfo=datetime.timezone.utc).timestamp()) * 1_000_000
+    assert latest_end(bs.read_store(spark, path)) == micros + (60 * 24 * 3 + 8) * 60_000_000
+    assert latest_end(_bars(spark, [("AAA", 3, 1)])) == micros + 4 * 60_000_000
     assert bus.bus_source_options("b", min_partitions=64)["minPartitions"] == "64"
 
 

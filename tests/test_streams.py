@@ -54,14 +54,13 @@ def test_watermark_emits_each_bar_once_and_drops_late_ticks(spark, scratch):
     run_to_end(q)
     got = {r.window_start: r.total_volume for r in spark.read.parquet(f"{scratch}/bars").collect()}
     assert got == {_at(0): 5, _at(60): 2}
-    marks = {r.batch_id: r.watermark for r in sb.batch_watermarks(spark, q).collect()}
-    assert marks[1] == _at(10) and marks[2] == _at(60) and marks[3] == _at(70) and marks[4] == _at(130)
-
     ticks = spark.createDataFrame(
         [(i, _at(s), v) for i, b in enumerate(F5_BATCHES) for s, v in b if s is not None],
         "batch_id long, event_time timestamp, volume int",
     )
-    late = sb.dropped_as_late(ticks, sb.batch_watermarks(spark, q)).collect()
+    marks = {r.batch_id: r.watermark for r in sb.batch_watermarks(ticks).collect()}
+    assert marks == {0: None, 1: _at(10), 2: _at(60), 3: _at(70), 4: _at(130)}
+    late = sb.dropped_as_late(ticks, sb.batch_watermarks(ticks)).collect()
     assert [(r.batch_id, r.volume) for r in late] == [(3, 32)]
 
 
@@ -152,3 +151,28 @@ def test_live_job_gated_to_sessions_sees_only_session_ticks(spark, scratch):
     run_to_end(q)
     got = {r.window_start: r.total_volume for r in tables.read_bars(spark).collect()}
     assert got == {_at(0): 3}
+
+
+def test_live_job_refuses_a_new_checkpoint_on_stored_batches(spark, scratch):
+    folder = os.path.join(scratch, "in")
+    _write_batch(spark, folder, [(0, 1), (180, 2)])
+    tables = live.ParquetTables(f"{scratch}/store", f"{scratch}/alerts")
+    run_to_end(live.start_store_and_alert(_replay(spark, folder), tables, f"{scratch}/ck", AVAILABLE_NOW))
+    before = tables.read_bars(spark).collect()
+    assert len(before) == 1
+    with pytest.raises(CheckpointMismatch):
+        live.start_store_and_alert(_replay(spark, folder), tables, f"{scratch}/new", AVAILABLE_NOW)
+    assert tables.read_bars(spark).collect() == before
+    _write_batch(spark, folder, [(400, 4)])
+    run_to_end(live.start_store_and_alert(_replay(spark, folder), tables, f"{scratch}/ck", AVAILABLE_NOW))
+    assert tables.read_bars(spark).count() == 2
+
+
+def test_all_queries_stop_when_one_ends(spark, scratch):
+    folder = os.path.join(scratch, "in")
+    _write_batch(spark, folder, [(0, 1)])
+    spark.streams.resetTerminated()
+    short = live.start_tick_archive(_replay(spark, folder), f"{scratch}/a", f"{scratch}/cka", AVAILABLE_NOW)
+    endless = live.start_bar_archive(_replay(spark, folder), f"{scratch}/b", f"{scratch}/ckb", {"processingTime": "1 second"})
+    live.await_any_then_stop(spark, [short, endless], timeout=60)
+    assert not short.isActive and not endless.isActive

@@ -2,11 +2,14 @@
 
 Parsing runs in the JVM through ``from_json``. Spark's JSON reader already
 nulls a single mistyped, missing or out-of-range field while keeping the rest
-of the record, and nulls the whole record when the text is not JSON. Two
-settings close the remaining gaps to strict JSON typing:
-
-* ``allowNonNumericNumbers`` is off, so ``NaN`` or ``"Infinity"`` never
-  become a price;
+of the record, and nulls the whole record when the text is not JSON. Four
+measures close the remaining gaps to strict JSON typing:
+
+* ``allowNonNumericNumbers`` and ``allowSingleQuotes`` are off, so ``NaN`` or
+  ``"Infinity"`` never become a price and text in single quotes is no JSON;
+* a number too large for a double is null, not infinity;
+* the text is parsed as the only element of an array, because the parser
+  ignores whatever follows a complete object;
 * ``symbol`` is parsed as a VARIANT and kept only when the JSON value is a
   string, because a plain string field would turn ``123`` or ``true`` into
   text.
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ticksmith.functions.timecols import event_time_from_millis
 
-_PARSE_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+_PARSE_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
 def payload_text(value: Column | str = "value") -> Column:
@@ -29,21 +32,30 @@ def payload_text(value: Column | str = "value") -> Column:
 
 
 def _wire_ddl(quotes: bool) -> str:
-    fields = ["symbol VARIANT", "price DOUBLE", "volume INT"]
+    fields = ["symbol: VARIANT", "price: DOUBLE", "volume: INT"]
     if quotes:
-        fields += ["bid DOUBLE", "ask DOUBLE"]
-    fields.append("timestamp BIGINT")
-    return ", ".join(fields)
+        fields += ["bid: DOUBLE", "ask: DOUBLE"]
+    fields.append("timestamp: BIGINT")
+    return f"array<struct<{', '.join(fields)}>>"
+
+
+def payload_structs(text: Column, quotes: bool = False) -> Column:
+    """The payload parsed with the fixed wire schema: an array of one struct
+    ``tick``, which is null when the text is not one JSON object."""
+    closed = F.when(F.rtrim(text).endswith("}"), F.concat(F.lit("["), text, F.lit("]")))
+    parsed = F.from_json(closed, _wire_ddl(quotes), _PARSE_OPTIONS)
+    return F.transform(F.array(parsed), lambda a: F.struct(F.when(F.size(a) == 1, F.element_at(a, 1)).alias("tick")))
 
 
-def payload_struct(text: Column, quotes: bool = False) -> Column:
-    """The payload parsed with the fixed wire schema, as one struct."""
-    return F.from_json(text, _wire_ddl(quotes), _PARSE_OPTIONS)
+def _finite(name: str) -> Column:
+    value = F.col(f"tick.{name}")
+    return F.when(F.abs(value) < F.lit(float("inf")), value).alias(name)
 
 
-def parse_payload(df: DataFrame, text: Column, quotes: bool = False, keep=()) -> DataFrame:
+def parse_payload(df: DataFrame, text: Column, quotes: bool = False, keep=(), is_object: str | None = None) -> DataFrame:
     """A decoded tick per row of ``df``: ``symbol, price, volume, [bid,
-    ask,] timestamp, event_time`` plus the ``keep`` columns.
+    ask,] timestamp, event_time`` plus the ``keep`` columns, and a column
+    named by ``is_object`` that tells whether the text is one JSON object.
 
     Decoding never fails: bad fields are null, and text that is not a JSON
     object gives all nulls. The JSON is parsed exactly once per row: the
@@ -51,13 +63,16 @@ def parse_payload(df: DataFrame, text: Column, quotes: bool = False, keep=()) ->
     array), which filters on the decoded columns cannot be pushed beneath,
     so Catalyst never re-inlines the parse into a pushed-down predicate.
     """
-    fields = df.select(F.inline(F.array(payload_struct(text, quotes))), *keep)
-    sym = F.col("symbol")
+    fields = df.select(F.inline(payload_structs(text, quotes)), *keep)
+    sym = F.col("tick.symbol")
     symbol = F.when(F.schema_of_variant(sym) == F.lit("STRING"), F.variant_get(sym, "$", "string"))
-    cols = [symbol.alias("symbol"), "price", "volume"]
+    cols = [symbol.alias("symbol"), _finite("price"), F.col("tick.volume").alias("volume")]
     if quotes:
-        cols += ["bid", "ask"]
-    cols += ["timestamp", event_time_from_millis(F.col("timestamp")).alias("event_time")]
+        cols += [_finite("bid"), _finite("ask")]
+    millis = F.col("tick.timestamp")
+    cols += [millis.alias("timestamp"), event_time_from_millis(millis).alias("event_time")]
+    if is_object:
+        cols.append(F.col("tick").isNotNull().alias(is_object))
     return fields.select(*cols, *keep)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,21 @@ def event_time_from_millis(millis: Column) -> Column:
     return F.when(in_range, F.timestamp_millis(millis))
 
 
+def as_instant(time: int | datetime.datetime) -> Column:
+    """A literal instant from microseconds since 1970 UTC, or a datetime.
+
+    Times that were read from a table are carried as microseconds: a datetime
+    fetched into Python is local and without a zone, and ends at year 9999.
+    """
+    return F.timestamp_micros(F.lit(time)) if isinstance(time, int) else F.lit(time)
+
+
+def floor_micros(time: int, width) -> int:
+    """The start of the epoch-aligned window that holds a time, both in
+    microseconds."""
+    return time - time % as_micros(width)
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar date of ``ts`` in UTC, whatever the session time zone."""
     days = F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int")
@@ -63,9 +80,8 @@ def session_label(
     return F.when(weekday < 5, label)
 
 
-def as_timedelta(span) -> "datetime.timedelta":
+def as_timedelta(span) -> datetime.timedelta:
     """A duration given as ``timedelta`` or text such as ``"5 minutes"``."""
-    import datetime
     import re
 
     if isinstance(span, datetime.timedelta):
@@ -79,8 +95,6 @@ def as_timedelta(span) -> "datetime.timedelta":
 
 def as_micros(span) -> int:
     """A duration in whole microseconds."""
-    import datetime
-
     return as_timedelta(span) // datetime.timedelta(microseconds=1)
 
 

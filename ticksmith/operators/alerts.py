@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticksmith.functions.numeric import exceeds_multiple, pct_change, ratio_above
-from ticksmith.functions.timecols import as_micros, as_timedelta
-from ticksmith.schemas import ALERT_COLUMNS, BAR_COLUMNS, HIGH_VOLUME, PRICE_JUMP
+from ticksmith.functions.timecols import as_instant, as_micros, as_timedelta
+from ticksmith.schemas import BAR_COLUMNS, HIGH_VOLUME, PRICE_JUMP
 
 DEFAULT_LOOKBACK = "5 minutes"
 DEFAULT_FACTOR = 3
@@ -103,15 +103,18 @@ def trailing_volume_baseline(bars: DataFrame, lookback=DEFAULT_LOOKBACK) -> Data
     )
 
 
-def volume_rule(df: DataFrame, factor: float, keep: Sequence[str]) -> DataFrame:
-    fires = (
+def _volume_fires(factor: float) -> Column:
+    return (
         F.col("symbol").isNotNull()
         & F.col("total_volume").isNotNull()
         & (F.col(_N) >= 1)
         & exceeds_multiple(F.col("total_volume"), F.col(_N), F.col(_SUM), factor)
     )
+
+
+def volume_rule(df: DataFrame, factor: float, keep: Sequence[str]) -> DataFrame:
     mean = F.col(_SUM).cast("double") / F.col(_N)
-    return df.where(fires).select(*_alert(HIGH_VOLUME, mean, F.col("total_volume"), keep))
+    return df.where(_volume_fires(factor)).select(*_alert(HIGH_VOLUME, mean, F.col("total_volume"), keep))
 
 
 def volume_alerts(
@@ -144,16 +147,10 @@ def alert_rows(
     """Both alert kinds from bars carrying trailing statistics, in one pass:
     each bar yields zero, one or two alert rows (one per kind it raises)."""
     price_fires = ratio_above(F.col("high_price"), F.col("low_price"), threshold)
-    volume_fires = (
-        F.col("symbol").isNotNull()
-        & F.col("total_volume").isNotNull()
-        & (F.col(_N) >= 1)
-        & exceeds_multiple(F.col("total_volume"), F.col(_N), F.col(_SUM), factor)
-    )
     mean = F.col(_SUM).cast("double") / F.col(_N)
     price = F.struct(*_alert(PRICE_JUMP, F.col("low_price"), F.col("high_price"), keep))
     volume = F.struct(*_alert(HIGH_VOLUME, mean, F.col("total_volume"), keep))
-    raised = F.filter(F.array(F.when(price_fires, price), F.when(volume_fires, volume)), lambda a: a.isNotNull())
+    raised = F.filter(F.array(F.when(price_fires, price), F.when(_volume_fires(factor), volume)), lambda a: a.isNotNull())
     return stats.select(F.inline(raised))
 
 
@@ -198,7 +195,7 @@ def _anchor_column(bars: DataFrame, anchor) -> Column:
         return bars.agg(F.max("window_start")).scalar()
     if isinstance(anchor, Column):
         return anchor
-    return F.lit(anchor)
+    return as_instant(anchor)
 
 
 def _anchored_baseline(batch: DataFrame, history: DataFrame, lookback) -> DataFrame:
@@ -233,8 +230,3 @@ def anchored_volume_alerts(
     """
     joined = batch.join(_anchored_baseline(batch, history, lookback), "symbol", "inner")
     return volume_rule(joined, factor, ())
-
-
-def alert_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Project to the alert table's columns (plus ``keep``)."""
-    return df.select(*ALERT_COLUMNS, *keep)

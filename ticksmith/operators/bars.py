@@ -20,7 +20,8 @@ def bar_aggregate(ticks: DataFrame, width="1 minute", time_col: str = "event_tim
     window and task.
     """
     return ticks.groupBy(F.window(time_col, spark_duration(width)).alias("window"), *keys).agg(
-        F.avg("price").alias("avg_price"),
+        # A mean of doubles can miss the range of its values by a rounding step.
+        F.least(F.greatest(F.avg("price"), F.min("price")), F.max("price")).alias("avg_price"),
         F.sum("volume").alias("total_volume"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),

@@ -48,7 +48,7 @@ def malformed_records(records: DataFrame) -> DataFrame:
     collapses copies in each task before the shuffle.
     """
     text = records.select("partition", "offset", payload_text("value").alias("payload"))
-    decoded = parse_payload(text, F.col("payload"), keep=("partition", "offset", "payload"))
+    decoded = parse_payload(text, F.col("payload"), keep=("partition", "offset", "payload"), is_object="is_object")
     missing = F.array_compact(
         F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in TICK_FIELDS])
     )
@@ -59,7 +59,7 @@ def malformed_records(records: DataFrame) -> DataFrame:
             "offset",
             "payload",
             missing.alias("missing"),
-            (F.col("payload").isNull() | F.json_object_keys("payload").isNull()).alias("bad_json"),
+            (~F.col("is_object")).alias("bad_json"),
         )
         .dropDuplicates(["partition", "offset"])
     )

@@ -8,12 +8,10 @@ because nothing tells which one is right.
 
 from __future__ import annotations
 
-import datetime
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticksmith.functions.timecols import as_timedelta
+from ticksmith.functions.timecols import as_instant, as_micros, as_timedelta, utc_date
 from ticksmith.schemas import BAR_COLUMNS
 
 
@@ -26,27 +24,31 @@ def dedup_bars(store: DataFrame) -> DataFrame:
     return store.select(*BAR_COLUMNS).distinct()
 
 
-def range_bars(store: DataFrame, start: datetime.datetime, end: datetime.datetime) -> DataFrame:
-    """Distinct stored bars with ``window_start`` in ``[start, end)``; the
-    bounds are values, so they reach the Parquet scan (and prune ``date``
-    partitions when the store has them)."""
-    cond = (F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end))
+def in_range(store: DataFrame, start, end) -> Column:
+    """``window_start`` in ``[start, end)``. The bounds, microseconds since
+    1970 UTC or datetimes, are values, so they reach the Parquet scan (and
+    prune ``date`` partitions when the store has them)."""
+    low, high = as_instant(start), as_instant(end)
+    cond = (F.col("window_start") >= low) & (F.col("window_start") < high)
     if "date" in store.columns:
-        cond = cond & (F.col("date") >= F.lit(start.date() - datetime.timedelta(days=1))) & (
-            F.col("date") <= F.lit(end.date() + datetime.timedelta(days=1))
-        )
-    return dedup_bars(store.where(cond))
+        cond = cond & (F.col("date") >= utc_date(low)) & (F.col("date") <= utc_date(high))
+    return cond
+
+
+def range_bars(store: DataFrame, start, end) -> DataFrame:
+    """Distinct stored bars with ``window_start`` in ``[start, end)``."""
+    return dedup_bars(store.where(in_range(store, start, end)))
 
 
-def lookback_bars(store: DataFrame, anchor: datetime.datetime, lookback="5 minutes") -> DataFrame:
+def lookback_bars(store: DataFrame, anchor, lookback="5 minutes") -> DataFrame:
     """Distinct stored bars with ``window_start`` in ``[anchor - lookback,
-    anchor)``.
+    anchor)``."""
+    return range_bars(store, before(anchor, lookback), anchor)
 
-    ``anchor`` is a value, not a column, so the range reaches the Parquet
-    scan as a pushed filter (and prunes ``date`` partitions when the store
-    has them).
-    """
-    return range_bars(store, anchor - as_timedelta(lookback), anchor)
+
+def before(anchor, lookback):
+    """``anchor`` minus ``lookback``, in the anchor's own form."""
+    return anchor - (as_micros(lookback) if isinstance(anchor, int) else as_timedelta(lookback))
 
 
 def merge_bars(store: DataFrame, new_bars: DataFrame) -> DataFrame:
@@ -66,17 +68,19 @@ def merge_bars(store: DataFrame, new_bars: DataFrame) -> DataFrame:
     return kept.unionByName(new)
 
 
-def latest_end(store: DataFrame):
-    """The newest ``window_end`` of a stored bar table (None when empty).
+def latest_end(store: DataFrame) -> int | None:
+    """The newest ``window_end`` of a stored bar table, in microseconds since
+    1970 UTC (None when empty).
 
     On a store partitioned by ``date`` only the newest date partitions are
     scanned: the newest date comes from the partition values, then the
     newest bar end from the rows of that date and the day before.
     """
+    newest_end = F.unix_micros(F.max("window_end"))
     if "date" not in store.columns:
-        return store.agg(F.max("window_end")).first()[0]
-    newest = store.agg(F.max("date")).first()[0]
+        return store.agg(newest_end).first()[0]
+    newest = store.agg(F.unix_date(F.max("date"))).first()[0]
     if newest is None:
         return None
-    recent = store.where(F.col("date") >= F.lit(newest - datetime.timedelta(days=1)))
-    return recent.agg(F.max("window_end")).first()[0]
+    recent = store.where(F.col("date") >= F.date_from_unix_date(F.lit(newest - 1)))
+    return recent.agg(newest_end).first()[0]

@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticksmith.functions.timecols import as_timedelta, utc_date
+from ticksmith.functions.timecols import as_instant, as_micros, floor_micros, utc_date
 from ticksmith.operators import alerts as al
 from ticksmith.operators import bars as br
 from ticksmith.operators import decode as dc
@@ -90,7 +90,8 @@ def five_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newest one-minute bar start over all symbols."""
-    return br.latest_window(minute_bars(spark, base_dir))
+    newest = F.unix_micros(F.max("event_time"))
+    return ticks(spark, base_dir).agg(F.timestamp_micros(newest - F.pmod(newest, F.lit(as_micros("1 minute")))).alias("latest_window_start"))
 
 
 def price_jump_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,7 +176,7 @@ def bar_history_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stored_lookback_bars(
-    spark: SparkSession, base_dir: str, anchor: datetime.datetime | None = None, lookback="5 minutes"
+    spark: SparkSession, base_dir: str, anchor: int | datetime.datetime | None = None, lookback="5 minutes"
 ) -> DataFrame:
     """Stored bars of the lookback range before ``anchor`` (default: the
     newest stored ``window_end``), read with the range pushed to the scan."""
@@ -193,12 +194,15 @@ def stored_volume_baseline(spark: SparkSession, base_dir: str, lookback="5 minut
     earliest tick bar at or after the store's newest ``window_end``)."""
     store = read_table(spark, base_dir, "bar_history")
     stored_end = hi.latest_end(store)
-    new_bars = minute_bars(spark, base_dir)
-    if stored_end is None:
-        return _empty(new_bars.select("symbol", F.lit(None).cast("double").alias("avg_volume")))
-    first_new = new_bars.where(F.col("window_start") >= F.lit(stored_end)).agg(F.min("window_start")).first()[0]
-    if first_new is None:
-        return _empty(new_bars.select("symbol", F.lit(None).cast("double").alias("avg_volume")))
+    first_tick = None
+    if stored_end is not None:
+        # Stored bars end on whole minutes, so the first new tick's minute is
+        # the first new bar.
+        new_ticks = ticks(spark, base_dir).where(F.col("event_time") >= as_instant(stored_end))
+        first_tick = new_ticks.agg(F.unix_micros(F.min("event_time"))).first()[0]
+    if first_tick is None:
+        return _empty(store.select("symbol", F.lit(None).cast("double").alias("avg_volume")))
+    first_new = floor_micros(first_tick, "1 minute")
     history = hi.lookback_bars(store, first_new, lookback)
     return al.volume_baseline(history, anchor=first_new, lookback=lookback)
 
@@ -209,18 +213,15 @@ def _checkpointed_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return minute_bars(spark, base_dir).checkpoint(eager=True)
 
 
-def last_weekday_batch(bars_df: DataFrame) -> tuple[datetime.datetime, datetime.datetime] | None:
-    """``[B0, B1)``: the default batch of the anchored check, 06:00-08:00 UTC
+def last_weekday_batch(bars_df: DataFrame) -> tuple[int, int] | None:
+    """``[B0, B1)`` in microseconds since 1970 UTC: the default batch of the anchored check, 06:00-08:00 UTC
     of the last Monday-to-Friday UTC date with a bar."""
     d = utc_date(F.col("window_start"))
-    day = bars_df.where(F.weekday(d) < 5).agg(F.max(d)).first()[0]
+    day = bars_df.where(F.weekday(d) < 5).agg(F.unix_date(F.max(d))).first()[0]
     if day is None:
         return None
-    midnight = datetime.datetime(day.year, day.month, day.day, tzinfo=datetime.timezone.utc)
-    return (
-        midnight + datetime.timedelta(hours=BATCH_START_HOUR),
-        midnight + datetime.timedelta(hours=BATCH_END_HOUR),
-    )
+    midnight, hour = day * as_micros("1 day"), as_micros("1 hour")
+    return midnight + BATCH_START_HOUR * hour, midnight + BATCH_END_HOUR * hour
 
 
 def _batch_and_history(spark: SparkSession, base_dir: str, lookback=al.DEFAULT_LOOKBACK):
@@ -233,12 +234,12 @@ def _batch_and_history(spark: SparkSession, base_dir: str, lookback=al.DEFAULT_L
         empty = _empty(new_bars)
         return empty, empty
     b0, b1 = bounds
-    batch = new_bars.where((F.col("window_start") >= F.lit(b0)) & (F.col("window_start") < F.lit(b1)))
-    anchor = batch.agg(F.max("window_start")).first()[0]
+    batch = new_bars.where(hi.in_range(new_bars, b0, b1))
+    anchor = batch.agg(F.unix_micros(F.max("window_start"))).first()[0]
     if anchor is None:
         return batch, _empty(new_bars)
-    start = anchor - as_timedelta(lookback)
-    in_range = (F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(anchor))
+    start = hi.before(anchor, lookback)
+    in_range = hi.in_range(new_bars, start, anchor)
     stored = hi.range_bars(read_table(spark, base_dir, "bar_history"), start, anchor)
     history = stored.unionByName(new_bars.where(in_range).select(*BAR_COLUMNS))
     return batch, history
@@ -261,17 +262,21 @@ def alerts_with_history(spark: SparkSession, base_dir: str, lookback=al.DEFAULT_
     """Replay of the live job's alerts: alerts of the new bars, with volume
     baselines that also see the stored bars before them.
 
-    Only stored bars from the new bars' earliest window minus the lookback
-    up to their newest window can be history, so only that range of the
-    store is read.
+    Only stored bars of the hours that hold new bars, and of the lookback
+    before those hours, can be history; the others are not joined in.
     """
     built = _checkpointed_minute_bars(spark, base_dir)
-    first, last = built.agg(F.min("window_start"), F.max("window_start")).first()
+    first, last = built.agg(F.unix_micros(F.min("window_start")), F.unix_micros(F.max("window_start"))).first()
     new_bars = built.withColumn("_new", F.lit(True))
     if first is None:
         return al.alert_feed(new_bars, lookback, only="_new")
     store = read_table(spark, base_dir, "bar_history")
-    stored = hi.range_bars(store, first - as_timedelta(lookback), last).withColumn("_new", F.lit(False))
+    hour, span = F.lit(as_micros("1 hour")), as_micros(lookback)
+    in_hour = F.floor(F.unix_micros("window_start") / hour)
+    reach = -(-span // as_micros("1 hour"))
+    hours = built.select(F.explode(F.sequence(in_hour - reach, in_hour)).alias("_hour")).distinct()
+    near = store.where(hi.in_range(store, first - span, last)).withColumn("_hour", in_hour).join(hours, "_hour", "left_semi")
+    stored = hi.dedup_bars(near).withColumn("_new", F.lit(False))
     return al.alert_feed(new_bars.unionByName(stored), lookback, only="_new")
 
 
@@ -305,14 +310,14 @@ def tick_archive(spark: SparkSession, base_dir: str, path: str | None = None, mo
     """Every decoded tick archived to Parquet by date, read back."""
     path = path or work_path(spark, "tick-archive")
     ar.write_archive(ar.tick_archive_rows(ticks(spark, base_dir), mode), path)
-    return ar.read_archive(spark, path)
+    return ar.read_archive(spark, path, ar.TICK_ARCHIVE_SCHEMA)
 
 
 def bar_archive(spark: SparkSession, base_dir: str, path: str | None = None, mode: str = ar.EVENT_DATE) -> DataFrame:
     """One-minute bars archived to Parquet by date with a window struct."""
     path = path or work_path(spark, "bar-archive")
     ar.write_archive(ar.bar_archive_rows(minute_bars(spark, base_dir), mode), path)
-    return ar.read_archive(spark, path)
+    return ar.read_archive(spark, path, ar.BAR_ARCHIVE_SCHEMA)
 
 
 def line_tick_archive(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
@@ -320,4 +325,4 @@ def line_tick_archive(spark: SparkSession, base_dir: str, path: str | None = Non
     partitions it writes."""
     path = path or work_path(spark, "tick-archive")
     ar.write_archive(ar.tick_archive_rows(line_ticks(spark, base_dir)), path)
-    return ar.read_archive(spark, path)
+    return ar.read_archive(spark, path, ar.TICK_ARCHIVE_SCHEMA)

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticksmith.functions.timecols import utc_date
 from ticksmith.operators.bars import nest_window
-from ticksmith.schemas import TICK_SCHEMA
+from ticksmith.schemas import BAR_SCHEMA, TICK_SCHEMA
 
 EVENT_DATE = "event"
 PROCESSING_DATE = "processing"
@@ -44,16 +45,31 @@ def bar_archive_rows(bars: DataFrame, mode: str = EVENT_DATE) -> DataFrame:
     )
 
 
+TICK_ARCHIVE_SCHEMA = T.StructType([*TICK_SCHEMA.fields, T.StructField("date", T.DateType())])
+_WINDOW = T.StructType([T.StructField("start", T.TimestampType()), T.StructField("end", T.TimestampType())])
+BAR_ARCHIVE_SCHEMA = T.StructType(
+    [T.StructField("window", _WINDOW), *[f for f in BAR_SCHEMA.fields if not f.name.startswith("window_")],
+     T.StructField("date", T.DateType())]
+)
+
+
 def write_archive(rows: DataFrame, path: str) -> None:
     """Write archive rows partitioned by ``date``, replacing the partitions
-    they touch (dynamic overwrite)."""
+    they touch (dynamic overwrite).
+
+    Rows are first gathered by date, so that the number of files follows the
+    amount of data; large dates are split over several tasks.
+    """
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", "date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
         .parquet(path)
     )
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_archive(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """An archive's rows with the given schema, which also holds for an
+    archive without rows."""
+    return spark.read.schema(schema).parquet(path)

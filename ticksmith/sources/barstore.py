@@ -15,10 +15,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticksmith.functions.timecols import as_timedelta, utc_date
-from ticksmith.operators.history import dedup_bars, merge_bars
+from ticksmith.functions.timecols import utc_date
+from ticksmith.operators.history import before, dedup_bars, merge_bars, range_bars
 from ticksmith.schemas import BAR_COLUMNS, BAR_SCHEMA
-from ticksmith.session import work_path
+from ticksmith.session import remove_own_folder, work_path
 
 PARTITION_COLUMNS = ("date", "hour")
 
@@ -32,6 +32,7 @@ def _with_partitions(bars: DataFrame) -> DataFrame:
 def _writer(df: DataFrame, mode: str):
     return (
         _with_partitions(df)
+        .hint("rebalance", *PARTITION_COLUMNS)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
@@ -74,33 +75,27 @@ def read_bars(spark: SparkSession, path: str) -> DataFrame:
     return dedup_bars(read_store(spark, path))
 
 
-def read_range(spark: SparkSession, path: str, start: datetime.datetime, end: datetime.datetime) -> DataFrame:
+def read_range(spark: SparkSession, path: str, start, end) -> DataFrame:
     """Distinct stored bars with ``window_start`` in ``[start, end)``; only
     the partitions of that range are listed and read."""
-    store = read_store(spark, path)
-    cond = (
-        (F.col("window_start") >= F.lit(start))
-        & (F.col("window_start") < F.lit(end))
-        & (F.col("date") >= F.lit(start.date() - datetime.timedelta(days=1)))
-        & (F.col("date") <= F.lit(end.date() + datetime.timedelta(days=1)))
-    )
-    return dedup_bars(store.where(cond))
+    return range_bars(read_store(spark, path), start, end)
 
 
-def read_lookback(spark: SparkSession, path: str, anchor: datetime.datetime, lookback="5 minutes") -> DataFrame:
+def read_lookback(spark: SparkSession, path: str, anchor, lookback="5 minutes") -> DataFrame:
     """Distinct stored bars of ``[anchor - lookback, anchor)``."""
-    return read_range(spark, path, anchor - as_timedelta(lookback), anchor)
+    return read_range(spark, path, before(anchor, lookback), anchor)
 
 
 def _rewrite(spark: SparkSession, path: str, new_bars: DataFrame, by_key: bool) -> None:
-    new = _with_partitions(new_bars)
-    first, last = new.agg(F.min("date"), F.max("date")).first()
+    # The new bars are read several times below.
+    new = _with_partitions(new_bars).checkpoint()
+    first, last = new.agg(F.unix_date(F.min("date")), F.unix_date(F.max("date"))).first()
     if first is None:
         return
     touched = new.select(*PARTITION_COLUMNS).distinct()
     # The date range prunes partitions statically; the semi-join then keeps
     # only the hours the new bars fall in.
-    in_range = read_store(spark, path).where(F.col("date").between(F.lit(first), F.lit(last)))
+    in_range = read_store(spark, path).where(F.col("date").between(*(F.date_from_unix_date(F.lit(d)) for d in (first, last))))
     stored = in_range.join(touched, list(PARTITION_COLUMNS), "left_semi")
     if by_key:
         merged = merge_bars(stored, new)
@@ -112,6 +107,7 @@ def _rewrite(spark: SparkSession, path: str, new_bars: DataFrame, by_key: bool)
     # Every touched partition holds at least one new bar, so the staged copy
     # covers all of them and one dynamic overwrite replaces them together.
     replace_partitions(spark.read.parquet(staging).select(*BAR_COLUMNS), path)
+    remove_own_folder(spark, staging)
 
 
 def upsert_bars(spark: SparkSession, path: str, new_bars: DataFrame) -> None:
@@ -174,16 +170,9 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], _log_schema())
 
 
-def read_log_range(spark: SparkSession, path: str, start: datetime.datetime, end: datetime.datetime) -> DataFrame:
+def read_log_range(spark: SparkSession, path: str, start, end) -> DataFrame:
     """Distinct logged bars with ``window_start`` in ``[start, end)``."""
-    log = read_log(spark, path)
-    cond = (
-        (F.col("window_start") >= F.lit(start))
-        & (F.col("window_start") < F.lit(end))
-        & (F.col("date") >= F.lit(start.date() - datetime.timedelta(days=1)))
-        & (F.col("date") <= F.lit(end.date() + datetime.timedelta(days=1)))
-    )
-    return dedup_bars(log.where(cond))
+    return range_bars(read_log(spark, path), start, end)
 
 
 def compact_log(spark: SparkSession, store: str, log_path: str, before: datetime.date) -> None:

@@ -10,7 +10,7 @@ continues open windows where it stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticksmith.functions.timecols import as_micros, spark_duration
@@ -115,23 +115,19 @@ def alert_stream(records: DataFrame, width=DEFAULT_WIDTH, watermark=DEFAULT_DELA
     return al.alert_rows(stats, factor, threshold)
 
 
-def batch_watermarks(spark, query) -> DataFrame:
-    """``(batch_id, watermark)`` of every micro-batch a finished query
-    reported: the watermark in force while the batch ran (null before the
-    first one)."""
-    import datetime
+def batch_watermarks(ticks: DataFrame, watermark=DEFAULT_DELAY) -> DataFrame:
+    """``(batch_id, watermark)``: the watermark in force while each micro-batch
+    ran, and the one after the last (null before the first event time).
 
-    from pyspark.sql import types as T
-
-    rows = []
-    for p in query.recentProgress:
-        wm = (p.get("eventTime") or {}).get("watermark")
-        ts = None
-        if wm:
-            ts = datetime.datetime.strptime(wm, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=datetime.timezone.utc)
-        rows.append((int(p["batchId"]), ts))
-    schema = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("watermark", T.TimestampType())])
-    return spark.createDataFrame(rows, schema)
+    It follows from the ticks: the newest event time of all earlier batches
+    minus the delay. ``ticks`` carries ``batch_id``. The window runs over one
+    row per batch.
+    """
+    newest = ticks.groupBy("batch_id").agg(F.max(F.unix_micros("event_time")).alias("newest"))
+    after = newest.select((F.col("batch_id") + 1).alias("batch_id"), "newest")
+    steps = after.union(newest.agg(F.min("batch_id").alias("batch_id")).select("batch_id", F.lit(None).cast("long")))
+    mark = F.max("newest").over(Window.orderBy("batch_id")) - F.lit(as_micros(watermark))
+    return steps.select("batch_id", F.timestamp_micros(F.greatest(mark, F.when(mark.isNotNull(), 0))).alias("watermark"))
 
 
 def dropped_as_late(ticks: DataFrame, watermarks: DataFrame, width=DEFAULT_WIDTH) -> DataFrame:

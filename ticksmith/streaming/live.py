@@ -5,7 +5,6 @@ fan-out that runs it next to the two archives on one tick source.
 
 from __future__ import annotations
 
-import datetime
 import logging
 from typing import Protocol
 
@@ -13,18 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticksmith.functions.timecols import as_timedelta
+from ticksmith.functions.timecols import as_micros
 from ticksmith.operators import alerts as al
 from ticksmith.operators.bars import flatten_window
 from ticksmith.operators.decode import decode_ticks
 from ticksmith.operators.sessions import in_session
 from ticksmith.schemas import ALERT_COLUMNS, BAR_COLUMNS
 from ticksmith.sources import archive as ar
-from ticksmith.operators.history import dedup_bars
+from ticksmith.operators.history import range_bars
 from ticksmith.sources import barstore as bs
 from ticksmith.sources import jdbc
 from ticksmith.streaming import bars as sb
-from ticksmith.streaming.sinks import ONE_MINUTE, check_checkpoint, start_parquet_sink
+from ticksmith.streaming.sinks import ONE_MINUTE, CheckpointMismatch, check_checkpoint, has_started, list_names, start_parquet_sink
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +62,8 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
 class Tables(Protocol):
     """Where the live job keeps bars and alerts."""
 
+    def holds_batches(self, spark: SparkSession) -> bool: ...
+
     def put_bars(self, bars: DataFrame, batch_id: int) -> None: ...
 
     def read_range(self, spark: SparkSession, start, end) -> DataFrame: ...
@@ -86,6 +87,11 @@ class ParquetTables:
         self.store, self.alerts = store, alerts
         self.live_log = live_log or f"{store.rstrip('/')}-live"
 
+    def holds_batches(self, spark: SparkSession) -> bool:
+        """Whether batches were stored under their ids. A new checkpoint counts
+        from 0 again and would replace them."""
+        return any("=" in name for path in (self.live_log, self.alerts) for name in list_names(spark, path))
+
     def put_bars(self, bars: DataFrame, batch_id: int) -> None:
         bs.write_batch(bars, self.live_log, batch_id)
 
@@ -116,13 +122,16 @@ class JdbcTables:
         self.url, self.properties = url, properties
         self.bar_table, self.alert_table = bar_table, alert_table
 
+    def holds_batches(self, spark: SparkSession) -> bool:
+        """False: rows are appended without a batch id, so none is replaced."""
+        return False
+
     def put_bars(self, bars: DataFrame, batch_id: int) -> None:
         jdbc.append_rows(bars.select(*BAR_COLUMNS), self.url, self.bar_table, self.properties)
 
     def read_range(self, spark: SparkSession, start, end) -> DataFrame:
         rows = jdbc.read_rows(spark, self.url, self.bar_table, self.properties)
-        cond = (F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end))
-        return dedup_bars(rows.where(cond))
+        return range_bars(rows, start, end)
 
     def put_alerts(self, alerts: DataFrame, batch_id: int) -> None:
         jdbc.append_if_any(alerts.select(*ALERT_COLUMNS), self.url, self.alert_table, self.properties)
@@ -164,15 +173,13 @@ class StoreAndAlert:
         ``(bars, history)``, or None for an empty batch."""
         spark = batch_df.sparkSession
         bars = flatten_window(batch_df).select(*BAR_COLUMNS).checkpoint(eager=True)
-        first, last = bars.agg(F.min("window_start"), F.max("window_start")).first()
+        first, last = bars.agg(F.unix_micros(F.min("window_start")), F.unix_micros(F.max("window_start"))).first()
         if first is None:
             return None
         if self.preview:
             bars.show(truncate=False)
         self.tables.put_bars(bars, batch_id)
-        history = self.tables.read_range(
-            spark, first - as_timedelta(self.lookback), last + datetime.timedelta(microseconds=1)
-        )
+        history = self.tables.read_range(spark, first - as_micros(self.lookback), last + 1)
         return bars, history
 
     def write_alerts(self, bars: DataFrame, history: DataFrame, batch_id: int) -> None:
@@ -205,12 +212,25 @@ def live_ticks(records: DataFrame, sessions_only: bool = False) -> DataFrame:
     return ticks
 
 
+def check_tables(spark: SparkSession, tables: Tables, checkpoint: str) -> None:
+    """Raise ``CheckpointMismatch`` when the tables hold batches but
+    ``checkpoint`` has never started one."""
+    if tables.holds_batches(spark) and not has_started(spark, checkpoint):
+        raise CheckpointMismatch(
+            f"the live tables hold batches written under another checkpoint, which the new checkpoint {checkpoint} "
+            "would replace. Use the original checkpoint or new tables."
+        )
+
+
 def start_store_and_alert(records: DataFrame, tables: Tables, checkpoint: str,
                           trigger: dict | None = None, width=sb.DEFAULT_WIDTH, watermark=sb.DEFAULT_DELAY,
                           sessions_only: bool = False, **kwargs) -> StreamingQuery:
     """Start the store-and-alert query on a stream of bus records, writing
     to ``tables`` (``ParquetTables`` or ``JdbcTables``). With
-    ``sessions_only`` the bars and alerts cover in-session ticks only."""
+    ``sessions_only`` the bars and alerts cover in-session ticks only.
+
+    A new checkpoint is refused on tables that hold batches of another one."""
+    check_tables(records.sparkSession, tables, checkpoint)
     handler = StoreAndAlert(tables, **kwargs)
     window_bars = sb.bar_stream(live_ticks(records, sessions_only), width, watermark)
     return (
@@ -251,6 +271,7 @@ def start_live_job(records: DataFrame, tables: Tables, tick_archive: str, bar_ar
     to trading hours; the tick archive always keeps every tick."""
     root = checkpoint_root.rstrip("/")
     spark = records.sparkSession
+    check_tables(spark, tables, f"{root}/store_and_alert")
     check_checkpoint(spark, tick_archive, f"{root}/tick_archive")
     check_checkpoint(spark, bar_archive, f"{root}/bar_archive")
     return [

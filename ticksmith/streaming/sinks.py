@@ -20,7 +20,8 @@ class CheckpointMismatch(RuntimeError):
     """A new checkpoint was pointed at an output written under another one."""
 
 
-def _list_names(spark: SparkSession, path: str) -> list[str]:
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder on any file system; none when it is absent."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -38,15 +39,18 @@ def _batch_ids(names: list[str]) -> list[int]:
     return out
 
 
+def has_started(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a query has planned or committed a batch under a checkpoint."""
+    return any(_batch_ids(list_names(spark, f"{checkpoint.rstrip('/')}/{log}")) for log in ("commits", "offsets"))
+
+
 def check_checkpoint(spark: SparkSession, output: str, checkpoint: str) -> None:
     """Raise ``CheckpointMismatch`` when ``output`` holds a sink log but
     ``checkpoint`` has never committed a batch."""
-    sink_log = _batch_ids(_list_names(spark, f"{output.rstrip('/')}/_spark_metadata"))
+    sink_log = _batch_ids(list_names(spark, f"{output.rstrip('/')}/_spark_metadata"))
     if not sink_log:
         return
-    commits = _batch_ids(_list_names(spark, f"{checkpoint.rstrip('/')}/commits"))
-    offsets = _batch_ids(_list_names(spark, f"{checkpoint.rstrip('/')}/offsets"))
-    if not commits and not offsets:
+    if not has_started(spark, checkpoint):
         raise CheckpointMismatch(
             f"{output} already holds batches up to {max(sink_log)} written under another checkpoint; "
             f"starting the new checkpoint {checkpoint} would skip them. Use the original checkpoint "
