@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from ticksmith.llm.columns import id_and_text, schema_with_id, slices
 from ticksmith.llm.words import SHINGLE_WORDS, Words
@@ -169,7 +170,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
             continue
         texts = [r.text for r in chosen]
         index = ItemIndex(texts, [split_answer(t) for t in texts], {r.word: r.n for r in counts}, totals[0], totals[1])
-        shared = docs.sparkSession.sparkContext.broadcast((index, [r.doc_id for r in chosen]))
+        ids = pa.array([r.doc_id for r in chosen], to_arrow_type(known.schema["doc_id"].dataType))
+        shared = docs.sparkSession.sparkContext.broadcast((index, ids))
         found = rows.mapInArrow(_search(shared, min_score, min_overlap), schema)
         result = found if result is None else result.union(found)
     return result if result is not None else docs.sparkSession.createDataFrame([], schema)
@@ -188,7 +190,7 @@ def _search(shared, min_score: float, min_overlap: float):
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column(0).take(pa.array([d for d, _ in found], pa.int64())),
-                    pa.array([ids[i] for _, i in found]).cast(pa.array(ids).type),
+                    ids.take(pa.array([i for _, i in found], pa.int64())),
                     *(pa.array([best[k][n] for k in found], pa.float64()) for n in range(3)),
                 ],
                 ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"],

@@ -141,8 +141,8 @@ def align(a: bytes, b: bytes, chain: list[tuple[int, int]]) -> tuple[int, int, i
     passage around a chain. Texts are given as one byte per word."""
     equal = sum(common_words(a[p:q], b[r:s]) for (p, r), (q, s) in zip(chain, chain[1:]))
     (p, r), (q, s) = chain[0], chain[-1]
-    left, more = _reach(a[max(p - 4 * WINDOW, 0) : p][::-1], b[max(r - 4 * WINDOW, 0) : r][::-1])
-    right, most = _reach(a[q : q + 4 * WINDOW], b[s : s + 4 * WINDOW])
+    left, more = _reach(a[:p][::-1], b[:r][::-1])
+    right, most = _reach(a[q:], b[s:])
     begin, end, start, stop = p - left, q + right, r - left, s + right
     return begin, end, start, stop, (equal + more + most) / max(end - begin, stop - start, 1)
 
