@@ -20,7 +20,8 @@ def bounded_sample(rows: DataFrame, id_col: str, most: int, by: str | None = Non
         total = rows.count()
         return rows.where(share * F.lit(total) < most) if total > most else rows
     counts = rows.groupBy(by).agg(F.count("*").alias("_of")).withColumnRenamed(by, "_by")
-    joined = rows.join(counts, F.col(by) == F.col("_by"))
+    # A model has an output for each value of ``by``, so there are few of them.
+    joined = rows.join(F.broadcast(counts), F.col(by) == F.col("_by"))
     return joined.where(share * F.col("_of") < most).drop("_of", "_by")
 
 
