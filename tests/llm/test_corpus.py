@@ -43,6 +43,7 @@ def test_exact_groups(spark):
     assert got == {0: (2, 3, False), 1: (2, 3, False), 2: (2, 3, True), 3: (3, 2, True), 4: (3, 2, False),
                    5: (5, 1, True), 6: (6, 1, True)}
     assert sorted(r.doc_id for r in drop_exact_copies(docs).collect()) == [2, 3, 5, 6]
+    assert sorted(r.doc_id for r in drop_exact_copies(docs.union(docs)).collect()) == [2, 3, 5, 6]
     assert exact_groups(docs.limit(0)).count() == 0
 
 

@@ -76,6 +76,7 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the copies that ``exact_groups`` drops."""
+    """``docs`` without the copies that ``exact_groups`` drops. Of rows that
+    repeat both the id and the text, one stays."""
     dropped = exact_groups(docs, id_col, text_col).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti").dropDuplicates([id_col, text_col])
