@@ -90,6 +90,14 @@ def test_database_tables_back_the_same_job(spark):
     assert back.where(F.col("symbol").isNull()).count() == 1
 
 
+def test_preview_shows_bars_and_alerts(spark, scratch, capsys):
+    tables = live.ParquetTables(f"{scratch}/store", f"{scratch}/alerts")
+    live.StoreAndAlert(tables, preview=True)(nest_window(_bars(spark, BATCH)), 0)
+    shown = capsys.readouterr().out
+    assert "total_volume" in shown and "301" in shown
+    assert "PRICE_JUMP" in shown and shown.count("alert_type") == 1
+
+
 def test_unknown_mode_is_refused(spark, scratch):
     with pytest.raises(ValueError):
         live.StoreAndAlert(live.ParquetTables(f"{scratch}/a", f"{scratch}/b"), mode="other")
@@ -105,6 +113,9 @@ def test_database_reads_can_split_into_parallel_ranges(spark):
                            lower=0, upper=400, num_partitions=4)
     assert split.rdd.getNumPartitions() == 4
     assert split.exceptAll(bars).count() == 0 and bars.exceptAll(split).count() == 0
+    timed = jdbc.read_rows(spark, url, jdbc.BAR_TABLE, props, partition_column="window_start", num_partitions=3)
+    assert timed.rdd.getNumPartitions() == 3
+    assert timed.exceptAll(bars).count() == 0 and bars.exceptAll(timed).count() == 0
     # Spark creates quoted lower-case column names, so a subquery quotes them.
     query = f'(SELECT "symbol", "total_volume" FROM {jdbc.BAR_TABLE} WHERE "total_volume" > 100) big'
     subquery = jdbc.read_rows(spark, url, query, props)
