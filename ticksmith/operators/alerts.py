@@ -103,7 +103,8 @@ def trailing_volume_baseline(bars: DataFrame, lookback=DEFAULT_LOOKBACK) -> Data
     )
 
 
-def _volume_fires(factor: float) -> Column:
+def volume_fires(factor: float = DEFAULT_FACTOR) -> Column:
+    """Whether a bar with trailing statistics raises HIGH_VOLUME (or null)."""
     return (
         F.col("symbol").isNotNull()
         & F.col("total_volume").isNotNull()
@@ -114,7 +115,7 @@ def _volume_fires(factor: float) -> Column:
 
 def volume_rule(df: DataFrame, factor: float, keep: Sequence[str]) -> DataFrame:
     mean = F.col(_SUM).cast("double") / F.col(_N)
-    return df.where(_volume_fires(factor)).select(*_alert(HIGH_VOLUME, mean, F.col("total_volume"), keep))
+    return df.where(volume_fires(factor)).select(*_alert(HIGH_VOLUME, mean, F.col("total_volume"), keep))
 
 
 def volume_alerts(
@@ -150,7 +151,7 @@ def alert_rows(
     mean = F.col(_SUM).cast("double") / F.col(_N)
     price = F.struct(*_alert(PRICE_JUMP, F.col("low_price"), F.col("high_price"), keep))
     volume = F.struct(*_alert(HIGH_VOLUME, mean, F.col("total_volume"), keep))
-    raised = F.filter(F.array(F.when(price_fires, price), F.when(_volume_fires(factor), volume)), lambda a: a.isNotNull())
+    raised = F.filter(F.array(F.when(price_fires, price), F.when(volume_fires(factor), volume)), lambda a: a.isNotNull())
     return stats.select(F.inline(raised))
 
 

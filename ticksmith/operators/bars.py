@@ -2,30 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticksmith.functions.timecols import spark_duration
 
 
-def bar_aggregate(ticks: DataFrame, width="1 minute", time_col: str = "event_time", keys=("symbol",)) -> DataFrame:
+def bar_measures(when: Column | None = None, prefix: str = "") -> list[Column]:
+    """The aggregates of a bar, over the ticks for which ``when`` holds."""
+    price, volume = (F.col(c) if when is None else F.when(when, F.col(c)) for c in ("price", "volume"))
+    # A mean of doubles can miss the range of its values by a rounding step.
+    mean = F.least(F.greatest(F.avg(price), F.min(price)), F.max(price))
+    return [
+        mean.alias(f"{prefix}avg_price"),
+        F.sum(volume).alias(f"{prefix}total_volume"),
+        F.max(price).alias(f"{prefix}high_price"),
+        F.min(price).alias(f"{prefix}low_price"),
+    ]
+
+
+def bar_aggregate(ticks: DataFrame, width="1 minute", time_col: str = "event_time", keys=("symbol",), extra=()) -> DataFrame:
     """Bars with the window kept as a ``window`` struct (start, end).
 
     One row per (window, symbol) with at least one tick whose time is not
     null; a null symbol is its own group and every aggregate skips nulls.
     Windows are tumbling, ``[start, start + width)``, aligned to the epoch.
+    ``extra`` names further aggregates.
 
     Spark aggregates partially in each task before the shuffle, so a symbol
     carrying a large share of all ticks still ships only one partial row per
     window and task.
     """
-    return ticks.groupBy(F.window(time_col, spark_duration(width)).alias("window"), *keys).agg(
-        # A mean of doubles can miss the range of its values by a rounding step.
-        F.least(F.greatest(F.avg("price"), F.min("price")), F.max("price")).alias("avg_price"),
-        F.sum("volume").alias("total_volume"),
-        F.max("price").alias("high_price"),
-        F.min("price").alias("low_price"),
-    )
+    window = F.window(time_col, spark_duration(width)).alias("window")
+    return ticks.groupBy(window, *keys).agg(*bar_measures(), *extra)
 
 
 def flatten_window(df: DataFrame) -> DataFrame:

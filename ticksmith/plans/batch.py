@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from ticksmith.functions.timecols import as_instant, as_micros, floor_micros, utc_date
 from ticksmith.operators import alerts as al
 from ticksmith.operators import bars as br
+from ticksmith.operators import daily
 from ticksmith.operators import decode as dc
+from ticksmith.operators import delivery
 from ticksmith.operators import encode as en
 from ticksmith.operators import history as hi
 from ticksmith.operators import sessions as se
@@ -157,6 +159,23 @@ def session_alert_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return al.alert_feed(session_bars(spark, base_dir), keep=("session",))
 
 
+def daily_symbol_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each symbol's trading day over all ticks: open, close, high, low, volume,
+    alert counts and the change from its previous day."""
+    return daily.daily_summary(ticks(spark, base_dir).unionByName(line_ticks(spark, base_dir)))
+
+
+# ---- the feed itself -------------------------------------------------------
+
+
+def bus_delivery_audit(spark: SparkSession, base_dir: str, gaps: str | None = None) -> DataFrame:
+    """Records missing, read twice or sent twice, per bus partition. The missing
+    offset ranges are written to the table ``gaps``."""
+    records = read_table(spark, base_dir, "tick_records")
+    delivery.missing_offsets(records).write.parquet(gaps or work_path(spark, "missing-offsets"))
+    return delivery.delivery_audit(records)
+
+
 # ---- stored bars -----------------------------------------------------------
 
 

@@ -298,6 +298,53 @@ SELECT {{'start': window_start, 'end': window_end}} AS "window", symbol, avg_pri
 FROM bars
 """
 
+DAILY_SYMBOL_SUMMARY = f"""
+WITH ticks AS (
+  SELECT * FROM (WITH {RECORD_TICKS} SELECT * FROM ticks)
+  UNION ALL
+  SELECT * FROM (WITH {LINE_TICKS} SELECT * FROM ticks)
+),
+{_SESSION_BARS},
+stats AS ({_trailing('rsbars', 'sbars')}),
+alerts AS ({_price_jump('sbars')} UNION ALL {_volume('stats')}),
+dated AS (SELECT *, CAST(event_time + INTERVAL 7 HOUR AS DATE) AS d FROM in_session),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, d ORDER BY price IS NULL, event_time, price) AS from_open,
+         row_number() OVER (PARTITION BY symbol, d ORDER BY price IS NULL, event_time DESC, price) AS from_close
+  FROM dated
+),
+days AS (
+  SELECT symbol, d, max(price) FILTER (from_open = 1) AS open_price, max(price) AS high_price, min(price) AS low_price,
+         max(price) FILTER (from_close = 1) AS close_price, sum(volume)::BIGINT AS total_volume
+  FROM ranked GROUP BY symbol, d
+),
+counts AS (
+  SELECT symbol, CAST(window_start + INTERVAL 7 HOUR AS DATE) AS d,
+         count(*) FILTER (alert_type = 'PRICE_JUMP') AS jumps, count(*) FILTER (alert_type = 'HIGH_VOLUME') AS volumes
+  FROM alerts GROUP BY ALL
+),
+changes AS (SELECT *, lag(close_price) OVER (PARTITION BY symbol ORDER BY d) AS p FROM days)
+SELECT c.symbol, c.d AS trade_date, open_price, high_price, low_price, close_price, total_volume,
+       coalesce(jumps, 0)::BIGINT AS price_jumps, coalesce(volumes, 0)::BIGINT AS high_volumes,
+       {_pct('p', 'close_price')} AS change_percentage
+FROM changes c LEFT JOIN counts n ON n.symbol IS NOT DISTINCT FROM c.symbol AND n.d = c.d
+"""
+
+BUS_DELIVERY_AUDIT = """
+WITH once AS (
+  SELECT "partition", "offset", count(*) AS copies, any_value(key) AS k, any_value(value) AS v
+  FROM tick_records GROUP BY "partition", "offset"
+),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY "partition", k, v ORDER BY "offset") > 1 AND octet_length(v) > 0 AS again
+  FROM once
+)
+SELECT "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS n_records,
+       sum(copies - 1)::BIGINT AS n_repeated, max("offset") - min("offset") + 1 - count(*) AS n_missing,
+       count(*) FILTER (again) AS n_resent
+FROM ordered GROUP BY "partition"
+"""
+
 # Query name -> SQL, for the batch jobs that SQL can state.
 BATCH_SQL = {
     "decode_ticks": DECODE_TICKS,
@@ -328,4 +375,6 @@ BATCH_SQL = {
     "tick_archive": TICK_ARCHIVE,
     "line_tick_archive": LINE_TICK_ARCHIVE,
     "bar_archive": BAR_ARCHIVE,
+    "daily_symbol_summary": DAILY_SYMBOL_SUMMARY,
+    "bus_delivery_audit": BUS_DELIVERY_AUDIT,
 }
