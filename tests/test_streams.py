@@ -7,11 +7,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ticksmith.operators.decode import decode_ticks
 from ticksmith.plans import batch, stream
 from ticksmith.schemas import RECORD_SCHEMA
 from ticksmith.sources.files import record_stream
 from ticksmith.streaming import bars as sb
-from ticksmith.streaming import live
+from ticksmith.streaming import late, live
 from ticksmith.streaming.sinks import AVAILABLE_NOW, CheckpointMismatch, run_to_end, start_parquet_sink
 
 B = 1776218400000  # 2026-04-15 02:00:00 UTC
@@ -176,3 +177,24 @@ def test_all_queries_stop_when_one_ends(spark, scratch):
     endless = live.start_bar_archive(_replay(spark, folder), f"{scratch}/b", f"{scratch}/ckb", {"processingTime": "1 second"})
     live.await_any_then_stop(spark, [short, endless], timeout=60)
     assert not short.isActive and not endless.isActive
+
+
+def test_late_tick_report_resumes_and_a_retry_leaves_one_copy(spark, scratch):
+    folder, report, ticks = os.path.join(scratch, "in"), f"{scratch}/report", f"{scratch}/late"
+
+    def run(checkpoint="ck"):
+        run_to_end(late.start_late_tick_report(record_stream(spark, folder, "*.parquet"), ticks, report,
+                                               f"{scratch}/{checkpoint}", AVAILABLE_NOW))
+
+    for batch_ticks in ([(10, 1), (190, 2)], [(20, 4), (130, 8), (30, None)], [(125, 16)]):
+        _write_batch(spark, folder, batch_ticks)
+        run()
+    rows = late.read_report(spark, report).orderBy("trigger_time").collect()
+    assert [(r.n_records, r.n_late, r.late_volume, r.oldest_event_time) for r in rows] == [
+        (2, 0, 0, None), (3, 2, 4, _at(20)), (1, 0, 0, None)]
+    assert [r.watermark for r in rows] == [datetime.datetime(1970, 1, 1), _at(130), _at(130)]
+    again = decode_ticks(spark.read.parquet(folder).withColumn("appended", F.col("timestamp")), keep=("appended",))
+    late.LateTicks(ticks, report)(again.limit(0), 2)
+    assert late.read_report(spark, report).count() == 2 and late.read_late_ticks(spark, ticks).count() == 2
+    with pytest.raises(CheckpointMismatch):
+        run("new")

@@ -5,9 +5,11 @@ fan-out that runs it next to the two archives on one tick source.
 
 from __future__ import annotations
 
+import contextlib
 import logging
 from typing import Protocol
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -283,12 +285,17 @@ def start_live_job(records: DataFrame, tables: Tables, tick_archive: str, bar_ar
 
 
 def await_any_then_stop(spark: SparkSession, queries: list[StreamingQuery], timeout: float | None = None) -> None:
-    """Block until one query ends (or ``timeout`` seconds pass), then stop
-    the others; re-raise the first error."""
-    if timeout is None:
-        spark.streams.awaitAnyTermination()
-    else:
-        spark.streams.awaitAnyTermination(timeout)
+    """Block until one query ends or fails (or ``timeout`` seconds pass), then
+    stop the others; raise the first error."""
+    waiting = True
+    while waiting:
+        # Forget queries that ended before; one of ours among them is not active.
+        spark.streams.resetTerminated()
+        if not all(q.isActive for q in queries):
+            break
+        with contextlib.suppress(StreamingQueryException):  # raised below, once the others are stopped
+            ended = spark.streams.awaitAnyTermination(timeout)
+            waiting = timeout is None or ended
     errors = [q.exception() for q in queries if q.exception() is not None]
     for q in queries:
         if q.isActive:
