@@ -108,6 +108,18 @@ def test_shared_passages(spark):
     assert got[2].words == 70 and got[2].identity == pytest.approx(69 / 70)
 
 
+def test_passages_around_different_text_are_judged_alone(spark):
+    head, foot = _text(70, 60), _text(71, 60)
+    texts = [" ".join([head, _text(72, 100), foot]), " ".join([head, _text(73, 100), foot])]
+    got = sorted((r.doc_id, r.start_word, r.words) for r in passages.shared_passages(_docs(spark, texts)).collect())
+    assert got == [(0, 0, 60), (0, 160, 60), (1, 0, 60), (1, 160, 60)]
+    # Parts that are too short alone still make one passage.
+    parts = [_text(74, 30), _text(75, 30)]
+    texts = [f"{parts[0]} {_text(76, 8)} {parts[1]}", f"{parts[0]} {_text(77, 8)} {parts[1]}"]
+    got = passages.shared_passages(_docs(spark, texts)).collect()
+    assert sorted((r.doc_id, r.words) for r in got) == [(0, 68), (1, 68)]
+
+
 def test_common_words_equal_a_full_table():
     rng = random.Random(1)
     for _ in range(200):

@@ -105,20 +105,19 @@ def chains(anchors: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
 
 
 def common_words(a: bytes, b: bytes) -> int:
-    """The length of the longest common subsequence."""
-    head = 0
-    while head < min(len(a), len(b)) and a[head] == b[head]:
-        head += 1
-    a, b, tail = a[head:], b[head:], 0
-    while tail < min(len(a), len(b)) and a[-1 - tail] == b[-1 - tail]:
-        tail += 1
-    a, b = a[: len(a) - tail], b[: len(b) - tail]
-    line = [0] * (len(b) + 1)
-    for x in a if b else b"":
-        corner = 0
-        for j, y in enumerate(b):
-            corner, line[j + 1] = line[j + 1], corner + 1 if x == y else max(line[j + 1], line[j])
-    return head + tail + line[-1]
+    """The length of the longest common subsequence, with one bit per word of
+    ``a`` that turns to 0 where the length grows."""
+    if a == b:
+        return len(a)
+    places: dict[int, int] = {}
+    for i, x in enumerate(a):
+        places[x] = places.get(x, 0) | 1 << i
+    full = (1 << len(a)) - 1
+    line = full
+    for y in b:
+        met = line & places.get(y, 0)
+        line = (line + met | line - met) & full
+    return len(a) - line.bit_count()
 
 
 def _reach(a: bytes, b: bytes) -> tuple[int, int]:
@@ -136,15 +135,49 @@ def _reach(a: bytes, b: bytes) -> tuple[int, int]:
     return best, kept
 
 
-def align(a: bytes, b: bytes, chain: list[tuple[int, int]]) -> tuple[int, int, int, int, float]:
-    """``(start, end)`` in both texts and the share of equal words of the
-    passage around a chain. Texts are given as one byte per word."""
-    equal = sum(common_words(a[p:q], b[r:s]) for (p, r), (q, s) in zip(chain, chain[1:]))
-    (p, r), (q, s) = chain[0], chain[-1]
-    left, more = _reach(a[:p][::-1], b[:r][::-1])
-    right, most = _reach(a[q:], b[s:])
-    begin, end, start, stop = p - left, q + right, r - left, s + right
-    return begin, end, start, stop, (equal + more + most) / max(end - begin, stop - start, 1)
+def _identity(block: list[int]) -> float:
+    begin, end, start, stop, equal = block
+    return equal / max(end - begin, stop - start, 1)
+
+
+def align(a: bytes, b: bytes, chain: list[tuple[int, int]], min_words: int = MIN_WORDS,
+          min_identity: float = MIN_IDENTITY) -> list[tuple[int, int, int, int, float]]:
+    """``(start, end)`` in both texts and the share of equal words of every
+    passage along a chain. Texts are given as one byte per word.
+
+    The chain is cut wherever the texts between two links differ. Parts that
+    are too short alone are joined again as long as the whole is alike enough.
+    """
+    p, r = chain[0]
+    back, equal = _reach(a[:p][::-1], b[:r][::-1])
+    blocks, between = [[p - back, p, r - back, r, equal]], []
+    for (p, r), (q, s) in zip(chain, chain[1:]):
+        here, there = a[p:q], b[r:s]
+        same = common_words(here, there)
+        if same < min_identity * max(len(here), len(there)):
+            on, more = _reach(here, there)
+            back, most = _reach(here[on:][::-1], there[on:][::-1])
+            blocks[-1] = [blocks[-1][0], p + on, blocks[-1][2], r + on, blocks[-1][4] + more]
+            between.append(max(same - more - most, 0))
+            blocks.append([q - back, q, s - back, s, most])
+        else:
+            blocks[-1] = [blocks[-1][0], q, blocks[-1][2], s, blocks[-1][4] + same]
+    (q, s), last = chain[-1], blocks[-1]
+    on, more = _reach(a[q:], b[s:])
+    blocks[-1] = [last[0], q + on, last[2], s + on, last[4] + more]
+
+    def words(block: list[int]) -> int:
+        return min(block[1] - block[0], block[3] - block[2])
+
+    while len(blocks) > 1:
+        joined = [[x[0], y[1], x[2], y[3], x[4] + same + y[4]] for x, y, same in zip(blocks, blocks[1:], between)]
+        short = [k for k in range(len(joined)) if min(words(blocks[k]), words(blocks[k + 1])) < min_words]
+        k = max(short, key=lambda k: _identity(joined[k]), default=None)
+        if k is None or _identity(joined[k]) < min_identity:
+            break
+        blocks[k : k + 2] = [joined[k]]
+        del between[k]
+    return [(*x[:4], _identity(x)) for x in blocks if words(x) >= min_words and _identity(x) >= min_identity]
 
 
 def _prints(rows: DataFrame) -> DataFrame:
@@ -220,8 +253,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             which, found = [], []
             for i, (chain, a, b) in enumerate(zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)))):
                 steps = [tuple(x) for x in np.frombuffer(chain, np.int32).reshape(-1, 2).tolist()]
-                begin, end, start, stop, identity = align(a, b, steps)
-                if min(end - begin, stop - start) >= min_words and identity >= min_identity:
+                for begin, end, start, _, identity in align(a, b, steps, min_words, min_identity):
                     which.append(i)
                     found.append((begin, end - begin, start, identity))
             begin, size, start, identity = zip(*found) if found else ((), (), (), ())
