@@ -120,6 +120,17 @@ def test_passages_around_different_text_are_judged_alone(spark):
     assert sorted((r.doc_id, r.words) for r in got) == [(0, 68), (1, 68)]
 
 
+def test_passages_that_repeat_themselves(spark):
+    line, parts = _text(80, 9), [_text(81 + i, 20) for i in range(3)]
+    passage = " ".join(parts)
+    # The parts of the passage also stand alone before it, in another order.
+    apart = " ".join([parts[2], _text(85, 30), parts[1], _text(86, 30), parts[0], _text(87, 30)])
+    texts = [_text(88, 40) + f" {line}" * 7, _text(89, 20) + f" {line}" * 7, "la " * 60, _text(90, 9) + " la" * 60,
+             f"{apart} {passage}", f"{_text(91, 15)} {passage}"]
+    got = {(r.doc_id, r.start_word, r.words) for r in passages.shared_passages(_docs(spark, texts)).collect()}
+    assert got == {(0, 40, 63), (1, 20, 63), (2, 0, 60), (3, 9, 60), (4, 150, 60), (5, 15, 60)}
+
+
 def test_common_words_equal_a_full_table():
     rng = random.Random(1)
     for _ in range(200):

@@ -1,11 +1,12 @@
 """Passages that documents share, also with small changes.
 
-Every document gives seeds: the five-word runs with the smallest hash in any
+Every document gives seeds: the runs of words with the smallest hash in any
 eight neighbouring ones, so that two documents with a common stretch of twelve
-words share a seed. A seed links a document to the first document that holds it
-(and that one to the last), never all holders to each other. The seeds that two
-documents share are chained in order with a cost for gaps, and the stretches
-between the links of a chain are aligned word by word.
+words share a seed of five. A seed links a document to the first document that
+holds it (and that one to the last), never all holders to each other. The texts
+of two linked documents are then compared: runs that they have in common are
+chained in order with a cost for gaps, and the stretches between the links of a
+chain are aligned word by word.
 """
 
 from __future__ import annotations
@@ -18,33 +19,85 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticksmith.llm.columns import id_and_text, schema_with_id, slices
-from ticksmith.llm.words import SHINGLE_WORDS, Words
+from ticksmith.llm.words import SHINGLE_WORDS, Words, mix
 
 MIN_WORDS, MIN_IDENTITY = 50, 0.8
 WINDOW = 8
 
 #: What a word of a gap, on either side, takes from the score of a chain; a
-#: shared seed adds its five words.
+#: link adds its five words.
 GAP_COST = 1 / 12
 
-
-def seeds(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(row, first word, hash)`` of the seeds of each text, each hash at its
-    first place in a text. Texts of fewer than five words have none."""
-    words = Words(column)
-    row, at, hashes = words.shingles()
-    long = np.diff(words.first)[row] >= SHINGLE_WORDS
-    row, at, hashes = row[long], at[long], hashes[long]
+#: Seeds further apart than this are not taken for parts of one passage.
+NEAR_WORDS = 50
+
+
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the ``size`` words from each word on."""
+    if len(hashes) < size:
+        return hashes[:0]
+    span = 1
+    while span < size:
+        step = min(span, size - span)
+        hashes = mix(hashes[:-step] + mix(hashes[step:] + np.uint64(step)))
+        span += step
+    return hashes
+
+
+def seeds(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(row, hash, first place, last place)`` of the seeds of each text.
+    Texts of fewer than ``size`` words have none."""
+    hashes = run_hashes(words.hashes, size)
+    row = words.rows()[: len(hashes)]
+    at = np.flatnonzero(words.first[row + 1] - np.arange(len(hashes)) >= size)
+    row, hashes = row[at], hashes[at]
     # Padding between texts keeps windows from reaching over their ends.
     place = np.arange(len(row)) + WINDOW * (row + 1)
-    padded = np.full(len(row) + WINDOW * (len(column) + 2), np.iinfo(np.uint64).max)
+    padded = np.full(len(row) + WINDOW * (len(words.first) + 1), np.iinfo(np.uint64).max)
     padded[place] = hashes
     least = np.lib.stride_tricks.sliding_window_view(padded, WINDOW).min(axis=1)
     best = np.lib.stride_tricks.sliding_window_view(least, WINDOW).max(axis=1)
     chosen = np.flatnonzero(best[place - WINDOW + 1] == hashes)
-    _, first = np.unique(np.rec.fromarrays([row[chosen], hashes[chosen]]), return_index=True)
-    chosen = chosen[first]
-    return row[chosen], at[chosen] - words.first[row[chosen]], hashes[chosen]
+    chosen = chosen[np.lexsort((hashes[chosen], row[chosen]))]
+    row, hashes, at = row[chosen], hashes[chosen], at[chosen] - words.first[row[chosen]]
+    new = np.ones(len(row) + 1, bool)
+    new[1:-1] = (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])
+    first, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+    return row[first], hashes[first], at[first], at[last]
+
+
+def common_runs(a: bytes, b: bytes, min_words: int = MIN_WORDS) -> list[tuple[int, int, int]]:
+    """``(word in a, word in b, words)`` of runs that two texts, given as one
+    byte per word, have in common.
+
+    Every run of ``min_words`` words of ``a`` that ``b`` holds lies in one of
+    them, however often its parts occur. Other words are covered by the longest
+    run there is, of half as many words, a quarter and so on down to five.
+    """
+    here, there = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    marks = [mix(x.astype(np.uint64) + np.uint64(1)) for x in (here, there)]
+    covered, runs, size = np.zeros(len(a), bool), [], max(min_words, SHINGLE_WORDS)
+    while True:
+        mine, other = (run_hashes(x, size) for x in marks)
+        values, first = np.unique(other, return_index=True)
+        if len(values):
+            k = np.minimum(np.searchsorted(values, mine), len(values) - 1)
+            done = 0
+            for p in np.flatnonzero((values[k] == mine) & ~covered[: len(mine)]).tolist():
+                if p < done:
+                    continue
+                q = int(first[k[p]])
+                length = min(len(a) - p, len(b) - q)
+                differs = here[p : p + length] != there[q : q + length]
+                length = int(differs.argmax()) if differs.any() else length
+                if length >= size:
+                    runs.append((p, q, length))
+                    done = p + length - size + 1
+        for p, _, length in runs:
+            covered[p : p + length - SHINGLE_WORDS + 1] = True
+        if size == SHINGLE_WORDS:
+            return runs
+        size = max(size // 2, SHINGLE_WORDS)
 
 
 class _PrefixMaximum:
@@ -74,11 +127,12 @@ def chains(anchors: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     """Chains of ``(word here, word there)`` that go forward in both texts.
 
     An anchor joins the chain that gives it the best score, unless it does
-    better alone. Of chains with a common start the best one is returned.
+    better alone. Every anchor is in one chain: where chains part, the better
+    one keeps the common start.
     """
     anchors = sorted(anchors)
     order = {b: i for i, b in enumerate(sorted({b for _, b in anchors}))}
-    tree, score, previous, root, waiting = _PrefixMaximum(len(order)), [], [], [], []
+    tree, score, previous, waiting = _PrefixMaximum(len(order)), [], [], []
     for i, (a, b) in enumerate(anchors):
         # Anchors at the same word here cannot follow each other.
         while waiting and anchors[waiting[0]][0] < a:
@@ -88,19 +142,16 @@ def chains(anchors: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
         gain = value - GAP_COST * (a + b)
         score.append(SHINGLE_WORDS + max(gain, 0.0))
         previous.append(before if gain > 0 else -1)
-        root.append(root[before] if gain > 0 else i)
         waiting.append(i)
-    best: dict[int, int] = {}
-    for i, r in enumerate(root):
-        if r not in best or score[i] > score[best[r]]:
-            best[r] = i
-    result = []
-    for i in best.values():
+    result, used = [], [False] * len(anchors)
+    for i in sorted(range(len(anchors)), key=lambda i: -score[i]):
         chain = []
-        while i >= 0:
+        while i >= 0 and not used[i]:
+            used[i] = True
             chain.append(anchors[i])
             i = previous[i]
-        result.append(chain[::-1])
+        if chain:
+            result.append(chain[::-1])
     return result
 
 
@@ -180,6 +231,29 @@ def align(a: bytes, b: bytes, chain: list[tuple[int, int]], min_words: int = MIN
     return [(*x[:4], _identity(x)) for x in blocks if words(x) >= min_words and _identity(x) >= min_identity]
 
 
+def passages_of(a: bytes, b: bytes, min_words: int = MIN_WORDS,
+                min_identity: float = MIN_IDENTITY) -> list[tuple[int, int, int, int, float]]:
+    """The passages of ``a`` that ``b`` holds as well, as in ``align``, none
+    within another."""
+    runs = common_runs(a, b, min_words)
+    links = {(p + k, q + k) for p, q, n in runs for k in (*range(0, n - SHINGLE_WORDS, SHINGLE_WORDS), n - SHINGLE_WORDS)}
+    found = []
+    for chain in chains(list(links)):
+        # Changed words may keep a chain from the ends of its passage.
+        if chain[-1][0] - chain[0][0] + SHINGLE_WORDS >= min_words - 2 * (WINDOW + SHINGLE_WORDS):
+            found += align(a, b, chain, min_words, min_identity)
+    # A chain may have left a long run for another one half way.
+    for p, q, n in runs:
+        if n >= min_words and not any(x[0] <= p and p + n <= x[1] for x in found):
+            found += align(a, b, [(p, q), (p + n, q + n)], min_words, min_identity)
+    kept, end = [], -1
+    for x in sorted(found, key=lambda x: (x[0], -x[1])):
+        if x[1] > end:
+            kept.append(x)
+            end = x[1]
+    return kept
+
+
 def _prints(rows: DataFrame) -> DataFrame:
     """Every text as one byte per word."""
 
@@ -200,60 +274,55 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A passage has at least ``min_words`` words, of which at least the share
     ``min_identity`` are equal in order. The other document is the first that
-    holds the passage's seeds, or for that one the last. Words are counted as
-    in ``Words``. A seed that occurs several times in a document counts at its
-    first place. Null texts count as empty, and texts without a long enough
-    passage have no row. Ids must be unique.
+    holds one of the passage's seeds, or for that one the last. Words are
+    counted as in ``Words``. Null texts count as empty, and texts without a
+    long enough passage have no row. Ids must be unique.
     """
     rows = id_and_text(docs, id_col, text_col)
 
     def seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            row, at, hashes = seeds(part.column(1))
+            row, hashes, first, last = seeds(Words(part.column(1)))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(pa.array(row)), pa.array(hashes.view(np.int64)), pa.array(at.astype(np.int32))],
-                ["doc_id", "seed", "word"],
+                [part.column(0).take(pa.array(row)), pa.array(hashes.view(np.int64)),
+                 pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
+                ["doc_id", "seed", "word", "last"],
             )
 
-    seeded = rows.mapInArrow(seed_rows, schema_with_id(rows, "seed long, word int"))
+    seeded = rows.mapInArrow(seed_rows, schema_with_id(rows, "seed long, word int, last int"))
     spread = seeded.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
-    held = seeded.join(spread, "seed").checkpoint()
-    ends = held.where("doc_id = low or doc_id = high").select("seed", F.col("doc_id").alias("other"), F.col("word").alias("there"))
     other = F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
-    anchors = held.select("seed", "doc_id", "word", other.alias("other")).join(ends, ["seed", "other"])
-    pairs = anchors.groupBy("doc_id", "other").agg(F.collect_list(F.struct("word", "there")).alias("anchors"))
+    held = seeded.join(spread, "seed").select("doc_id", other.alias("other"), "word", "last")
+    pairs = held.groupBy("doc_id", "other").agg(F.collect_list(F.struct("word", "last")).alias("places"))
 
-    def chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def near_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs whose seeds lie close enough together for a passage."""
         for batch in batches:
-            which, found = [], []
-            lists = batch.column(2)
-            flat, edges = lists.flatten(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-            here, there = (flat.field(k).to_numpy() for k in (0, 1))
-            for i in range(batch.num_rows):
-                own = slice(edges[i], edges[i + 1])
-                for chain in chains(list(zip(here[own].tolist(), there[own].tolist()))):
-                    # Seeds may miss a window and a run at either end.
-                    if chain[-1][0] - chain[0][0] + SHINGLE_WORDS >= min_words - 2 * (WINDOW + SHINGLE_WORDS):
-                        which.append(i)
-                        found.append(np.array(chain, np.int32).tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(k).take(pa.array(which, pa.int64())) for k in (0, 1)), pa.array(found, pa.binary())],
-                ["doc_id", "other", "chain"],
-            )
+            places = batch.column(2)
+            row = np.repeat(np.arange(batch.num_rows), places.value_lengths().to_numpy())
+            first, last = (places.flatten().field(k).to_numpy() for k in (0, 1))
+            # A seed that occurs again may do so anywhere between.
+            order = np.lexsort((first, row))
+            row, first, last = row[order], first[order].astype(np.int64), last[order]
+            shift = row * (1 << 32)
+            reach = np.maximum.accumulate(last + shift)
+            new = np.flatnonzero(np.append(True, (first + shift)[1:] - reach[:-1] > NEAR_WORDS)) if len(row) else row
+            ends = np.append(new[1:], len(row)) - 1
+            wide = reach[ends] - (first + shift)[new] + SHINGLE_WORDS >= min_words - 2 * (WINDOW + SHINGLE_WORDS)
+            yield batch.select([0, 1]).take(pa.array(np.unique(row[new[wide]])))
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    chained = pairs.where(F.size("anchors") > 1).mapInArrow(chain_rows, schema_with_id(rows, f"other {id_type}, chain binary"))
+    near = pairs.mapInArrow(near_rows, schema_with_id(rows, f"other {id_type}"))
     marks = _prints(rows)
-    both = chained.join(marks.withColumnRenamed("marks", "marks_here"), "doc_id").join(
+    both = near.join(marks.withColumnRenamed("marks", "marks_here"), "doc_id").join(
         marks.select(F.col("doc_id").alias("other"), F.col("marks").alias("marks_there")), "other"
     )
 
-    def align_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def passage_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             which, found = [], []
-            for i, (chain, a, b) in enumerate(zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)))):
-                steps = [tuple(x) for x in np.frombuffer(chain, np.int32).reshape(-1, 2).tolist()]
-                for begin, end, start, _, identity in align(a, b, steps, min_words, min_identity):
+            for i, (a, b) in enumerate(zip(*(batch.column(k).to_pylist() for k in (2, 3)))):
+                for begin, end, start, _, identity in passages_of(a, b, min_words, min_identity):
                     which.append(i)
                     found.append((begin, end - begin, start, identity))
             begin, size, start, identity = zip(*found) if found else ((), (), (), ())
@@ -265,4 +334,4 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             )
 
     columns = f"start_word int, words int, other_id {id_type}, other_start_word int, identity double"
-    return both.select("doc_id", "other", "chain", "marks_here", "marks_there").mapInArrow(align_rows, schema_with_id(rows, columns))
+    return both.select("doc_id", "other", "marks_here", "marks_there").mapInArrow(passage_rows, schema_with_id(rows, columns))
