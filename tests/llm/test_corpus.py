@@ -131,6 +131,15 @@ def test_passages_that_repeat_themselves(spark):
     assert got == {(0, 40, 63), (1, 20, 63), (2, 0, 60), (3, 9, 60), (4, 150, 60), (5, 15, 60)}
 
 
+def test_a_passage_whose_halves_have_other_first_holders(spark):
+    halves = [_text(100, 30), _text(101, 30)]
+    texts = [f"{_text(102, 30)} {halves[0]}", f"{halves[1]} {_text(103, 30)}", f"{_text(104, 20)} {' '.join(halves)}",
+             f"{' '.join(halves)} {_text(105, 20)}", f"{_text(106, 10)} {' '.join(halves)} {_text(107, 20)}",
+             f"{_text(108, 30)} {halves[0]}", f"{halves[1]} {_text(109, 30)}"]
+    got = {(r.doc_id, r.start_word, r.words) for r in passages.shared_passages(_docs(spark, texts)).collect()}
+    assert got == {(2, 20, 60), (3, 0, 60), (4, 10, 60)}
+
+
 def test_common_words_equal_a_full_table():
     rng = random.Random(1)
     for _ in range(200):

@@ -3,8 +3,10 @@
 Every document gives seeds: the runs of words with the smallest hash in any
 eight neighbouring ones, so that two documents with a common stretch of twelve
 words share a seed of five. A seed links a document to the first document that
-holds it (and that one to the last), never all holders to each other. The texts
-of two linked documents are then compared: runs that they have in common are
+holds it (and that one to the last), never all holders to each other. As the
+seeds of one passage can have different first holders, every run of the least
+length of a passage around which the holders change links documents in the same
+way. The texts of two linked documents are then compared: runs that they have in common are
 chained in order with a cost for gaps, and the stretches between the links of a
 chain are aligned word by word.
 """
@@ -31,6 +33,9 @@ GAP_COST = 1 / 12
 #: Seeds further apart than this are not taken for parts of one passage.
 NEAR_WORDS = 50
 
+#: Rows of runs that a task hands on at a time.
+RUN_ROWS = 1 << 16
+
 
 def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """The hash of the ``size`` words from each word on."""
@@ -267,6 +272,62 @@ def _prints(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(prints, schema_with_id(rows, "marks binary"))
 
 
+def _linked(held: DataFrame, key: str) -> DataFrame:
+    """``held`` with the first other document (``other``) that has the same key,
+    or for that document the last. ``ends`` is equal for keys with the same
+    first and last documents."""
+    spread = held.groupBy(key).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
+    other = F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    return held.join(spread, key).select(*held.columns, other.alias("other"), F.xxhash64("low", "high").alias("ends"))
+
+
+def _stretches(row: np.ndarray, group: np.ndarray, first: np.ndarray, last: np.ndarray,
+               gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(one of its places, begin, end)`` of every stretch in which places of
+    one row and group are at most ``gap`` words apart. A seed that occurs again
+    may do so anywhere between its first and last place."""
+    order = np.lexsort((first, group, row))
+    row, group, first, last = row[order], group[order], first[order], last[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (group[1:] != group[:-1])
+    shift = np.cumsum(new) << 32
+    reach = np.maximum.accumulate(last + shift)
+    new[1:] |= (first + shift)[1:] - reach[:-1] > gap
+    begin = np.flatnonzero(new)
+    end = np.append(begin[1:], len(row))[: len(begin)] - 1
+    return order[begin], first[begin], (reach - shift)[end]
+
+
+def _changes(row: np.ndarray, first: np.ndarray, last: np.ndarray, ends: np.ndarray,
+             min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(a place of the row, begin, end)``: where runs of ``min_words`` words
+    start that may be shared with a document no seed leads to.
+
+    All seeds of such a run are shared. Runs within seeds that have the same
+    first and last documents are left out, since those two hold them as well.
+    """
+    at, begin, end = _stretches(row, np.zeros_like(row), first, last, WINDOW)
+    # The first and last seeds of a run can lie a window from its ends.
+    inner = min_words - SHINGLE_WORDS
+    low, high = begin - WINDOW + 1, end - inner + WINDOW - 1
+    order = np.lexsort((first, row))
+    sizes = np.diff(np.append(np.searchsorted(row[order] * (1 << 32) + first[order], row[at] * (1 << 32) + begin), len(row)))
+    stretch = np.repeat(np.arange(len(at)), sizes)
+    first, last, ends = first[order], last[order], ends[order]
+    # Between its first and last place a seed may occur anywhere.
+    again = last > first
+    differs = (stretch[1:] == stretch[:-1]) & ((ends[1:] != ends[:-1]) | again[1:] | again[:-1])
+    k = np.flatnonzero(differs)
+    which = np.concatenate([stretch[k], stretch[again], np.arange(len(at)), np.arange(len(at))])
+    start = np.concatenate([first[k] - inner + 1, first[again] - inner, low, end - inner + 1])
+    stop = np.concatenate([first[k + 1] - 1, last[again], begin - 1, high])
+    start, stop = np.maximum(np.maximum(start, low[which]), 0), np.minimum(stop, high[which])
+    some = stop >= start
+    which, start, stop = which[some], start[some], stop[some]
+    merged, start, stop = _stretches(row[at[which]], which, start, stop, 1)
+    return at[which[merged]], start, stop
+
+
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS,
                     min_identity: float = MIN_IDENTITY) -> DataFrame:
     """``doc_id, start_word, words, other_id, other_start_word, identity``:
@@ -274,7 +335,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A passage has at least ``min_words`` words, of which at least the share
     ``min_identity`` are equal in order. The other document is the first that
-    holds one of the passage's seeds, or for that one the last. Words are
+    holds a run or seed of the passage, or for that one the last. Words are
     counted as in ``Words``. Null texts count as empty, and texts without a
     long enough passage have no row. Ids must be unique.
     """
@@ -290,30 +351,51 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             )
 
     seeded = rows.mapInArrow(seed_rows, schema_with_id(rows, "seed long, word int, last int"))
-    spread = seeded.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
-    other = F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
-    held = seeded.join(spread, "seed").select("doc_id", other.alias("other"), "word", "last")
-    pairs = held.groupBy("doc_id", "other").agg(F.collect_list(F.struct("word", "last")).alias("places"))
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    held = _linked(seeded, "seed").groupBy("doc_id").agg(F.collect_list(F.struct("other", "word", "last", "ends")).alias("places"))
+    least = min_words - 2 * (WINDOW + SHINGLE_WORDS)
 
     def near_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs whose seeds lie close enough together for a passage."""
+        """The documents whose seeds lie close enough together for a passage,
+        and the words from which runs have to be looked up."""
         for batch in batches:
-            places = batch.column(2)
+            places = batch.column(1)
             row = np.repeat(np.arange(batch.num_rows), places.value_lengths().to_numpy())
-            first, last = (places.flatten().field(k).to_numpy() for k in (0, 1))
-            # A seed that occurs again may do so anywhere between.
-            order = np.lexsort((first, row))
-            row, first, last = row[order], first[order].astype(np.int64), last[order]
-            shift = row * (1 << 32)
-            reach = np.maximum.accumulate(last + shift)
-            new = np.flatnonzero(np.append(True, (first + shift)[1:] - reach[:-1] > NEAR_WORDS)) if len(row) else row
-            ends = np.append(new[1:], len(row)) - 1
-            wide = reach[ends] - (first + shift)[new] + SHINGLE_WORDS >= min_words - 2 * (WINDOW + SHINGLE_WORDS)
-            yield batch.select([0, 1]).take(pa.array(np.unique(row[new[wide]])))
+            other, first, last, ends = (places.flatten().field(k) for k in range(4))
+            which = other.dictionary_encode().indices.to_numpy()
+            first, last = first.to_numpy().astype(np.int64), last.to_numpy().astype(np.int64)
+            at, begin, end = _stretches(row, which, first, last, NEAR_WORDS)
+            at = at[end - begin + SHINGLE_WORDS >= least]
+            pairs = at[np.unique(np.stack([row[at], which[at]]), axis=1, return_index=True)[1]]
+            at, begin, end = _changes(row, first, last, ends.to_numpy(), min_words)
+            none = pa.nulls(len(at), other.type), pa.nulls(len(pairs), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(np.concatenate([row[pairs], row[at]]))),
+                 pa.concat_arrays([other.take(pa.array(pairs)), none[0]]),
+                 *(pa.concat_arrays([none[1], pa.array(x.astype(np.int32))]) for x in (begin, end))],
+                ["doc_id", "other", "begin", "end"],
+            )
 
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-    near = pairs.mapInArrow(near_rows, schema_with_id(rows, f"other {id_type}"))
+    near = held.mapInArrow(near_rows, schema_with_id(rows, f"other {id_type}, begin int, end int")).checkpoint()
     marks = _prints(rows)
+
+    def run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The runs of ``min_words`` words from every word that was named."""
+        for batch in batches:
+            found, size = [], 0
+            for i, (begin, end, text) in enumerate(zip(*(batch.column(k).to_pylist() for k in (1, 2, 3)))):
+                part = np.frombuffer(text, np.uint8)[begin : end + min_words]
+                found.append((i, np.unique(run_hashes(mix(part.astype(np.uint64) + np.uint64(1)), min_words))))
+                size += len(found[-1][1])
+                if size > RUN_ROWS or i == batch.num_rows - 1:
+                    row = np.repeat([k for k, _ in found], [len(x) for _, x in found])
+                    hashes = np.concatenate([x for _, x in found]).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(hashes)], ["doc_id", "run"])
+                    found, size = [], 0
+
+    stretches = near.where("other is null").select("doc_id", "begin", "end").join(marks, "doc_id")
+    runs = stretches.mapInArrow(run_rows, schema_with_id(rows, "run long"))
+    near = near.where("other is not null").select("doc_id", "other").union(_linked(runs, "run").select("doc_id", "other")).distinct()
     both = near.join(marks.withColumnRenamed("marks", "marks_here"), "doc_id").join(
         marks.select(F.col("doc_id").alias("other"), F.col("marks").alias("marks_there")), "other"
     )
