@@ -97,6 +97,22 @@ def test_benchmark_leaks(spark):
     assert benchmark_leaks(_docs(spark, texts), table.limit(0)).count() == 0
 
 
+def test_benchmark_leaks_with_changed_words(spark):
+    items = [_text(120 + i, 30) + ". " + _text(150 + i, 4) + "." for i in range(20)]
+    changes = [(5,), (15,), (32,), (8, 20), (12, 31), (3, 33)]
+    texts = []
+    for i, places in enumerate(changes):
+        words = items[i].split()
+        for k in places:
+            words[k] = "changed." if words[k].endswith(".") else "changed"
+        texts.append(f"{_text(180 + i, 50)} {' '.join(words)} {_text(190 + i, 40)}")
+    # The question alone, with another answer.
+    texts.append(" ".join([*items[9].split()[:30], _text(199, 40)]))
+    table = spark.createDataFrame([*enumerate(items)], "item_id int, text string")
+    got = {(r.doc_id, r.item_id) for r in benchmark_leaks(_docs(spark, texts), table).collect()}
+    assert got == {(i, i) for i in range(len(changes))}
+
+
 def test_shared_passages(spark):
     passage = _text(9, 70).split()
     edited = [*passage[:30], "edited", *passage[31:]]

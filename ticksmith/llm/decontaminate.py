@@ -5,8 +5,8 @@ share of the item's full score. Items are kept in blocks with the largest
 share of each word per block. Every passage of every document is a query. A
 block is opened only when the words of the passage could lift an item in it to
 the threshold, as in block-max WAND; all items that reach it are retrieved.
-A retrieved item counts as leaked when the passage repeats its question and its
-answer in runs of five words.
+A retrieved item counts as leaked when the passage repeats the words of its
+question and then of its answer in order, but for a few changed ones.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from ticksmith.llm.columns import id_and_text, schema_with_id, slices
-from ticksmith.llm.words import SHINGLE_WORDS, Words
+from ticksmith.llm.words import Words
 
 MIN_SCORE = 0.6
 MIN_OVERLAP = 0.8
@@ -32,6 +32,27 @@ BLOCKS = 64
 INDEX_BYTES = 16 << 20
 
 
+def matched_words(words: list[int], text: list[int]) -> list[int]:
+    """How many of ``words`` occur in order in each beginning of ``text``, from
+    the empty one on."""
+    places: dict[int, int] = {}
+    for i, word in enumerate(words):
+        places[word] = places.get(word, 0) | 1 << i
+    full = (1 << len(words)) - 1
+    line, found = full, [0]
+    for word in text:
+        met = line & places.get(word, 0)
+        line = (line + met | line - met) & full
+        found.append(len(words) - line.bit_count())
+    return found
+
+
+def repeats(share: float, words: int, min_overlap: float) -> bool:
+    """Whether enough of a part's words are found. One changed word is always
+    allowed, as long as another one is left."""
+    return share >= min_overlap or (words > 1 and round((1 - share) * words) <= 1)
+
+
 class ItemIndex:
     """Items as inverted lists with block maxima. ``counts`` gives the number
     of items with each word and ``average`` the words of an item, both over
@@ -55,18 +76,13 @@ class ItemIndex:
         # A passage is twice as long as the longest item and moves by half its
         # length, so that every occurrence lies within one passage.
         self.stride = max(int(lengths.max(initial=1)), 32)
-        self.question, self.answer, self.size = [], [], []
         raw_at = words.begin - words.offsets[:-1][row]
+        self.question, self.answer = [], []
         for i in range(len(texts)):
             own = slice(words.first[i], words.first[i + 1])
-            size = min(SHINGLE_WORDS, max(int(lengths[i]), 1))
-            runs = Words(pa.array([texts[i]], pa.string())).shingles(size)[2]
-            # A run belongs to the answer when it holds a word of it.
-            question_words = int((raw_at[own] < answer_from[i]).sum())
-            cut = max(question_words - size + 1, 0)
-            self.question.append(np.unique(runs[:cut]))
-            self.answer.append(np.unique(runs[cut:]))
-            self.size.append(size)
+            asked = int((raw_at[own] < answer_from[i]).sum())
+            self.question.append(hashes[own][:asked].tolist())
+            self.answer.append(hashes[own][asked:].tolist())
 
     def candidates(self, words: Words, min_score: float) -> Iterator[tuple[int, int, int, float]]:
         """``(row, first word of the passage, item, score)`` of every passage
@@ -107,16 +123,26 @@ class ItemIndex:
         for i in np.flatnonzero(scores):
             yield first + int(i), float(scores[i])
 
-    def overlaps(self, words: Words, document: int, start: int, item: int, runs: dict) -> tuple[float, float]:
-        """The shares of the item's question and answer runs in a passage."""
-        size = self.size[item]
-        if size not in runs:
-            runs[size] = words.shingles(size)[1:]
-        at, hashes = runs[size]
-        end = min(start + 2 * self.stride, int(words.first[document + 1]))
-        inside = hashes[np.searchsorted(at, start) : np.searchsorted(at, end)]
-        return tuple(float(np.isin(part, inside).mean()) if len(part) else 1.0
-                     for part in (self.question[item], self.answer[item]))
+    def overlaps(self, words: Words, document: int, start: int, item: int, min_overlap: float) -> tuple[float, float] | None:
+        """The shares of the item's question and answer words that a passage
+        repeats in order, or nothing if they are too few."""
+        question, answer = self.question[item], self.answer[item]
+        text = words.hashes[start : min(start + 2 * self.stride, int(words.first[document + 1]))].tolist()
+        if not repeats(matched_words(question, text)[-1] / max(len(question), 1), len(question), min_overlap) and question:
+            return None
+        size, best = len(question) + len(answer), None
+        known = {*question, *answer}
+        for at in (k for k, word in enumerate(text) if word in known):
+            # Added words make a copy longer than the item.
+            part = text[at : at + size + size // 5 + 1]
+            asked, answered = matched_words(question, part), matched_words(answer[::-1], part[::-1])[::-1]
+            cut = max(range(len(part) + 1), key=lambda k: asked[k] + answered[k])
+            shares = tuple(n / len(x) if x else 1.0 for n, x in ((asked[cut], question), (answered[cut], answer)))
+            if all(repeats(n, len(x), min_overlap) for n, x in zip(shares, (question, answer))):
+                best = max(best or shares, shares, key=sum)
+                if sum(best) == 2:
+                    break
+        return best
 
 
 def split_answer(text: str) -> int:
@@ -181,11 +207,11 @@ def _search(shared, min_score: float, min_overlap: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, ids = shared.value
         for part in slices(batches):
-            words, runs, best = Words(part.column(1)), {}, {}
+            words, best = Words(part.column(1)), {}
             for document, start, item, score in index.candidates(words, min_score):
-                question, answer = index.overlaps(words, document, start, item, runs)
-                if min(question, answer) >= min_overlap:
-                    best[document, item] = max(best.get((document, item), (0.0,)), (score, question, answer))
+                shares = index.overlaps(words, document, start, item, min_overlap)
+                if shares:
+                    best[document, item] = max(best.get((document, item), (0.0,)), (score, *shares))
             found = list(best)
             yield pa.RecordBatch.from_arrays(
                 [
