@@ -204,6 +204,13 @@ def test_classifiers_on_held_out_rows(spark):
     assert {r.score for r in quality_scores(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_lexicon_keeps_every_term_with_evidence(spark):
+    # Made-up rude words.
+    rude = ["grob" + "".join("aeioubdfgk"[int(c)] for c in f"{k:03}") for k in range(700)]
+    rows = [(" ".join(rude) if i % 2 else _text(i, 40), i % 2) for i in range(80)]
+    assert toxicity.learn_terms(spark.createDataFrame(rows, "text string, label int")) == sorted(rude)
+
+
 def test_languages(spark):
     sounds = {"aa": "kalo mira", "bb": "stru gneck"}
     rows = [(i, " ".join(random.Random(i).choices(sounds[k].split() + [k], k=12)), k) for i in range(200) for k in [["aa", "bb"][i % 2]]]

@@ -21,9 +21,8 @@ from ticksmith.llm.columns import id_and_text, schema_with_id, slices
 from ticksmith.llm.labelled import bounded_sample, fold, sigmoid
 from ticksmith.llm.words import Words
 
-#: Labelled documents that the lexicon and the weights are learned from, and
-#: the largest number of terms.
-SAMPLE, MOST_TERMS = 20_000, 600
+#: Labelled documents that the lexicon and the weights are learned from.
+SAMPLE = 20_000
 
 #: A term must be this much more likely in toxic documents than by chance
 #: (log-likelihood ratio).
@@ -126,7 +125,7 @@ def _surprise(seen: Column, expected: Column) -> Column:
     return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
 
 
-def learn_terms(taught: DataFrame, most: int = MOST_TERMS) -> list[str]:
+def learn_terms(taught: DataFrame) -> list[str]:
     """The words that toxic documents (``label`` 1) hold far more often than
     others do, from rows of ``text`` and ``label``."""
     both = taught.groupBy("label").count().collect()
@@ -140,7 +139,7 @@ def learn_terms(taught: DataFrame, most: int = MOST_TERMS) -> list[str]:
     n, share = F.col("t") + F.col("c"), toxic / (toxic + clean)
     evidence = 2 * (_surprise(F.col("t"), n * share) + _surprise(F.col("c"), n * (1 - share)))
     strong = counts.where((evidence >= MIN_EVIDENCE) & (F.col("t") / toxic > 10 * F.col("c") / clean))
-    return sorted(r.word for r in strong.orderBy(F.desc(evidence), "word").limit(most).collect())
+    return sorted(r.word for r in strong.collect())
 
 
 def _context(words: Words, word: int, row: int) -> int:
