@@ -16,6 +16,7 @@ from ticksmith.llm.packing import pack_documents
 from ticksmith.llm.passages import shared_passages
 from ticksmith.llm.quality import quality_scores
 from ticksmith.llm.token_counts import token_counts
+from ticksmith.llm.token_files import read_token_files, token_checksums, write_token_files
 from ticksmith.llm.toxicity import toxicity_scores
 from ticksmith.llm.warc_archive import read_archive, write_archive
 from ticksmith.session import work_path
@@ -89,3 +90,11 @@ def leaked_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The passages of each document that another document holds as well."""
     return shared_passages(read_documents(spark, base_dir))
+
+
+def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the ids of every document lie in the written token files, with a
+    checksum of them, read back from the files."""
+    path = work_path(spark, "token-files")
+    write_token_files(read_documents(spark, base_dir), path, vocabulary_path(VOCABULARY))
+    return token_checksums(read_token_files(spark, path))
