@@ -4,6 +4,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from ticksmith.functions.timecols import event_time_from_millis
 from ticksmith.operators import alerts as al
 from ticksmith.operators.bars import bars, latest_window
 from ticksmith.operators.history import dedup_bars, lookback_bars, merge_bars
@@ -196,3 +197,14 @@ def test_local_weekday_from_epoch_micros(spark):
     df = spark.createDataFrame([(d,) for d in days], "t timestamp")
     got = [r[0] for r in df.select(local_weekday(F.unix_micros("t"))).collect()]
     assert got == [d.weekday() for d in days]
+
+
+def test_ticks_at_the_ends_of_time_do_not_fail_the_bars(spark):
+    last, minute = 9223372036854775, 60_000
+    times = [-last, -last + minute, -last + 4 * minute, -last + 5 * minute, 0, last - 5 * minute, last - 4 * minute, last - minute, last]
+    ticks = spark.createDataFrame([("AAA", 100.0, 10, t) for t in times], "symbol string, price double, volume int, t long")
+    built = bars(ticks.withColumn("event_time", event_time_from_millis(F.col("t"))))
+    starts = [r[0] for r in built.select(F.unix_micros("window_start")).orderBy("window_start").collect()]
+    assert starts == [t // minute * minute * 1000 for t in times[2:-2]]
+    assert [r.n_bars for r in al.trailing_volume_baseline(built).orderBy("window_start").select("n_bars").collect()] == [0, 1, 0, 0, 1]
+    assert al.alert_feed(built).count() == 0

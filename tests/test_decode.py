@@ -27,6 +27,9 @@ CASES = [
     ('{"symbol":"AAA","price":1.0,"volume":1,"timestamp":9300000000000000000}', ("AAA", 1.0, 1, None)),
     ('{"symbol":"AAA","price":1.0,"volume":1,"timestamp":9223372036854776}', ("AAA", 1.0, 1, 9223372036854776)),
     ('{"symbol":"AAA","price":49270.0,"volume":4530,"bi', (None, None, None, None)),
+    *[(f' \t{BASE}{end}', ("AAA", 100.0, 10, B + 123)) for end in ("\n", "\r", "\t", " ", "\r\n")],
+    *[(BASE + end, (None, None, None, None)) for end in
+      ("] {}", ",{}] {}", ',{"timestamp":1}] {}', "," + BASE, " {}", "]", "\x0b", "\xa0", "x")],
 ]
 
 
@@ -42,7 +45,8 @@ def test_each_case_gives_one_row_with_only_bad_fields_null(spark):
 
 
 def test_event_time_is_millis_after_epoch_and_null_on_overflow(spark):
-    rows = decode_ticks(_records(spark, [BASE, CASES[-2][0]])).collect()
+    late = '{"symbol":"AAA","price":1.0,"volume":1,"timestamp":9223372036854776}'
+    rows = decode_ticks(_records(spark, [BASE, late])).collect()
     assert rows[0].event_time == datetime.datetime(2026, 4, 15, 2, 0, 0, 123000)
     assert rows[1].timestamp == 9223372036854776 and rows[1].event_time is None
 

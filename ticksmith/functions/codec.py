@@ -8,8 +8,9 @@ measures close the remaining gaps to strict JSON typing:
 * ``allowNonNumericNumbers`` and ``allowSingleQuotes`` are off, so ``NaN`` or
   ``"Infinity"`` never become a price and text in single quotes is no JSON;
 * a number too large for a double is null, not infinity;
-* the text is parsed as the only element of an array, because the parser
-  ignores whatever follows a complete object;
+* the text is parsed as the first of two array elements, because the parser
+  ignores whatever follows a complete value. The second is a number made from
+  the text, which shows that the parser reached the end;
 * ``symbol`` is parsed as a VARIANT and kept only when the JSON value is a
   string, because a plain string field would turn ``123`` or ``true`` into
   text.
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 
 from ticksmith.functions.timecols import event_time_from_millis
 
+# White space by the JSON standard.
+_SPACE = " \t\r\n"
+
 _PARSE_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
@@ -42,9 +46,15 @@ def _wire_ddl(quotes: bool) -> str:
 def payload_structs(text: Column, quotes: bool = False) -> Column:
     """The payload parsed with the fixed wire schema: an array of one struct
     ``tick``, which is null when the text is not one JSON object."""
-    closed = F.when(F.rtrim(text).endswith("}"), F.concat(F.lit("["), text, F.lit("]")))
-    parsed = F.from_json(closed, _wire_ddl(quotes), _PARSE_OPTIONS)
-    return F.transform(F.array(parsed), lambda a: F.struct(F.when(F.size(a) == 1, F.element_at(a, 1)).alias("tick")))
+    mark = F.xxhash64(text)
+    both = F.concat(F.lit("["), text, F.lit(',{"timestamp":'), mark.cast("string"), F.lit("}]"))
+    parsed = F.from_json(F.when(F.rtrim(text, F.lit(_SPACE)).endswith("}"), both), _wire_ddl(quotes), _PARSE_OPTIONS)
+
+    def tick(a: Column) -> Column:
+        whole = (F.size(a) == 2) & (F.get(a, F.lit(1))["timestamp"] == mark)
+        return F.struct(F.when(whole, F.get(a, F.lit(0))).alias("tick"))
+
+    return F.transform(F.array(parsed), tick)
 
 
 def _finite(name: str) -> Column:

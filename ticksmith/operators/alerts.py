@@ -72,13 +72,14 @@ def with_trailing_stats(
     width = max(as_micros(bucket), span, 1)
     t = F.unix_micros("window_start")
     home = F.floor(t / F.lit(width)).cast("long")
-    near_end = t >= (home + 1) * F.lit(width) - F.lit(span)
-    buckets = F.when(near_end, F.array(home, home + 1)).otherwise(F.array(home))
+    # Times count from the start of the bucket, so that none overflows.
+    since = F.pmod(t, F.lit(width))
+    buckets = F.when(since >= width - span, F.array(home, home + 1)).otherwise(F.array(home))
     source = bars if null_symbols else bars.where(F.col("symbol").isNotNull())
     spread = (
-        source.withColumn("_t", t)
-        .withColumn("_home", home)
+        source.withColumn("_home", home)
         .withColumn("_bucket", F.explode(buckets))
+        .withColumn("_t", F.when(F.col("_bucket") == F.col("_home"), since).otherwise(since - width))
     )
     w = Window.partitionBy("symbol", "_bucket").orderBy("_t").rangeBetween(-span, -1)
     return (

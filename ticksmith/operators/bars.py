@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticksmith.functions.timecols import spark_duration
+from ticksmith.functions.timecols import as_micros, spark_duration
 
 
 def bar_measures(when: Column | None = None, prefix: str = "") -> list[Column]:
@@ -21,20 +21,28 @@ def bar_measures(when: Column | None = None, prefix: str = "") -> list[Column]:
     ]
 
 
+def has_window(time_col: str, width) -> Column:
+    """Whether a timestamp can hold both ends of the window around a time. The
+    first and last window of all time cannot, and computing them fails."""
+    edge = (1 << 63) - 1 - 2 * as_micros(width)
+    return F.unix_micros(time_col).between(-edge, edge)
+
+
 def bar_aggregate(ticks: DataFrame, width="1 minute", time_col: str = "event_time", keys=("symbol",), extra=()) -> DataFrame:
     """Bars with the window kept as a ``window`` struct (start, end).
 
     One row per (window, symbol) with at least one tick whose time is not
     null; a null symbol is its own group and every aggregate skips nulls.
     Windows are tumbling, ``[start, start + width)``, aligned to the epoch.
-    ``extra`` names further aggregates.
+    ``extra`` names further aggregates. Ticks so far from 1970 that their window
+    is no timestamp belong to no bar.
 
     Spark aggregates partially in each task before the shuffle, so a symbol
     carrying a large share of all ticks still ships only one partial row per
     window and task.
     """
     window = F.window(time_col, spark_duration(width)).alias("window")
-    return ticks.groupBy(window, *keys).agg(*bar_measures(), *extra)
+    return ticks.where(has_window(time_col, width)).groupBy(window, *keys).agg(*bar_measures(), *extra)
 
 
 def flatten_window(df: DataFrame) -> DataFrame:

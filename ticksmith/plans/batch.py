@@ -93,7 +93,7 @@ def five_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 def latest_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newest one-minute bar start over all symbols."""
     newest = F.unix_micros(F.max("event_time"))
-    return ticks(spark, base_dir).agg(F.timestamp_micros(newest - F.pmod(newest, F.lit(as_micros("1 minute")))).alias("latest_window_start"))
+    return ticks(spark, base_dir).where(br.has_window("event_time", "1 minute")).agg(F.timestamp_micros(newest - F.pmod(newest, F.lit(as_micros("1 minute")))).alias("latest_window_start"))
 
 
 def price_jump_alerts(spark: SparkSession, base_dir: str) -> DataFrame:

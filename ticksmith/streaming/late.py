@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ticksmith.functions.timecols import as_micros, floor_micros, spark_duration
-from ticksmith.operators.bars import bar_measures
+from ticksmith.operators.bars import bar_measures, has_window
 from ticksmith.operators.decode import decode_ticks
 from ticksmith.schemas import BAR_COLUMNS, TICK_SCHEMA
 from ticksmith.sources import barstore as bs
@@ -44,7 +44,7 @@ def incomplete_bars(ticks: DataFrame, width=DEFAULT_WIDTH) -> DataFrame:
     them (``live_`` columns, null where it built none), with the number of
     late ticks. ``ticks`` carries ``late``."""
     window = F.window("event_time", spark_duration(width)).alias("window")
-    both = ticks.groupBy(window, "symbol").agg(
+    both = ticks.where(has_window("event_time", width)).groupBy(window, "symbol").agg(
         *bar_measures(), *bar_measures(~F.col("late"), "live_"), F.count_if("late").alias("late_ticks")
     )
     measures = ("avg_price", "total_volume", "high_price", "low_price")
