@@ -116,8 +116,9 @@ class ParquetTables:
 
 class JdbcTables:
     """Bar and alert tables in a database, with connection settings passed
-    in. Appends are at-least-once; history reads collapse identical rows and
-    send the range predicate to the database."""
+    in. A retried micro-batch is stored once (see ``jdbc.put_batch``), under
+    the id that its streaming query keeps in the checkpoint. History reads
+    collapse identical rows and send the range predicate to the database."""
 
     def __init__(self, url: str, properties: dict[str, str], bar_table: str = jdbc.BAR_TABLE,
                  alert_table: str = jdbc.ALERT_TABLE):
@@ -125,18 +126,23 @@ class JdbcTables:
         self.bar_table, self.alert_table = bar_table, alert_table
 
     def holds_batches(self, spark: SparkSession) -> bool:
-        """False: rows are appended without a batch id, so none is replaced."""
+        """False: a new checkpoint makes a new query, whose batches are stored
+        next to those of the earlier one."""
         return False
 
+    def _put(self, rows: DataFrame, table: str, batch_id: int) -> None:
+        query = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        jdbc.put_batch(rows, self.url, table, self.properties, query or "batches", batch_id)
+
     def put_bars(self, bars: DataFrame, batch_id: int) -> None:
-        jdbc.append_rows(bars.select(*BAR_COLUMNS), self.url, self.bar_table, self.properties)
+        self._put(bars.select(*BAR_COLUMNS), self.bar_table, batch_id)
 
     def read_range(self, spark: SparkSession, start, end) -> DataFrame:
         rows = jdbc.read_rows(spark, self.url, self.bar_table, self.properties)
         return range_bars(rows, start, end)
 
     def put_alerts(self, alerts: DataFrame, batch_id: int) -> None:
-        jdbc.append_if_any(alerts.select(*ALERT_COLUMNS), self.url, self.alert_table, self.properties)
+        self._put(alerts.select(*ALERT_COLUMNS), self.alert_table, batch_id)
 
     def read_alerts(self, spark: SparkSession) -> DataFrame:
         return jdbc.read_rows(spark, self.url, self.alert_table, self.properties).select(*ALERT_COLUMNS)
