@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,6 +60,21 @@ def local_weekday(local_micros: Column) -> Column:
     return F.pmod(days + F.lit(3), F.lit(7))
 
 
+def _by_session(ts: Column, tz: str, sessions, value: Callable[[str, Column], Column]) -> Column:
+    """``value`` of the session's label and the time left in it, in
+    microseconds, or null outside every session."""
+    local = F.unix_micros(F.from_utc_timestamp(ts, tz))
+    micros_of_day = F.pmod(local, F.lit(_MICROS_PER_DAY))
+    weekday = local_weekday(local)
+    found = F.lit(None)
+    for name, start_min, end_min in reversed(sessions):
+        inside = (micros_of_day >= start_min * _MICROS_PER_MINUTE) & (
+            micros_of_day < end_min * _MICROS_PER_MINUTE
+        )
+        found = F.when(inside, value(name, F.lit(end_min * _MICROS_PER_MINUTE) - micros_of_day)).otherwise(found)
+    return F.when(weekday < 5, found)
+
+
 def session_label(
     ts: Column, tz: str = EXCHANGE_TIME_ZONE, sessions=TRADING_SESSIONS
 ) -> Column:
@@ -68,16 +84,15 @@ def session_label(
     Monday to Friday between its bounds, start included, end excluded, to the
     microsecond. Nothing depends on the session time zone.
     """
-    local = F.unix_micros(F.from_utc_timestamp(ts, tz))
-    micros_of_day = F.pmod(local, F.lit(_MICROS_PER_DAY))
-    weekday = local_weekday(local)
-    label = F.lit(None).cast("string")
-    for name, start_min, end_min in reversed(sessions):
-        inside = (micros_of_day >= start_min * _MICROS_PER_MINUTE) & (
-            micros_of_day < end_min * _MICROS_PER_MINUTE
-        )
-        label = F.when(inside, F.lit(name)).otherwise(label)
-    return F.when(weekday < 5, label)
+    return _by_session(ts, tz, sessions, lambda name, left: F.lit(name)).cast("string")
+
+
+def session_time_left(
+    ts: Column, tz: str = EXCHANGE_TIME_ZONE, sessions=TRADING_SESSIONS
+) -> Column:
+    """Microseconds from an instant to the end of its trading session, or null
+    outside every session."""
+    return _by_session(ts, tz, sessions, lambda name, left: left).cast("long")
 
 
 def as_timedelta(span) -> datetime.timedelta:

@@ -51,6 +51,8 @@ def build_session(app: str = "ticksmith", master: str | None = None, checkpoint_
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Runs of ticks are joined in each task before the shuffle.
+        .config("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
         # The live job checkpoints each micro-batch; drop those files once
         # the batch's DataFrames are gone.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")

@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticksmith.functions.timecols import as_micros, spark_duration
+from ticksmith.functions.timecols import as_micros, as_timedelta, spark_duration
 from ticksmith.operators import alerts as al
-from ticksmith.operators.bars import bar_aggregate, flatten_window
+from ticksmith.operators.bars import bar_aggregate, bar_measures, flatten_window, has_window
 from ticksmith.operators.decode import decode_ticks
+from ticksmith.schemas import HIGH_VOLUME, PRICE_JUMP
 
 DEFAULT_WIDTH = "1 minute"
 DEFAULT_DELAY = "1 minute"
@@ -38,6 +39,24 @@ def record_bar_stream(records: DataFrame, width=DEFAULT_WIDTH, watermark=DEFAULT
     return flat_bar_stream(decode_ticks(records), width, watermark)
 
 
+def deduplicated_bar_stream(records: DataFrame, width=DEFAULT_WIDTH, watermark=DEFAULT_DELAY) -> DataFrame:
+    """Closed flat bars in which records with the same key and value count as
+    one tick, whatever their partition, offset or micro-batch.
+
+    The stream remembers a digest of every tick until the tick's bar has
+    closed; a copy that comes later is too late for the bar anyway. Ticks are
+    compared across all tasks by their digest, so a busy symbol is spread.
+    """
+    size = F.coalesce(F.octet_length("key"), F.lit(-1)).cast("string").cast("binary")
+    content = F.concat(size, F.lit(b":"), F.coalesce("key", F.lit(b"")), F.col("value"))
+    sent = records.select("value", F.unhex(F.sha2(content, 256)).alias("sent"))
+    ticks = decode_ticks(sent, keep=("sent",)).withWatermark("event_time", spark_duration(watermark))
+    window = F.window("event_time", spark_duration(width)).alias("window")
+    placed = ticks.where(has_window("event_time", width)).select(window, "symbol", "price", "volume", "sent")
+    once = placed.dropDuplicates(["window", "sent"])
+    return flatten_window(once.groupBy("window", "symbol").agg(*bar_measures()))
+
+
 def price_jump_stream(bars: DataFrame, threshold: float = al.DEFAULT_THRESHOLD) -> DataFrame:
     """PRICE_JUMP alerts of a flat bar stream; stateless, so each alert is
     emitted with its bar."""
@@ -115,6 +134,31 @@ def alert_stream(records: DataFrame, width=DEFAULT_WIDTH, watermark=DEFAULT_DELA
     return al.alert_rows(stats, factor, threshold)
 
 
+def confirmed_jumps(alerts: DataFrame, within=al.DEFAULT_LOOKBACK, delay="10 minutes") -> DataFrame:
+    """Price jumps with the high volumes of the same symbol that start up to
+    ``within`` later, as pairs: ``symbol, jump_start, volume_start, low_price,
+    high_price, avg_volume, total_volume``.
+
+    On a stream of alerts a pair is emitted as soon as both alerts are there.
+    An alert is forgotten once no partner can follow, which assumes that alerts
+    come at most ``delay`` after later ones. A null symbol pairs with nothing.
+    """
+    both = alerts.select("symbol", "window_start", "alert_type", "value_before", "value_after")
+    jumps = both.where(F.col("alert_type") == PRICE_JUMP).select(
+        F.col("symbol").alias("jump_symbol"), F.col("window_start").alias("jump_start"),
+        F.col("value_before").alias("low_price"), F.col("value_after").alias("high_price"),
+    ).withWatermark("jump_start", spark_duration(delay))
+    volumes = both.where(F.col("alert_type") == HIGH_VOLUME).select(
+        "symbol", F.col("window_start").alias("volume_start"),
+        F.col("value_before").alias("avg_volume"), F.col("value_after").alias("total_volume"),
+    ).withWatermark("volume_start", spark_duration(delay))
+    latest = F.col("jump_start") + F.lit(as_timedelta(within))
+    near = (F.col("volume_start") >= F.col("jump_start")) & (F.col("volume_start") <= latest)
+    return jumps.join(volumes, (F.col("jump_symbol") == F.col("symbol")) & near).select(
+        "symbol", "jump_start", "volume_start", "low_price", "high_price", "avg_volume", "total_volume"
+    )
+
+
 def batch_watermarks(ticks: DataFrame, watermark=DEFAULT_DELAY) -> DataFrame:
     """``(batch_id, watermark)``: the watermark in force while each micro-batch
     ran, and the one after the last (null before the first event time).
