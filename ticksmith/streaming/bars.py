@@ -143,15 +143,18 @@ def confirmed_jumps(alerts: DataFrame, within=al.DEFAULT_LOOKBACK, delay="10 min
     An alert is forgotten once no partner can follow, which assumes that alerts
     come at most ``delay`` after later ones. A null symbol pairs with nothing.
     """
-    both = alerts.select("symbol", "window_start", "alert_type", "value_before", "value_after")
-    jumps = both.where(F.col("alert_type") == PRICE_JUMP).select(
+    # A condition on the event time: each side's watermark sees all alerts, so
+    # that a rare kind does not hold it back.
+    kind = F.when(F.col("window_start").isNotNull(), F.col("alert_type"))
+    marked = alerts.withWatermark("window_start", spark_duration(delay))
+    jumps = marked.where(kind == PRICE_JUMP).select(
         F.col("symbol").alias("jump_symbol"), F.col("window_start").alias("jump_start"),
         F.col("value_before").alias("low_price"), F.col("value_after").alias("high_price"),
-    ).withWatermark("jump_start", spark_duration(delay))
-    volumes = both.where(F.col("alert_type") == HIGH_VOLUME).select(
+    )
+    volumes = marked.where(kind == HIGH_VOLUME).select(
         "symbol", F.col("window_start").alias("volume_start"),
         F.col("value_before").alias("avg_volume"), F.col("value_after").alias("total_volume"),
-    ).withWatermark("volume_start", spark_duration(delay))
+    )
     latest = F.col("jump_start") + F.lit(as_timedelta(within))
     near = (F.col("volume_start") >= F.col("jump_start")) & (F.col("volume_start") <= latest)
     return jumps.join(volumes, (F.col("jump_symbol") == F.col("symbol")) & near).select(
