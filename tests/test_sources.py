@@ -2,13 +2,16 @@
 
 import datetime
 import os
+import shutil
 
-from ticksmith.operators.decode import decode_lines
+from ticksmith.operators.decode import decode_lines, decode_ticks
 from ticksmith.schemas import BAR_SCHEMA
 from ticksmith.sources import archive as ar
 from ticksmith.sources import barstore as bs
 from ticksmith.sources import bus
-from ticksmith.sources.files import landing_lines
+from ticksmith.sources.files import landing_lines, record_stream
+from ticksmith.streaming import live
+from ticksmith.streaming.sinks import AVAILABLE_NOW, run_to_end
 
 T0 = datetime.datetime(2026, 4, 15, 2, 0)
 
@@ -113,3 +116,31 @@ def test_compacting_the_live_log_is_idempotent(spark, scratch):
     for _ in range(2):
         bs.compact_log(spark, store, log, datetime.date(2026, 4, 16))
     assert sorted(r.total_volume for r in bs.read_store(spark, store).collect()) == [1, 2]
+
+
+def test_settled_archive_holds_the_committed_ticks_by_event_date(spark, data_root, scratch):
+    records = spark.read.parquet(f"{data_root}/sf0.001/tick_records.parquet").repartition(4)
+    records.write.parquet(f"{scratch}/in")
+    stream = record_stream(spark, f"{scratch}/in", "*.parquet", max_files_per_trigger=1)
+    run_to_end(live.start_tick_archive(stream, f"{scratch}/live", f"{scratch}/ck", AVAILABLE_NOW))
+    # A file that a failed task left behind is not in the commit log.
+    day = next(name for name in os.listdir(f"{scratch}/live") if name.startswith("date="))
+    part = next(name for name in os.listdir(f"{scratch}/live/{day}") if name.endswith(".parquet"))
+    shutil.copy(f"{scratch}/live/{day}/{part}", f"{scratch}/live/{day}/part-left-behind.parquet")
+
+    ticks = decode_ticks(records)
+
+    def settle(**kwargs):
+        ar.settle_tick_archive(spark, f"{scratch}/live", f"{scratch}/settled", **kwargs)
+        stored = ar.read_archive(spark, f"{scratch}/settled", ar.TICK_ARCHIVE_SCHEMA)
+        assert stored.exceptAll(ar.tick_archive_rows(ticks)).count() == 0 and stored.count() == ticks.count()
+        return {r.date: r.n_files for r in ar.archive_files(spark, f"{scratch}/settled").collect()}
+
+    assert set(settle().values()) == {1}
+    assert set(settle().values()) == {1}
+    assert max(settle(file_bytes=8192).values()) > 2
+    # The live archive goes on.
+    records.limit(5).write.mode("append").parquet(f"{scratch}/in")
+    stream = record_stream(spark, f"{scratch}/in", "*.parquet")
+    run_to_end(live.start_tick_archive(stream, f"{scratch}/live", f"{scratch}/ck", AVAILABLE_NOW))
+    assert spark.read.parquet(f"{scratch}/live").count() == ticks.count() + 5

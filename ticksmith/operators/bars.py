@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticksmith.functions.numeric import pct_change
 from ticksmith.functions.timecols import as_micros, spark_duration
 
 
@@ -79,6 +80,34 @@ def bars(ticks: DataFrame, width="1 minute", time_col: str = "event_time", water
     return flatten_window(bar_aggregate(ticks, width, time_col))
 
 
+def ticks_with_last_bar(ticks: DataFrame, bars_df: DataFrame, width="1 minute") -> DataFrame:
+    """``ticks`` plus ``bar_start, bar_avg_price, bar_total_volume`` of the last
+    bar of the same symbol that had closed by then, and
+    ``change_percentage``, how far the price is from that bar's average.
+
+    ``bars_df`` are the bars of these ticks, of the given width. All ticks of
+    one bar have the same last bar, so it is found among the bars, of which a
+    symbol has one a minute at most, and reaches the ticks by an equality of
+    symbol and window. Ticks without a symbol, an event time or an earlier bar
+    keep their row, with nulls. Repeated ticks stay.
+    """
+    before = Window.partitionBy("symbol").orderBy("window_start")
+    last = F.lag(F.struct("window_start", "avg_price", "total_volume")).over(before)
+    known = bars_df.where("symbol IS NOT NULL").select(
+        F.col("symbol").alias("_symbol"), F.unix_micros("window_start").alias("_start"), last.alias("_last")
+    )
+    time = F.unix_micros("event_time")
+    start = F.when(has_window("event_time", width), time - F.pmod(time, F.lit(as_micros(width))))
+    joined = ticks.join(known, (F.col("symbol") == F.col("_symbol")) & (start == F.col("_start")), "left")
+    return joined.select(
+        *[ticks[c] for c in ticks.columns],
+        F.col("_last.window_start").alias("bar_start"),
+        F.col("_last.avg_price").alias("bar_avg_price"),
+        F.col("_last.total_volume").alias("bar_total_volume"),
+        pct_change(F.col("_last.avg_price"), F.col("price")).alias("change_percentage"),
+    )
+
+
 def latest_window(bars_df: DataFrame) -> DataFrame:
     """One row, ``latest_window_start``: the newest bar start of all symbols."""
     return bars_df.agg(F.max("window_start").alias("latest_window_start"))

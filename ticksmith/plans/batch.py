@@ -165,6 +165,35 @@ def daily_symbol_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily.daily_summary(ticks(spark, base_dir).unionByName(line_ticks(spark, base_dir)))
 
 
+def daily_top_movers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten symbols of each day whose close changed most from their previous
+    day, up or down."""
+    return daily.top_movers(daily_symbol_summary(spark, base_dir))
+
+
+def market_volume_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume in trading sessions by day, session and symbol over all ticks,
+    with subtotals and a total."""
+    return daily.volume_report(ticks(spark, base_dir).unionByName(line_ticks(spark, base_dir)))
+
+
+def daily_price_percentiles(spark: SparkSession, base_dir: str, sketches: str | None = None) -> DataFrame:
+    """The 5th, 50th and 95th percentile of each symbol's prices per trading
+    day. A sketch of every minute is stored in the table ``sketches``, by date,
+    and the days are built from these."""
+    path = sketches or work_path(spark, "price-sketches")
+    ar.write_archive(daily.minute_price_sketches(ticks(spark, base_dir)), path)
+    stored = spark.read.schema("symbol string, minute timestamp, n_prices long, sketch binary, date date").parquet(path)
+    return daily.price_percentiles(stored).withColumnRenamed("date", "trade_date")
+
+
+def ticks_with_last_bar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every tick with the last closed bar of its symbol and the change of the
+    price against that bar's average. The ticks are parsed once."""
+    parsed = ticks(spark, base_dir).checkpoint()
+    return br.ticks_with_last_bar(parsed, br.bars(parsed))
+
+
 # ---- the feed itself -------------------------------------------------------
 
 

@@ -298,12 +298,16 @@ SELECT {{'start': window_start, 'end': window_end}} AS "window", symbol, avg_pri
 FROM bars
 """
 
-DAILY_SYMBOL_SUMMARY = f"""
-WITH ticks AS (
+_ALL_TICKS = f"""
+ticks AS (
   SELECT * FROM (WITH {RECORD_TICKS} SELECT * FROM ticks)
   UNION ALL
   SELECT * FROM (WITH {LINE_TICKS} SELECT * FROM ticks)
-),
+)
+"""
+
+DAILY_SYMBOL_SUMMARY = f"""
+WITH {_ALL_TICKS},
 {_SESSION_BARS},
 stats AS ({_trailing('rsbars', 'sbars')}),
 alerts AS ({_price_jump('sbars')} UNION ALL {_volume('stats')}),
@@ -330,6 +334,44 @@ SELECT c.symbol, c.d AS trade_date, open_price, high_price, low_price, close_pri
 FROM changes c LEFT JOIN counts n ON n.symbol IS NOT DISTINCT FROM c.symbol AND n.d = c.d
 """
 
+DAILY_TOP_MOVERS = f"""
+WITH summary AS ({DAILY_SYMBOL_SUMMARY}),
+moved AS (SELECT * FROM summary WHERE symbol IS NOT NULL AND change_percentage IS NOT NULL),
+ranked AS (
+  SELECT *, (SELECT 1 + count(*) FROM moved o
+             WHERE o.trade_date = m.trade_date AND abs(o.change_percentage) > abs(m.change_percentage))::INTEGER AS rank
+  FROM moved m
+)
+SELECT trade_date, rank, symbol, close_price, change_percentage, total_volume FROM ranked WHERE rank <= 10
+"""
+
+
+def _report_level(level: str, keys: tuple[str, ...]) -> str:
+    columns = ", ".join(c if c in keys else f"NULL AS {c}" for c in ("trade_date", "session", "symbol"))
+    grouped = f"GROUP BY {', '.join(keys)}" if keys else ""
+    return f"""
+    SELECT '{level}' AS level, {columns}, count(*) AS n_ticks, sum(volume)::BIGINT AS total_volume
+    FROM dated {grouped} HAVING count(*) > 0
+    """
+
+
+MARKET_VOLUME_REPORT = f"""
+WITH {_ALL_TICKS},
+labelled AS (SELECT *, {_SESSION} AS session FROM ticks),
+dated AS (SELECT *, CAST(event_time + INTERVAL 7 HOUR AS DATE) AS trade_date FROM labelled WHERE session IS NOT NULL)
+{_report_level('symbol', ('trade_date', 'session', 'symbol'))}
+UNION ALL {_report_level('session', ('trade_date', 'session'))}
+UNION ALL {_report_level('day', ('trade_date',))}
+UNION ALL {_report_level('total', ())}
+"""
+
+TICKS_WITH_LAST_BAR = f"""
+WITH {RECORD_TICKS}, {_MINUTE_BARS}
+SELECT t.*, b.window_start AS bar_start, b.avg_price AS bar_avg_price, b.total_volume AS bar_total_volume,
+       {_pct('b.avg_price', 't.price')} AS change_percentage
+FROM ticks t ASOF LEFT JOIN bars b ON t.symbol = b.symbol AND t.event_time >= b.window_end
+"""
+
 BUS_DELIVERY_AUDIT = """
 WITH once AS (
   SELECT "partition", "offset", count(*) AS copies, any_value(key) AS k, any_value(value) AS v
@@ -376,5 +418,8 @@ BATCH_SQL = {
     "line_tick_archive": LINE_TICK_ARCHIVE,
     "bar_archive": BAR_ARCHIVE,
     "daily_symbol_summary": DAILY_SYMBOL_SUMMARY,
+    "daily_top_movers": DAILY_TOP_MOVERS,
+    "market_volume_report": MARKET_VOLUME_REPORT,
+    "ticks_with_last_bar": TICKS_WITH_LAST_BAR,
     "bus_delivery_audit": BUS_DELIVERY_AUDIT,
 }

@@ -73,3 +73,47 @@ def read_archive(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     """An archive's rows with the given schema, which also holds for an
     archive without rows."""
     return spark.read.schema(schema).parquet(path)
+
+
+#: Size of the files of a settled archive.
+FILE_BYTES = 128 << 20
+
+
+def settle_tick_archive(spark: SparkSession, live: str, settled: str, file_bytes: int = FILE_BYTES) -> None:
+    """Copy the ticks of a live archive, which holds many small files by
+    processing date, to an archive with few large files by event date.
+
+    Only files that the live archive's commit log lists are read, and nothing
+    there is changed. Each date is written aside and then put in place as a
+    whole, so a failed run leaves no part of a date, and another run gives the
+    same archive. A date has one file for every ``file_bytes`` of its data.
+    """
+    rows = read_archive(spark, live, TICK_ARCHIVE_SCHEMA)
+    files = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
+    size, total = files.agg(F.sum("file_size")).first()[0] or 0, rows.count()
+    per_file = max(file_bytes * total // max(size, 1), 1)
+    # Every row's place in its file tells equal ticks apart, also when a task is
+    # run again.
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
+    dated = with_partition_date(rows.drop("date").select("*", place), "event_time")
+    counts = dated.groupBy(F.col("date").alias("_date")).agg(F.ceil(F.count("*") / per_file).alias("_files"))
+    dealt = dated.join(counts, F.col("date").eqNullSafe(F.col("_date")))
+    (
+        dealt.repartition("date", F.pmod("_place", "_files"))
+        .drop("_date", "_files", "_place")
+        .write.mode("overwrite")
+        # Where a task gets several shares of a date; shares differ a little.
+        .option("maxRecordsPerFile", per_file + per_file // 4)
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date")
+        .parquet(settled)
+    )
+
+
+def archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """``date, row_count, total_volume, n_files`` of a tick archive."""
+    rows = read_archive(spark, path, TICK_ARCHIVE_SCHEMA)
+    return rows.groupBy("date").agg(
+        F.count("*").alias("row_count"), F.sum("volume").alias("total_volume"),
+        F.count_distinct("_metadata.file_path").alias("n_files"),
+    )
