@@ -35,6 +35,14 @@ def payload_text(value: Column | str = "value") -> Column:
     return col.cast("string")
 
 
+def record_digest(key: Column | str = "key", value: Column | str = "value") -> Column:
+    """A SHA-256 that is equal for records whose key and value are equal, byte
+    for byte. Null keys equal each other; without a value it is null."""
+    key, value = (F.col(c) if isinstance(c, str) else c for c in (key, value))
+    size = F.coalesce(F.octet_length(key), F.lit(-1)).cast("string").cast("binary")
+    return F.unhex(F.sha2(F.concat(size, F.lit(b":"), F.coalesce(key, F.lit(b"")), value), 256))
+
+
 def _wire_ddl(quotes: bool) -> str:
     fields = ["symbol: VARIANT", "price: DOUBLE", "volume: INT"]
     if quotes:

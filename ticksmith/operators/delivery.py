@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticksmith.functions.codec import record_digest
+
 # Offsets that one window partition covers at most, so that a bus partition
 # with most of the records is still checked by many tasks.
 OFFSET_BLOCK = 1_000_000
@@ -37,10 +39,12 @@ def delivery_audit(records: DataFrame) -> DataFrame:
     ``n_repeated`` the further copies, ``n_missing`` the offsets in between
     that no row has. ``n_resent`` counts records whose key and value equal,
     byte for byte, those of a record at a lower offset; records without a
-    value are never resent ones. Payloads are not decoded.
+    value are never resent ones. Payloads are not decoded, and only a digest of
+    each leaves the task that reads it.
     """
-    once = records.groupBy("partition", "offset").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "value")).alias("sent")
+    sent = F.when(F.octet_length("value") > 0, record_digest())
+    once = records.select("partition", "offset", sent.alias("sent")).groupBy("partition", "offset").agg(
+        F.count("*").alias("copies"), F.min("sent").alias("sent")
     )
     # Equal records are combined before they meet, also those without a value.
     contents = once.groupBy("partition", "sent").agg(
@@ -49,7 +53,7 @@ def delivery_audit(records: DataFrame) -> DataFrame:
         F.min("offset").alias("low"),
         F.max("offset").alias("high"),
     )
-    again = F.when(F.octet_length("sent.value") > 0, F.col("n") - 1).otherwise(0)
+    again = F.when(F.col("sent").isNotNull(), F.col("n") - 1).otherwise(0)
     totals = contents.groupBy("partition").agg(
         F.min("low").alias("first_offset"),
         F.max("high").alias("last_offset"),

@@ -335,9 +335,7 @@ def backfill_bars(spark: SparkSession, lines: DataFrame, store: str) -> DataFram
     """Rebuild one-minute bars from landing lines and put them into the bar
     store at ``store``; rerunning leaves one copy of each bar. All windows of
     a landing folder are complete, so none is held back."""
-    built = br.bars(dc.decode_lines(lines)).checkpoint(eager=True)
-    bs.put_bars(spark, store, built)
-    return built
+    return bs.put_bars(spark, store, br.bars(dc.decode_lines(lines)))
 
 
 def backfill_bars_from_lines(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:

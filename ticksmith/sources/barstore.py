@@ -86,28 +86,32 @@ def read_lookback(spark: SparkSession, path: str, anchor, lookback="5 minutes")
     return read_range(spark, path, before(anchor, lookback), anchor)
 
 
-def _rewrite(spark: SparkSession, path: str, new_bars: DataFrame, by_key: bool) -> None:
+def _rewrite(spark: SparkSession, path: str, new_bars: DataFrame, by_key: bool) -> DataFrame:
     # The new bars are read several times below.
-    new = _with_partitions(new_bars).checkpoint()
+    new = _with_partitions(new_bars if by_key else dedup_bars(new_bars)).checkpoint()
     first, last = new.agg(F.unix_date(F.min("date")), F.unix_date(F.max("date"))).first()
     if first is None:
-        return
-    touched = new.select(*PARTITION_COLUMNS).distinct()
+        return new.select(*BAR_COLUMNS)
+    hours = list(PARTITION_COLUMNS)
+    touched = new.select(*hours).distinct()
     # The date range prunes partitions statically; the semi-join then keeps
     # only the hours the new bars fall in.
     in_range = read_store(spark, path).where(F.col("date").between(*(F.date_from_unix_date(F.lit(d)) for d in (first, last))))
-    stored = in_range.join(touched, list(PARTITION_COLUMNS), "left_semi")
-    if by_key:
-        merged = merge_bars(stored, new)
-    else:
-        fresh = dedup_bars(new)
-        merged = dedup_bars(stored).subtract(fresh).unionByName(fresh)
+    stored = in_range.join(touched, hours, "left_semi")
+    held = stored.select(*hours).distinct().checkpoint()
+    if held.isEmpty():
+        replace_partitions(new, path)
+        return new.select(*BAR_COLUMNS)
+    both = new.join(held, hours, "left_semi")
+    merged = merge_bars(stored, both) if by_key else dedup_bars(stored).unionByName(both.select(*BAR_COLUMNS)).distinct()
     staging = work_path(spark, "bar-store-staging")
     _with_partitions(merged).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staging)
-    # Every touched partition holds at least one new bar, so the staged copy
-    # covers all of them and one dynamic overwrite replaces them together.
-    replace_partitions(spark.read.parquet(staging).select(*BAR_COLUMNS), path)
+    # Bars of hours that the store does not have need no staged copy. One
+    # dynamic overwrite replaces all hours together.
+    other = new.join(held, hours, "left_anti").select(*BAR_COLUMNS)
+    replace_partitions(spark.read.parquet(staging).select(*BAR_COLUMNS).unionByName(other), path)
     remove_own_folder(spark, staging)
+    return new.select(*BAR_COLUMNS)
 
 
 def upsert_bars(spark: SparkSession, path: str, new_bars: DataFrame) -> None:
@@ -121,14 +125,15 @@ def upsert_bars(spark: SparkSession, path: str, new_bars: DataFrame) -> None:
     _rewrite(spark, path, new_bars, by_key=True)
 
 
-def put_bars(spark: SparkSession, path: str, new_bars: DataFrame) -> None:
+def put_bars(spark: SparkSession, path: str, new_bars: DataFrame) -> DataFrame:
     """Append ``new_bars`` so that putting the same bars again adds no copy.
+    Returns the distinct new bars, computed once into the checkpoint folder.
 
     Stored rows equal to a new bar in every column are replaced by it; rows
     that share a key but differ stay, as with a plain append. Only the hour
     partitions of the new bars are rewritten.
     """
-    _rewrite(spark, path, new_bars, by_key=False)
+    return _rewrite(spark, path, new_bars, by_key=False)
 
 
 # ---- the live log ---------------------------------------------------------

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticksmith.functions.codec import record_digest
 from ticksmith.functions.timecols import as_micros, as_timedelta, spark_duration
 from ticksmith.operators import alerts as al
 from ticksmith.operators.bars import bar_aggregate, bar_measures, flatten_window, has_window
@@ -47,9 +48,7 @@ def deduplicated_bar_stream(records: DataFrame, width=DEFAULT_WIDTH, watermark=D
     closed; a copy that comes later is too late for the bar anyway. Ticks are
     compared across all tasks by their digest, so a busy symbol is spread.
     """
-    size = F.coalesce(F.octet_length("key"), F.lit(-1)).cast("string").cast("binary")
-    content = F.concat(size, F.lit(b":"), F.coalesce("key", F.lit(b"")), F.col("value"))
-    sent = records.select("value", F.unhex(F.sha2(content, 256)).alias("sent"))
+    sent = records.select("value", record_digest().alias("sent"))
     ticks = decode_ticks(sent, keep=("sent",)).withWatermark("event_time", spark_duration(watermark))
     window = F.window("event_time", spark_duration(width)).alias("window")
     placed = ticks.where(has_window("event_time", width)).select(window, "symbol", "price", "volume", "sent")
