@@ -113,6 +113,20 @@ def test_benchmark_leaks_with_changed_words(spark):
     assert got == {(i, i) for i in range(len(changes))}
 
 
+def test_a_copied_question_alone_is_no_leak(spark):
+    # Invented questions with answers of one to four words.
+    answers = ["la.", "la seine.", "la belle seine.", "la belle seine coule."]
+    questions = [_text(300 + i, 14) + "? " for i in range(4)]
+    items = [q + a for q, a in zip(questions, answers)]
+    other = " so la la " + _text(320, 20) + " seine la " + _text(321, 20)
+    texts = [_text(330 + i, 30) + ". " + q + other for i, q in enumerate(questions)]
+    texts += [_text(340 + i, 30) + ". " + item + " " + _text(350 + i, 20) for i, item in enumerate(items)]
+    # The last word of the question is another one.
+    texts += [_text(360, 30) + " " + questions[1].rsplit(" ", 2)[0] + " changed? " + answers[1]]
+    got = {(r.doc_id, r.item_id) for r in benchmark_leaks(_docs(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id int, text string")).collect()}
+    assert got == {(4, 0), (5, 1), (6, 2), (7, 3), (8, 1)}
+
+
 def test_shared_passages(spark):
     passage = _text(9, 70).split()
     edited = [*passage[:30], "edited", *passage[31:]]
@@ -221,6 +235,22 @@ def test_languages(spark):
     assert detect_language(docs.limit(0)).count() == 0
 
 
+def test_language_of_texts_of_megabytes(spark):
+    """Invented languages with the same letters and other syllables, in texts
+    that hold very many different words."""
+    sounds = {"aa": ["ka", "lo", "mi", "ra", "tu"], "bb": ["ak", "ol", "im", "ar", "ut"]}
+
+    def text(lang, seed, letters):
+        rng = np.random.default_rng(seed)
+        parts = np.array([*sounds[lang], *sounds[lang], *(a + b for a in "abcdefghijklmnopqrst" for b in "aeiou"), " ", " ", " ", " ", " ", " "])
+        return "".join(parts[rng.integers(0, len(parts), letters // 2)])
+
+    rows = [(i, text(k, i, 400), k) for i in range(200) for k in [["aa", "bb"][i % 2]]]
+    rows += [(1000 + i, text(k, 1000 + i, 4_000_000), None) for i, k in enumerate(["aa", "bb"])]
+    got = {r.doc_id: r.lang_pred for r in detect_language(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert (got[1000], got[1001]) == ("aa", "bb")
+
+
 def test_archive_round_trip(spark, scratch):
     long = "é" * 80
     rows = [(3, "http://a", long), (1, None, long), (2, "http://c", "small"), (4, "http://d", "small"), (5, "e", None), (7, "f", long)]

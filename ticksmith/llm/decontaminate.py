@@ -6,7 +6,9 @@ share of each word per block. Every passage of every document is a query. A
 block is opened only when the words of the passage could lift an item in it to
 the threshold, as in block-max WAND; all items that reach it are retrieved.
 A retrieved item counts as leaked when the passage repeats the words of its
-question and then of its answer in order, but for a few changed ones.
+question and then of its answer in order, but for a few changed ones. A short
+answer has to follow the question word for word, since its words may occur
+anywhere.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ from ticksmith.llm.words import Words
 
 MIN_SCORE = 0.6
 MIN_OVERLAP = 0.8
+#: Parts of an item with so many words or fewer have to be repeated whole.
+SHORT_WORDS = 3
+
 K1, B = 1.2, 0.75
 BLOCKS = 64
 
@@ -49,8 +54,17 @@ def matched_words(words: list[int], text: list[int]) -> list[int]:
 
 def repeats(share: float, words: int, min_overlap: float) -> bool:
     """Whether enough of a part's words are found. One changed word is always
-    allowed, as long as another one is left."""
-    return share >= min_overlap or (words > 1 and round((1 - share) * words) <= 1)
+    allowed, but not in a short part."""
+    return share == 1 or (words > SHORT_WORDS and (share >= min_overlap or round((1 - share) * words) <= 1))
+
+
+def follows(question: list[int], answer: list[int], text: list[int], at: int) -> bool:
+    """Whether the answer stands at ``at``, right after the last word of the
+    question, or after a changed one."""
+    if text[at : at + len(answer)] != answer:
+        return False
+    last = at > 0 and text[at - 1] == question[-1] if question else True
+    return last or (len(question) > 1 and at > 1 and text[at - 2] == question[-2])
 
 
 class ItemIndex:
@@ -136,7 +150,12 @@ class ItemIndex:
             # Added words make a copy longer than the item.
             part = text[at : at + size + size // 5 + 1]
             asked, answered = matched_words(question, part), matched_words(answer[::-1], part[::-1])[::-1]
-            cut = max(range(len(part) + 1), key=lambda k: asked[k] + answered[k])
+            cuts = range(len(part) + 1)
+            if 0 < len(answer) <= SHORT_WORDS:
+                cuts = [k for k in cuts if follows(question, answer, part, k)]
+            cut = max(cuts, key=lambda k: asked[k] + answered[k], default=None)
+            if cut is None:
+                continue
             shares = tuple(n / len(x) if x else 1.0 for n, x in ((asked[cut], question), (answered[cut], answer)))
             if all(repeats(n, len(x), min_overlap) for n, x in zip(shares, (question, answer))):
                 best = max(best or shares, shares, key=sum)

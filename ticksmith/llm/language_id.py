@@ -4,6 +4,10 @@ Two texts are as similar as the sets of byte runs (of one to four bytes, in
 lower case) that occur in them. A kernel ridge regression, one language against
 the rest, is fitted on the similarities to a few landmark documents (the
 Nystroem method). Scoring a batch is two matrix products.
+
+A very long text holds almost every byte run of any language. Texts are
+therefore cut into blocks of about the same size, and a text's score is the mean
+over all its blocks.
 """
 
 from __future__ import annotations
@@ -23,20 +27,32 @@ UNDETERMINED = "und"
 RUN_BUCKETS = 1 << 14
 LONGEST_RUN = 4
 
+#: Bytes of text that are scored at once, and blocks that a task holds.
+BLOCK_BYTES, BLOCKS = 1 << 14, 256
+
 #: Documents that the model is fitted on, and landmarks, for each language.
 SAMPLE, LANDMARKS = 400, 24
 RIDGE = 1e-2
 
 
-def run_presence(column: pa.Array) -> np.ndarray:
-    """One row per text with a 1 for every bucket of byte runs that occur in
-    it, divided so that its length is 1."""
+def blocks(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The lower-case bytes of a text column, and ``(row, begin, end)`` of the
+    blocks that cover each text. An empty text has one block."""
     raw, offsets = text_buffers(pc.utf8_lower(column))
-    wide = raw.astype(np.uint32)
-    present = np.zeros((len(column), RUN_BUCKETS), np.float32)
-    for i in range(len(column)):
-        own = wide[offsets[i] : offsets[i + 1]]
-        runs = own
+    size = np.diff(offsets)
+    count = np.maximum(-(-size // BLOCK_BYTES), 1)
+    row = np.repeat(np.arange(len(column)), count)
+    number = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    begin, end = (offsets[row] + size[row] * (number + k) // count[row] for k in (0, 1))
+    return raw, row, begin, end
+
+
+def run_presence(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One row per block with a 1 for every bucket of byte runs that occur in
+    it, divided so that its length is 1."""
+    present = np.zeros((len(begin), RUN_BUCKETS), np.float32)
+    for i, (first, last) in enumerate(zip(begin, end)):
+        runs = own = raw[first:last].astype(np.uint32)
         for n in range(1, LONGEST_RUN + 1):
             if n > 1:
                 runs = (runs[:-1] << np.uint32(8)) | own[n - 1 :]
@@ -64,7 +80,8 @@ def detect_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``doc_id, held_out, lang_pred, score`` for every document.
 
     The model learns from the text and language of documents outside the
-    held-out fold, about ``sample`` of each language. A null text and one
+    held-out fold, about ``sample`` of each language and one block of each. All
+    of every text is scored, however long it is. A null text and one
     without a letter give ``und`` and score 0, as does everything when no
     document has a language. Repeated rows each give a row.
     """
@@ -75,7 +92,11 @@ def detect_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", max_rows=256):
-            runs = [np.packbits(r > 0).tobytes() for r in run_presence(part.column(0))]
+            raw, row, begin, end = blocks(part.column(0))
+            # One block of each text, taken from its middle.
+            first = np.searchsorted(row, np.arange(part.num_rows))
+            one = first + (np.bincount(row) // 2)
+            runs = [np.packbits(r > 0).tobytes() for r in run_presence(raw, begin[one], end[one])]
             yield pa.RecordBatch.from_arrays([part.column(1), pa.array(runs, pa.binary())], ["lang", "runs"])
 
     chosen = bounded_sample(usable, "doc_id", sample, "lang").orderBy(F.xxhash64("doc_id")).select("text", "lang")
@@ -93,7 +114,13 @@ def detect_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             fit_for_use = part.column(2).to_numpy(zero_copy_only=False)
             best, points = np.zeros(part.num_rows, int), np.zeros(part.num_rows)
             if marks is not None:
-                values = (run_presence(part.column(1)) @ marks.T) @ weights[:-1] + weights[-1]
+                raw, row, begin, end = blocks(part.column(1))
+                values = np.zeros((part.num_rows, len(names)))
+                for at in range(0, len(row), BLOCKS):
+                    some = slice(at, at + BLOCKS)
+                    found = (run_presence(raw, begin[some], end[some]) @ marks.T) @ weights[:-1] + weights[-1]
+                    np.add.at(values, row[some], found)
+                values /= np.bincount(row)[:, None]
                 best, points = values.argmax(axis=1), ((values.max(axis=1) + 1) / 2).clip(0, 1)
             found = [names[k] if ok else UNDETERMINED for k, ok in zip(best, fit_for_use)]
             yield pa.RecordBatch.from_arrays(
