@@ -170,6 +170,40 @@ def test_a_passage_whose_halves_have_other_first_holders(spark):
     assert got == {(2, 20, 60), (3, 0, 60), (4, 10, 60)}
 
 
+def _edited(text: str, seed: int, edits: int) -> str:
+    """Invented changes: words replaced, left out or added."""
+    rng, words = random.Random(seed), text.split()
+    for _ in range(edits):
+        k = rng.randrange(len(words))
+        words[k : k + rng.randint(0, 1)] = [f"edit{rng.randrange(999)}"][: rng.randint(0, 1) or 1]
+    return " ".join(words)
+
+
+def test_edited_passages_whose_parts_occur_in_earlier_documents(spark):
+    """Most documents with an edited passage are found, though no earlier
+    document holds more than 20 words of it."""
+    texts, holders = [], {}
+    for n in range(40):
+        passage = _text(2000 + n, 120)
+        words = passage.split()
+        texts += [f"{_text(3000 + 10 * n + k, 40)} {' '.join(words[20 * k : 20 * k + 20])} {_text(4000 + 10 * n + k, 40)}" for k in range(6)]
+        for k in range(2):
+            holders[len(texts)] = n
+            texts.append(f"{_text(5000 + 2 * n + k, 30 + k)} {_edited(passage, 10 * n + k, 3)} {_text(6000 + 2 * n + k, 30)}")
+    got = {r.doc_id: r.other_id for r in passages.shared_passages(_docs(spark, texts)).collect()}
+    assert set(got) <= set(holders) and all(holders[a] == holders[b] for a, b in got.items())
+    assert len(got) >= 0.9 * len(holders)
+
+
+def test_passages_of_many_and_repeated_documents_are_reported_once(spark):
+    passage = _text(700, 80)
+    texts = [f"{_text(710 + i, 20)} {passage} {_text(730 + i, 20)}" for i in range(12)]
+    docs = _docs(spark, texts)
+    got = sorted((r.doc_id, r.start_word, r.words) for r in passages.shared_passages(docs.union(docs)).collect())
+    assert got == [(i, 20, 80) for i in range(12)]
+    assert passages.shared_passages(docs.limit(0)).count() == 0
+
+
 def test_common_words_equal_a_full_table():
     rng = random.Random(1)
     for _ in range(200):

@@ -3,12 +3,16 @@
 Every document gives seeds: the runs of words with the smallest hash in any
 eight neighbouring ones, so that two documents with a common stretch of twelve
 words share a seed of five. A seed links a document to the first document that
-holds it (and that one to the last), never all holders to each other. As the
-seeds of one passage can have different first holders, every run of the least
-length of a passage around which the holders change links documents in the same
-way. The texts of two linked documents are then compared: runs that they have in common are
-chained in order with a cost for gaps, and the stretches between the links of a
-chain are aligned word by word.
+holds it (and that one to the last), never all holders to each other. The seeds
+of one passage can have different first holders, none of which has the whole
+passage. Seeds with other holders near by are therefore joined to pairs, and a
+pair links documents in the same way. Few documents hold both seeds of a pair
+unless they hold what lies between.
+
+The texts of two linked documents are then compared: runs that they have in
+common are chained in order with a cost for gaps, and the stretches between the
+links of a chain are aligned word by word. A passage is reported once, however
+many documents hold it.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticksmith.llm.columns import id_and_text, schema_with_id, slices
@@ -33,8 +37,13 @@ GAP_COST = 1 / 12
 #: Seeds further apart than this are not taken for parts of one passage.
 NEAR_WORDS = 50
 
-#: Rows of runs that a task hands on at a time.
-RUN_ROWS = 1 << 16
+#: How many words lie between the beginnings of two paired seeds, and the seeds
+#: that can lie between them.
+PAIR_WORDS, PAIR_SEEDS = (10, 40), 24
+
+#: Words of the runs that a text is covered with where no passage is the same in
+#: both, longest first.
+SHORT_RUNS = (10, SHINGLE_WORDS)
 
 
 def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -71,38 +80,57 @@ def seeds(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarr
     return row[first], hashes[first], at[first], at[last]
 
 
+def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    x = (a * np.uint64(0x9E3779B97F4A7C15) + b) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(29))
+
+
+def _run_values(text: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
+    """For each size, a number for the run of so many words from each word on.
+    Sizes rise from five; five words of a byte each are their own number."""
+    span, values, found = SHINGLE_WORDS, np.zeros(0, np.uint64), []
+    if len(text) >= span:
+        padded = np.concatenate([text, np.zeros(3, np.uint8)])
+        windows = np.lib.stride_tricks.sliding_window_view(padded, 8)
+        values = np.ascontiguousarray(windows).view(np.uint64).reshape(-1) & np.uint64((1 << 40) - 1)
+    for size in sizes:
+        while span < size:
+            step = min(span, size - span)
+            values, span = _joined(values[:-step], values[step:]), span + step
+        found.append(values)
+    return found
+
+
 def common_runs(a: bytes, b: bytes, min_words: int = MIN_WORDS) -> list[tuple[int, int, int]]:
     """``(word in a, word in b, words)`` of runs that two texts, given as one
     byte per word, have in common.
 
     Every run of ``min_words`` words of ``a`` that ``b`` holds lies in one of
-    them, however often its parts occur. Other words are covered by the longest
-    run there is, of half as many words, a quarter and so on down to five.
+    them, however often its parts occur. Other words are covered by runs of ten
+    words where there are any, and then of five.
     """
     here, there = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
-    marks = [mix(x.astype(np.uint64) + np.uint64(1)) for x in (here, there)]
-    covered, runs, size = np.zeros(len(a), bool), [], max(min_words, SHINGLE_WORDS)
-    while True:
-        mine, other = (run_hashes(x, size) for x in marks)
+    sizes = sorted({max(min_words, SHINGLE_WORDS), *(n for n in SHORT_RUNS if n < min_words)})
+    covered, runs = np.zeros(len(a), bool), []
+    for size, mine, other in reversed(list(zip(sizes, _run_values(here, sizes), _run_values(there, sizes)))):
+        if not len(mine) or not len(other):
+            continue
+        open_words = np.flatnonzero(~covered[: len(mine)])
         values, first = np.unique(other, return_index=True)
-        if len(values):
-            k = np.minimum(np.searchsorted(values, mine), len(values) - 1)
-            done = 0
-            for p in np.flatnonzero((values[k] == mine) & ~covered[: len(mine)]).tolist():
-                if p < done:
-                    continue
-                q = int(first[k[p]])
-                length = min(len(a) - p, len(b) - q)
-                differs = here[p : p + length] != there[q : q + length]
-                length = int(differs.argmax()) if differs.any() else length
-                if length >= size:
-                    runs.append((p, q, length))
-                    done = p + length - size + 1
-        for p, _, length in runs:
-            covered[p : p + length - SHINGLE_WORDS + 1] = True
-        if size == SHINGLE_WORDS:
-            return runs
-        size = max(size // 2, SHINGLE_WORDS)
+        k = np.minimum(np.searchsorted(values, mine[open_words]), len(values) - 1)
+        same = values[k] == mine[open_words]
+        done = 0
+        for p, q in zip(open_words[same].tolist(), first[k[same]].tolist()):
+            if p < done:
+                continue
+            length = min(len(a) - p, len(b) - q)
+            differs = here[p : p + length] != there[q : q + length]
+            length = int(differs.argmax()) if differs.any() else length
+            if length >= size:
+                runs.append((p, q, length))
+                covered[p : p + length - SHINGLE_WORDS + 1] = True
+                done = p + length - size + 1
+    return runs
 
 
 class _PrefixMaximum:
@@ -128,14 +156,15 @@ class _PrefixMaximum:
         return found
 
 
-def chains(anchors: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
-    """Chains of ``(word here, word there)`` that go forward in both texts.
+def chains(weights: dict[tuple[int, int], int]) -> list[list[tuple[int, int]]]:
+    """Chains of ``(word here, word there)`` that go forward in both texts,
+    given the words that each anchor stands for.
 
     An anchor joins the chain that gives it the best score, unless it does
     better alone. Every anchor is in one chain: where chains part, the better
     one keeps the common start.
     """
-    anchors = sorted(anchors)
+    anchors = sorted(weights)
     order = {b: i for i, b in enumerate(sorted({b for _, b in anchors}))}
     tree, score, previous, waiting = _PrefixMaximum(len(order)), [], [], []
     for i, (a, b) in enumerate(anchors):
@@ -145,7 +174,7 @@ def chains(anchors: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
             tree.put(order[anchors[k][1]], (score[k] + GAP_COST * sum(anchors[k]), k))
         value, before = tree.upto(order[b])
         gain = value - GAP_COST * (a + b)
-        score.append(SHINGLE_WORDS + max(gain, 0.0))
+        score.append(weights[anchors[i]] + max(gain, 0.0))
         previous.append(before if gain > 0 else -1)
         waiting.append(i)
     result, used = [], [False] * len(anchors)
@@ -240,10 +269,15 @@ def passages_of(a: bytes, b: bytes, min_words: int = MIN_WORDS,
                 min_identity: float = MIN_IDENTITY) -> list[tuple[int, int, int, int, float]]:
     """The passages of ``a`` that ``b`` holds as well, as in ``align``, none
     within another."""
-    runs = common_runs(a, b, min_words)
-    links = {(p + k, q + k) for p, q, n in runs for k in (*range(0, n - SHINGLE_WORDS, SHINGLE_WORDS), n - SHINGLE_WORDS)}
-    found = []
-    for chain in chains(list(links)):
+    if a == b:
+        return [(0, len(a), 0, len(b), 1.0)] if len(a) >= min_words else []
+    runs, links, found = common_runs(a, b, min_words), {}, []
+    # A run is linked at its beginning and, for its other words, at its end.
+    for p, q, n in runs:
+        links[p, q] = max(links.get((p, q), 0), min(n, SHINGLE_WORDS))
+        end = p + n - SHINGLE_WORDS, q + n - SHINGLE_WORDS
+        links[end] = max(links.get(end, 0), n - SHINGLE_WORDS)
+    for chain in chains(links):
         # Changed words may keep a chain from the ends of its passage.
         if chain[-1][0] - chain[0][0] + SHINGLE_WORDS >= min_words - 2 * (WINDOW + SHINGLE_WORDS):
             found += align(a, b, chain, min_words, min_identity)
@@ -298,34 +332,21 @@ def _stretches(row: np.ndarray, group: np.ndarray, first: np.ndarray, last: np.n
     return order[begin], first[begin], (reach - shift)[end]
 
 
-def _changes(row: np.ndarray, first: np.ndarray, last: np.ndarray, ends: np.ndarray,
-             min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(a place of the row, begin, end)``: where runs of ``min_words`` words
-    start that may be shared with a document no seed leads to.
-
-    All seeds of such a run are shared. Runs within seeds that have the same
-    first and last documents are left out, since those two hold them as well.
-    """
-    at, begin, end = _stretches(row, np.zeros_like(row), first, last, WINDOW)
-    # The first and last seeds of a run can lie a window from its ends.
-    inner = min_words - SHINGLE_WORDS
-    low, high = begin - WINDOW + 1, end - inner + WINDOW - 1
+def _seed_pairs(row: np.ndarray, first: np.ndarray, seed: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(a place of the row, pair)`` of every seed with one that follows it and
+    that other documents hold. Of the seeds that lie at the right distance the
+    one is taken that gives the smallest hash, so that copies of a text, also
+    with changed words, mostly make the same pairs."""
     order = np.lexsort((first, row))
-    sizes = np.diff(np.append(np.searchsorted(row[order] * (1 << 32) + first[order], row[at] * (1 << 32) + begin), len(row)))
-    stretch = np.repeat(np.arange(len(at)), sizes)
-    first, last, ends = first[order], last[order], ends[order]
-    # Between its first and last place a seed may occur anywhere.
-    again = last > first
-    differs = (stretch[1:] == stretch[:-1]) & ((ends[1:] != ends[:-1]) | again[1:] | again[:-1])
-    k = np.flatnonzero(differs)
-    which = np.concatenate([stretch[k], stretch[again], np.arange(len(at)), np.arange(len(at))])
-    start = np.concatenate([first[k] - inner + 1, first[again] - inner, low, end - inner + 1])
-    stop = np.concatenate([first[k + 1] - 1, last[again], begin - 1, high])
-    start, stop = np.maximum(np.maximum(start, low[which]), 0), np.minimum(stop, high[which])
-    some = stop >= start
-    which, start, stop = which[some], start[some], stop[some]
-    merged, start, stop = _stretches(row[at[which]], which, start, stop, 1)
-    return at[which[merged]], start, stop
+    row, first, seed, ends = row[order], first[order], seed[order].view(np.uint64), ends[order]
+    best = np.full(len(row), np.iinfo(np.uint64).max)
+    for k in range(1, min(PAIR_SEEDS, len(row) - 1) + 1):
+        apart = first[k:] - first[:-k]
+        fits = (row[k:] == row[:-k]) & (apart >= PAIR_WORDS[0]) & (apart <= PAIR_WORDS[1]) & (ends[k:] != ends[:-k])
+        at = np.flatnonzero(fits)
+        best[at] = np.minimum(best[at], mix(mix(seed[at]) + seed[at + k]))
+    found = np.flatnonzero(best < np.iinfo(np.uint64).max)
+    return order[found], best[found].view(np.int64)
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS,
@@ -335,9 +356,10 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A passage has at least ``min_words`` words, of which at least the share
     ``min_identity`` are equal in order. The other document is the first that
-    holds a run or seed of the passage, or for that one the last. Words are
-    counted as in ``Words``. Null texts count as empty, and texts without a
-    long enough passage have no row. Ids must be unique.
+    holds a seed or a pair of seeds of the passage, or for that one the last.
+    Passages of a document do not lie within each other. Words are counted as
+    in ``Words``. Null texts count as empty, and texts without a long enough
+    passage have no row. Repeated rows count once.
     """
     rows = id_and_text(docs, id_col, text_col)
 
@@ -352,51 +374,35 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     seeded = rows.mapInArrow(seed_rows, schema_with_id(rows, "seed long, word int, last int"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    held = _linked(seeded, "seed").groupBy("doc_id").agg(F.collect_list(F.struct("other", "word", "last", "ends")).alias("places"))
+    places = F.collect_list(F.struct("other", "word", "last", "ends", "seed")).alias("places")
+    held = _linked(seeded, "seed").groupBy("doc_id").agg(places)
     least = min_words - 2 * (WINDOW + SHINGLE_WORDS)
 
     def near_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The documents whose seeds lie close enough together for a passage,
-        and the words from which runs have to be looked up."""
+        and the pairs of seeds with other holders."""
         for batch in batches:
             places = batch.column(1)
             row = np.repeat(np.arange(batch.num_rows), places.value_lengths().to_numpy())
-            other, first, last, ends = (places.flatten().field(k) for k in range(4))
+            other, first, last, ends, seed = (places.flatten().field(k) for k in range(5))
             which = other.dictionary_encode().indices.to_numpy()
             first, last = first.to_numpy().astype(np.int64), last.to_numpy().astype(np.int64)
             at, begin, end = _stretches(row, which, first, last, NEAR_WORDS)
             at = at[end - begin + SHINGLE_WORDS >= least]
-            pairs = at[np.unique(np.stack([row[at], which[at]]), axis=1, return_index=True)[1]]
-            at, begin, end = _changes(row, first, last, ends.to_numpy(), min_words)
-            none = pa.nulls(len(at), other.type), pa.nulls(len(pairs), pa.int32())
+            near = at[np.unique(np.stack([row[at], which[at]]), axis=1, return_index=True)[1]]
+            at, pair = _seed_pairs(row, first, seed.to_numpy(), ends.to_numpy())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(np.concatenate([row[pairs], row[at]]))),
-                 pa.concat_arrays([other.take(pa.array(pairs)), none[0]]),
-                 *(pa.concat_arrays([none[1], pa.array(x.astype(np.int32))]) for x in (begin, end))],
-                ["doc_id", "other", "begin", "end"],
+                [batch.column(0).take(pa.array(np.concatenate([row[near], row[at]]))),
+                 pa.concat_arrays([other.take(pa.array(near)), pa.nulls(len(at), other.type)]),
+                 pa.concat_arrays([pa.nulls(len(near), pa.int64()), pa.array(pair)])],
+                ["doc_id", "other", "pair"],
             )
 
-    near = held.mapInArrow(near_rows, schema_with_id(rows, f"other {id_type}, begin int, end int")).checkpoint()
+    near = held.mapInArrow(near_rows, schema_with_id(rows, f"other {id_type}, pair long")).checkpoint()
+    paired = _linked(near.where("other IS NULL").select("doc_id", "pair"), "pair")
+    linked = near.where("other IS NOT NULL").select("doc_id", "other").union(paired.select("doc_id", "other")).distinct()
     marks = _prints(rows)
-
-    def run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The runs of ``min_words`` words from every word that was named."""
-        for batch in batches:
-            found, size = [], 0
-            for i, (begin, end, text) in enumerate(zip(*(batch.column(k).to_pylist() for k in (1, 2, 3)))):
-                part = np.frombuffer(text, np.uint8)[begin : end + min_words]
-                found.append((i, np.unique(run_hashes(mix(part.astype(np.uint64) + np.uint64(1)), min_words))))
-                size += len(found[-1][1])
-                if size > RUN_ROWS or i == batch.num_rows - 1:
-                    row = np.repeat([k for k, _ in found], [len(x) for _, x in found])
-                    hashes = np.concatenate([x for _, x in found]).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(hashes)], ["doc_id", "run"])
-                    found, size = [], 0
-
-    stretches = near.where("other is null").select("doc_id", "begin", "end").join(marks, "doc_id")
-    runs = stretches.mapInArrow(run_rows, schema_with_id(rows, "run long"))
-    near = near.where("other is not null").select("doc_id", "other").union(_linked(runs, "run").select("doc_id", "other")).distinct()
-    both = near.join(marks.withColumnRenamed("marks", "marks_here"), "doc_id").join(
+    both = linked.join(marks.withColumnRenamed("marks", "marks_here"), "doc_id").join(
         marks.select(F.col("doc_id").alias("other"), F.col("marks").alias("marks_there")), "other"
     )
 
@@ -416,4 +422,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             )
 
     columns = f"start_word int, words int, other_id {id_type}, other_start_word int, identity double"
-    return both.select("doc_id", "other", "marks_here", "marks_there").mapInArrow(passage_rows, schema_with_id(rows, columns))
+    found = both.select("doc_id", "other", "marks_here", "marks_there").mapInArrow(passage_rows, schema_with_id(rows, columns))
+    order = [F.col("start_word"), F.col("words").desc(), F.col("identity").desc(), F.col("other_id"), F.col("other_start_word")]
+    before = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    end = F.col("start_word") + F.col("words")
+    reached = found.withColumn("_reached", F.coalesce(F.max(end).over(before), F.lit(0)))
+    return reached.where(end > F.col("_reached")).drop("_reached")
