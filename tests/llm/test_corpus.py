@@ -15,7 +15,7 @@ from ticksmith.llm.encoders import load_encoder, vocabulary_path
 from ticksmith.llm.exact_dedup import drop_exact_copies, exact_groups
 from ticksmith.llm.language_id import detect_language
 from ticksmith.llm.near_dedup import near_duplicate_groups
-from ticksmith.llm.packing import pack_documents, piece_lengths
+from ticksmith.llm.packing import pack_documents, piece_lengths, read_by_length, write_by_length
 from ticksmith.llm.quality import quality_scores
 from ticksmith.llm.token_counts import encode_long, token_counts
 from ticksmith.llm.toxicity import TermAutomaton, toxicity_scores
@@ -77,6 +77,16 @@ def test_counts_and_pieces_cover_every_token(spark):
     assert piece_lengths(4099) == [2048, 2048, 2, 1]
 
 
+def test_sequences_lie_in_buckets_of_one_length(spark, scratch):
+    pieces = pack_documents(_docs(spark, [_text(i, 20 * i) for i in range(6)]), vocabulary_path(VOCABULARY)).checkpoint()
+    write_by_length(pieces, f"{scratch}/a")
+    back = read_by_length(spark, f"{scratch}/a")
+    assert back.columns == pieces.columns and back.exceptAll(pieces).count() == 0 and back.count() == pieces.count()
+    assert {r.length for r in read_by_length(spark, f"{scratch}/a", 8).collect()} == {8}
+    write_by_length(pieces.limit(0), f"{scratch}/b")
+    assert read_by_length(spark, f"{scratch}/b").count() == 0
+
+
 def test_near_duplicates_join_through_chains_of_links(spark):
     words = _text(5, 200).split()
     changed = [*words[:50], "changed", *words[51:]]

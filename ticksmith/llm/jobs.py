@@ -12,7 +12,7 @@ from ticksmith.llm.encoders import vocabulary_path
 from ticksmith.llm.exact_dedup import exact_groups
 from ticksmith.llm.language_id import detect_language
 from ticksmith.llm.near_dedup import near_duplicate_groups
-from ticksmith.llm.packing import pack_documents
+from ticksmith.llm.packing import pack_documents, read_by_length, write_by_length
 from ticksmith.llm.passages import shared_passages
 from ticksmith.llm.quality import quality_scores
 from ticksmith.llm.token_counts import token_counts
@@ -32,10 +32,12 @@ def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The pieces that all documents are packed into, with a checksum of each
-    piece's token ids in place of the ids."""
-    pieces = pack_documents(read_documents(spark, base_dir), vocabulary_path(VOCABULARY))
-    return pieces.select(
+    """The pieces that all documents are packed into, stored in buckets of equal
+    length and read back, with a checksum of each piece's token ids in place of
+    the ids."""
+    path = work_path(spark, "sequences")
+    write_by_length(pack_documents(read_documents(spark, base_dir), vocabulary_path(VOCABULARY)), path)
+    return read_by_length(spark, path).select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 

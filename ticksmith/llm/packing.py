@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticksmith.llm.columns import id_and_text, schema_with_id, slices
@@ -73,6 +73,14 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
 
 
 def write_by_length(pieces: DataFrame, path: str) -> None:
-    """Write sequences to ``path`` with one folder per length, the buckets
-    from which training batches are drawn."""
+    """Write sequences to a new folder ``path``, in one bucket per length, from
+    which training batches are drawn."""
     pieces.withColumn("bucket", F.col("length")).write.partitionBy("bucket").parquet(path)
+
+
+def read_by_length(spark: SparkSession, path: str, length: int | None = None, id_type: str = "long") -> DataFrame:
+    """The sequences of all buckets, or of the one with a length; the others
+    are not read. ``id_type`` is the type of the document ids."""
+    columns = "start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long, bucket long"
+    rows = spark.read.schema(f"doc_id {id_type}, {columns}").parquet(path)
+    return (rows if length is None else rows.where(F.col("bucket") == length)).drop("bucket")
