@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ticksmith.session import work_path
+
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 4096
 
@@ -23,6 +25,15 @@ def read_documents(spark, base_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, written as a table below the shared work folder and read again.
+    Unlike a checkpoint the table has its true size, which repeated joins would
+    otherwise overestimate more and more."""
+    path = work_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the id (as ``doc_id``) and the text (as ``text``, null as empty),
     so that other columns of the input never clash with those of a result."""

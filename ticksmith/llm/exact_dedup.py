@@ -3,7 +3,8 @@
 Groups are combined in three steps, each of which compares the whole text:
 every task first collapses its own copies, then copies of one salt meet, then
 the winners of the salts. A text with very many copies thus reaches a task as
-one row per earlier task, never as all of its copies.
+one row per earlier task, never as all of its copies. The result goes back to
+the copies in a join that deals large groups to several tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticksmith.llm.columns import id_and_text
+from ticksmith.llm.spread import large_keys, spread_join
 
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = "[\\x20\\x09-\\x0D]+"
@@ -64,9 +66,9 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     by_salt = salted.groupBy("salt", *same).agg(F.min(rank).alias("best"), F.count("*").alias("n"))
     winners = by_salt.groupBy(*same).agg(F.min("best").alias("best"), F.sum("n").alias("group_size"))
     # Two hashes, 320 bits together, stand for the compared content here.
-    chosen = winners.select("digest", "second", F.col("best.id").alias("keep_id"), "group_size")
-    members = rows.select("doc_id", "digest", "second")
-    return members.join(chosen, ["digest", "second"]).select(
+    chosen = winners.select("digest", "second", F.col("best.id").alias("keep_id"), "group_size").checkpoint()
+    members, key = rows.select("doc_id", "digest", "second"), ["digest", "second"]
+    return spread_join(members, chosen, key, large_keys(chosen, key, "group_size")).select(
         "doc_id",
         "keep_id",
         "group_size",

@@ -1,8 +1,9 @@
 """A content-addressed web archive.
 
 An archive is a folder with two Parquet tables. ``payloads`` holds the bytes
-of each distinct payload once, under their SHA-256. ``records`` holds the
-exact WARC header block of every record and the digest of its payload. The
+of each distinct payload once, under their SHA-256, and the number of records
+that have it, so that the records of a very common payload are dealt to
+several tasks. ``records`` holds the exact WARC header block of every record and the digest of its payload. The
 original records come back through a join of the two.
 """
 
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticksmith.llm.spread import large_keys, spread_join
+
 MIN_REVISIT_BYTES = 100
 RECORD_URN = "urn:page:"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -60,13 +63,14 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     # Grouping by the bytes as well compares them: a digest with two contents
     # would show as two rows. Copies collapse in each task before the shuffle.
-    stored = rows.groupBy("digest", "payload").agg(F.min("page_id").alias("first_id"))
+    stored = rows.groupBy("digest", "payload").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n_records"))
     stored.write.option("compression", "zstd").parquet(f"{path}/payloads")
     spark = pages.sparkSession
-    first = spark.read.parquet(f"{path}/payloads").select("digest", "first_id")
+    first = spark.read.parquet(f"{path}/payloads").select("digest", "first_id", "n_records")
     heads = rows.select("page_id", "url", "digest", F.length("payload").cast("long").alias("payload_bytes"))
     again = (F.col("payload_bytes") >= min_revisit_bytes) & (F.col("page_id") != F.col("first_id"))
-    typed = heads.join(first, "digest").withColumn("record_type", F.when(again, "revisit").otherwise("response"))
+    large = large_keys(first, ["digest"], "n_records")
+    typed = spread_join(heads, first, ["digest"], large).withColumn("record_type", F.when(again, "revisit").otherwise("response"))
     records = typed.select("digest", _header_block(captured).cast("binary").alias("header"))
     records.write.option("compression", "zstd").parquet(f"{path}/records")
 
@@ -79,13 +83,16 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     ``payload_digest`` is computed anew from the stored bytes; ``intact``
     tells whether it equals the digest that the record was filed under.
     """
-    stored = spark.read.parquet(f"{path}/payloads").select(
+    payloads = spark.read.parquet(f"{path}/payloads")
+    stored = payloads.select(
         "digest",
         "payload",
         F.length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"),
     )
-    records = spark.read.parquet(f"{path}/records").join(stored, "digest")
+    records = spread_join(
+        spark.read.parquet(f"{path}/records"), stored, ["digest"], large_keys(payloads, ["digest"], "n_records")
+    )
     header = F.decode("header", "UTF-8")
     record_type = F.regexp_extract(header, "\\r\\nWARC-Type: (\\w+)", 1)
     refers = F.regexp_extract(header, "\\r\\nWARC-Refers-To: <" + RECORD_URN + "([^>]*)>", 1)
