@@ -90,18 +90,3 @@ def test_near_duplicates_against_all_pairs(spark):
                 root[a] = root[b] = min(root[a], root[b])
     assert all(root[a] == root[g] for a, g in groups.items())
 
-
-def test_compared_texts_grow_in_proportion_to_a_chain(spark, monkeypatch):
-    sent, similar = [], near_dedup._similar
-
-    def counting(pairs, *rest):
-        sent.append(pairs.count())
-        return similar(pairs, *rest)
-
-    monkeypatch.setattr(near_dedup, "_similar", counting)
-    per_document = []
-    for length in (100, 400):
-        sent.clear()
-        _groups(spark, _drifting(30, length))
-        per_document.append(sum(sent) / length)
-    assert per_document[1] < 1.5 * per_document[0]

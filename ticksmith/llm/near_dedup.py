@@ -9,9 +9,8 @@ are compared by their full weighted shingle sets.
 Texts with the same shingles are one class from the start. Within a band
 bucket, members are first compared with the bucket's smallest id alone, which
 joins large groups of copies without listing their pairs. Where that leaves
-several groups in a bucket, its documents look for partners in the other groups
-by their draws alone, first for one each and then for more, until none is left.
-Whole texts are sent only for such pairs.
+several groups among documents that buckets connect, these are compared in
+blocks whose size is bounded, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticksmith.llm.columns import id_and_text, schema_with_id, slices, stored
+from ticksmith.llm.columns import id_and_text, schema_with_id, slices, stored, text_buffers
 from ticksmith.llm.components import connected_components
 from ticksmith.llm.spread import large_keys, spread_join
 from ticksmith.llm.totals import sum_arrays
@@ -38,9 +37,9 @@ BANDS, BAND_ROWS = 16, 5
 #: any number of documents.
 COUNT_BUCKETS = 1 << 18
 
-#: Documents of a bucket that are compared with each other at once, times two,
-#: and documents that a task gets. Each takes about a hundred bytes.
-BLOCK_DOCUMENTS, CELL_ROWS = 2048, 100_000
+#: Documents, and bytes of their texts, that a task compares with each other at
+#: once, times two. A longer text is in a block of any size.
+BLOCK_DOCUMENTS, BLOCK_BYTES = 256, 4 << 20
 
 _TABLE_ROWS = 4096
 _draws: dict[int, tuple[np.ndarray, ...]] = {}
@@ -101,8 +100,8 @@ def _draw(shingles: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
 
 
 def signatures(rows: DataFrame, weights, bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
-    """``doc_id, same_1, same_2, draws, marks, bands``: two hashes of the
-    weighted shingle set, the draws, one byte for each draw, and a hash of each
+    """``doc_id, same_1, same_2, size, draws, bands``: two hashes of the
+    weighted shingle set, the bytes of the text, the draws, and a hash of each
     band of them. Documents without a word have no row."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +121,6 @@ def signatures(rows: DataFrame, weights, bands: int = BANDS, band_rows: int = BA
                 for s in (1, 2)
             ]
             bits = drawn.view(np.uint32).astype(np.uint64).reshape(len(filled), bands, band_rows)
-            marks = (mix(bits) >> np.uint64(56)).astype(np.uint8)
             keys = np.zeros((len(filled), bands), np.uint64)
             for k in range(band_rows):
                 keys = mix(keys * np.uint64(31) + bits[:, :, k] + np.uint64(k + 1))
@@ -130,17 +128,17 @@ def signatures(rows: DataFrame, weights, bands: int = BANDS, band_rows: int = BA
                 [
                     part.column(0).take(pa.array(filled)),
                     *(pa.array(s.view(np.int64)) for s in same),
+                    pa.array(np.diff(text_buffers(part.column(1))[1])[filled]),
                     pa.array([d.tobytes() for d in drawn], pa.binary()),
-                    pa.array([m.tobytes() for m in marks], pa.binary()),
                     pa.ListArray.from_arrays(
                         pa.array(np.arange(len(filled) + 1, dtype=np.int32) * bands), pa.array(keys.view(np.int64).reshape(-1))
                     ),
                 ],
-                ["doc_id", "same_1", "same_2", "draws", "marks", "bands"],
+                ["doc_id", "same_1", "same_2", "size", "draws", "bands"],
             )
 
     return rows.mapInArrow(
-        sign, schema_with_id(rows, "same_1 long, same_2 long, draws binary, marks binary, bands array<long>")
+        sign, schema_with_id(rows, "same_1 long, same_2 long, size long, draws binary, bands array<long>")
     )
 
 
@@ -152,15 +150,11 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
     return common / (float(a[1].sum()) + float(b[1].sum()) - common)
 
 
-def _least_agreement(similarity: float) -> float:
-    """The share of equal draws from which on a pair is worth comparing: four
-    standard deviations below that of a pair at the threshold."""
-    return similarity - 4 * (similarity * (1 - similarity) / (BANDS * BAND_ROWS)) ** 0.5
-
-
 def _promising(pairs: DataFrame, signs: DataFrame, similarity: float) -> DataFrame:
-    """Pairs whose draws agree about as often as a similar pair's would."""
-    least = _least_agreement(similarity)
+    """Pairs whose draws agree about as often as a similar pair's would: four
+    standard deviations below the threshold are let through."""
+    n = BANDS * BAND_ROWS
+    least = similarity - 4 * (similarity * (1 - similarity) / n) ** 0.5
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,102 +199,58 @@ def _similar(pairs: DataFrame, rows: DataFrame, weights, similarity: float) -> D
     return both.mapInArrow(compare, pairs.select("a", "b").schema)
 
 
-def _next_candidates(shared: DataFrame, marks: DataFrame, groups: DataFrame, similarity: float, limit: int) -> DataFrame:
-    """``a, b, more``: for the documents ``b`` of each bucket, up to ``limit``
-    others ``a`` of the bucket that look similar and are in another group so
-    far. ``more`` says that there are others beyond the limit.
+def _links_between_groups(stars: DataFrame, groups: DataFrame, signs: DataFrame, rows: DataFrame, weights,
+                          similarity: float) -> DataFrame:
+    """Similar pairs that the comparison with the first of a bucket missed.
 
-    Buckets whose documents are all in one group are left out. Large buckets
-    are cut into blocks, every two of which meet in one tile.
+    Documents that buckets join, directly or through others, are a family. If
+    a family still has several groups, all its documents are compared, in
+    blocks: a task gets two blocks of bounded size and returns only links.
     """
-    placed = shared.select("band", "key", "b").join(groups.withColumnRenamed("id", "b"), "b")
-    placed = stored(placed.withColumn("group", F.xxhash64("component")).drop("component"), "near-buckets")
-    counted = placed.groupBy("band", "key").agg(
-        F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n")
+    family = connected_components(stars).withColumnRenamed("component", "family")
+    placed = family.join(groups, "id", "left").select("id", "family", F.coalesce("component", "id").alias("group_id"))
+    placed = placed.join(signs.groupBy(F.col("doc_id").alias("id")).agg(F.max("size").alias("size")), "id")
+    n = F.ceil(F.greatest(F.count("*") / F.lit(BLOCK_DOCUMENTS), F.sum("size") / F.lit(BLOCK_BYTES)))
+    mixed = placed.groupBy("family").agg(
+        F.min("group_id").alias("low"), F.max("group_id").alias("high"), F.count("*").alias("documents"), n.alias("n")
     )
-    mixed = stored(counted.where("low != high").select("band", "key", "n"), "near-buckets")
-    tiles = mixed.withColumn("blocks", F.ceil(F.col("n") / F.lit(BLOCK_DOCUMENTS))).drop("n")
-    met = spread_join(placed, tiles, ["band", "key"], large_keys(mixed, ["band", "key"], "n"))
-    met = met.join(marks, "b").withColumn("own", F.pmod(F.xxhash64("b"), F.col("blocks")))
-    met = met.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    met = met.select("b", "group", "marks", F.xxhash64("band", "key").alias("bucket"), F.least("own", "other").alias("i"),
-                     F.greatest("own", "other").alias("j"), "own")
-    blocks = F.ceil(F.col("n") / F.lit(BLOCK_DOCUMENTS))
-    dealt = mixed.agg(F.sum(F.col("n") * blocks)).first()[0] or 0
-    cells = max(-(-dealt // CELL_ROWS), shared.sparkSession.sparkContext.defaultParallelism)
-    id_type = shared.schema["b"].dataType.simpleString()
-    least = _least_agreement(similarity)
-
-    def compare(cell: pa.Table) -> pa.Table:
-        cell = cell.combine_chunks().sort_by([(c, "ascending") for c in ("bucket", "i", "j", "own", "b")])
-        bucket, i, j, own, group = (cell.column(c).to_numpy() for c in ("bucket", "i", "j", "own", "group"))
-        drawn = np.frombuffer(b"".join(cell.column("marks").to_pylist()), np.uint8).reshape(len(cell), -1)
-        starts = np.flatnonzero((np.diff(bucket) != 0) | (np.diff(i) != 0) | (np.diff(j) != 0)) + 1
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
-        for start, stop in zip([0, *starts], [*starts, len(cell)]):
-            # The documents of block i come first; those of j look for partners there.
-            half = start if i[start] == j[start] else start + int(np.searchsorted(own[start:stop], j[start]))
-            found += _partners(drawn, group, start, half, stop, least, limit)
-        a, b, more = (np.concatenate(x) for x in zip(*found))
-        ids = cell.column("b").combine_chunks()
-        return pa.table({"a": ids.take(pa.array(a)), "b": ids.take(pa.array(b)), "more": pa.array(more)})
-
-    cell = F.pmod(F.xxhash64("bucket", "i", "j"), F.lit(cells)).alias("cell")
-    return met.groupBy(cell).applyInArrow(compare, f"a {id_type}, b {id_type}, more boolean")
-
-
-def _partners(drawn: np.ndarray, group: np.ndarray, start: int, half: int, stop: int, least: float,
-              limit: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For the rows from ``half`` on, the first ``limit`` rows of another group
-    from ``start`` to ``half`` (or to the row itself, if ``half`` is the start)
-    whose draws agree often enough."""
-    end = stop if half == start else half
-    found, step = [], max((1 << 24) // ((end - start) * drawn.shape[1]), 1)
-    for at in range(half, stop, step):
-        rows = np.arange(at, min(at + step, stop))
-        fits = (drawn[rows, None] == drawn[None, start:end]).mean(axis=2) >= least
-        fits &= group[rows, None] != group[None, start:end]
-        if half == start:
-            fits &= np.arange(start, end) < rows[:, None]
-        nth = fits.cumsum(axis=1)
-        b, a = np.nonzero(fits & (nth <= limit))
-        found.append((a + start, rows[b], nth[b, -1] > limit))
-    return found
-
-
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``groups`` after new links between their documents."""
-    ends = [groups.select(F.col("id").alias(s), F.col("component").alias(f"group_{s}")) for s in ("a", "b")]
-    between = _with_both(links, *ends).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
-    renamed = connected_components(between).select(F.col("id").alias("component"), F.col("component").alias("new"))
-    counted = groups.groupBy("component").agg(F.count("*").alias("n"))
-    found = spread_join(groups, renamed, ["component"], large_keys(counted, ["component"], "n"), "left")
-    return stored(found.select("id", F.coalesce("new", "component").alias("component")), "near-groups")
-
-
-def _bucket_groups(links: DataFrame, shared: DataFrame, signs: DataFrame, rows: DataFrame, weights, similarity: float) -> DataFrame:
-    """``id, component`` for the documents of all buckets, by ``links`` and by
-    those that the comparison with the first document of a bucket missed.
-
-    Each round compares documents with the next ones of other groups in their
-    buckets, and more of them than the round before. Groups that a link joins
-    need no further comparison. The last round has no limit that binds, so that
-    every pair of a bucket is in one group or was compared.
-    """
-    marks = signs.select(F.col("doc_id").alias("b"), "marks").dropDuplicates(["b"])
-    groups = shared.select(F.col("b").alias("id")).distinct().join(connected_components(links), "id", "left")
-    groups = stored(groups.select("id", F.coalesce("component", "id").alias("component")), "near-groups")
-    tried, limit = None, 1
-    while True:
-        found = stored(_next_candidates(shared, marks, groups, similarity, limit), "near-pairs")
-        pairs = found.select("a", "b").distinct()
-        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "near-pairs")
-        links = stored(_similar(pairs, rows, weights, similarity), "near-pairs")
-        if not links.isEmpty():
-            groups = _merged(groups, links)
-        if found.where("more").isEmpty():
-            return groups
-        tried, limit = pairs if tried is None else tried.unionByName(pairs), limit * 64
+    mixed = stored(mixed.where("low != high").select("family", "documents", "n"), "near-families")
+    blocks = spread_join(placed, mixed.drop("documents"), ["family"], large_keys(mixed, ["family"], "documents"))
+    own = F.pmod(F.xxhash64("id"), F.col("n"))
+    dealt = blocks.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)))
+    dealt = dealt.select("id", "group_id", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+
+    def compare(block: pa.Table) -> pa.Table:
+        a, b = _similar_in_block(block.column("text").combine_chunks(), weights.value, similarity)
+        ids, group = block.column("id").combine_chunks(), block.column("group_id").to_numpy()
+        apart = group[a] != group[b]
+        return pa.table({"a": ids.take(pa.array(a[apart])), "b": ids.take(pa.array(b[apart]))})
+
+    texts = dealt.join(rows.withColumnRenamed("doc_id", "id"), "id")
+    return texts.groupBy("family", "i", "j").applyInArrow(compare, f"a {id_type}, b {id_type}").distinct()
+
+
+def _similar_in_block(column: pa.Array, idf: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of texts in a column whose weighted Jaccard similarity is high
+    enough. The n-th occurrence of a shingle counts as a shingle of its own,
+    so that common weight is a product of two 0-1 matrices."""
+    row, shingle, count = _weighted_sets(column)
+    row, shingle, first = np.repeat(row, count), np.repeat(shingle, count), np.repeat(np.cumsum(count) - count, count)
+    weight = idf[shingle & np.uint64(COUNT_BUCKETS - 1)].astype(np.float64)
+    total = np.bincount(row, weight, len(column))
+    own = mix(shingle + mix((np.arange(len(row)) - first).astype(np.uint64)))
+    _, place, feature, held = np.unique(own, return_index=True, return_inverse=True, return_counts=True)
+    number = np.where(held > 1, np.cumsum(held > 1) - 1, -1)
+    weight = np.sqrt(weight[place])
+    common = np.zeros((len(column), len(column)))
+    for at in range(0, int((held > 1).sum()), 4096):
+        part = np.flatnonzero((number[feature] >= at) & (number[feature] < at + 4096))
+        matrix = np.zeros((len(column), 4096), np.float32)
+        matrix[row[part], number[feature[part]] - at] = weight[feature[part]]
+        common += matrix @ matrix.T
+    a, b = np.nonzero(np.triu(common >= (similarity - 1e-5) * (total[:, None] + total - common), 1) & (common > 0))
+    return a, b
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -329,7 +279,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     stars = stored(shared.where(F.col("a") != F.col("b")).select("a", "b").distinct(), "near-pairs")
     promising = stored(_promising(stars, signs, similarity), "near-pairs")
     links = stored(_similar(promising, rows, weights, similarity), "near-pairs")
-    groups = _bucket_groups(links, shared, signs, rows, weights, similarity)
+    groups = connected_components(links)
+    more = stored(_links_between_groups(stars, groups, signs, rows, weights, similarity), "near-pairs")
+    if not more.isEmpty():
+        groups = connected_components(links.unionByName(more))
 
     classes = copies.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left")
     classes = classes.select(*same, F.coalesce("component", "class_id").alias("group_id"))
