@@ -6,14 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticksmith.llm.columns import stored
-from ticksmith.llm.spread import large_keys, spread_join
-
-
-def _with_least(links: DataFrame, neighbours: DataFrame, total: int) -> DataFrame:
-    """``links`` with the smallest neighbour ``least`` of each ``v``. There are
-    at most ``total`` neighbours."""
-    low = neighbours.groupBy("v").agg(F.min("u").alias("least"), F.count("*").alias("n"))
-    return spread_join(links, low.drop("n"), ["v"], large_keys(low, ["v"], "n", total))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,17 +15,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: each node hands its larger
     neighbours to its smallest one, then its smaller neighbours. Links are
     combined by grouping, so a node with very many neighbours needs no list of
-    them, and its links are dealt to several tasks. Every round is written to
-    the shared work folder.
+    them. Every round is written to the shared work folder.
     """
     edges = links.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).where("u != v").distinct()
-    edges = stored(edges, "links")
-    before = edges.count(), None
+    edges, before = stored(edges, "links"), None
     while True:
         both = edges.union(edges.select("u", "v"))
-        large = _with_least(both.where("u > v"), both, 2 * before[0]).select(F.col("u").alias("v"), F.least("v", "least").alias("u"))
-        large = stored(large.where("u != v").distinct(), "links")
-        joined = _with_least(large, large, 2 * before[0])
+        low = both.groupBy("v").agg(F.min("u").alias("least"))
+        large = both.where("u > v").join(low, "v").select(F.col("u").alias("v"), F.least("v", "least").alias("u"))
+        large = large.where("u != v").distinct()
+        low = large.groupBy("v").agg(F.min("u").alias("least"))
+        joined = large.join(low, "v")
         small = joined.select("v", F.col("least").alias("u")).union(
             joined.where("u != least").select(F.col("u").alias("v"), F.col("least").alias("u"))
         )
