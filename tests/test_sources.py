@@ -1,6 +1,7 @@
 """Sources and sinks: bus options, landing folders, archives, the bar store."""
 
 import datetime
+import glob
 import os
 import shutil
 
@@ -144,3 +145,17 @@ def test_settled_archive_holds_the_committed_ticks_by_event_date(spark, data_roo
     stream = record_stream(spark, f"{scratch}/in", "*.parquet")
     run_to_end(live.start_tick_archive(stream, f"{scratch}/live", f"{scratch}/ck", AVAILABLE_NOW))
     assert spark.read.parquet(f"{scratch}/live").count() == ticks.count() + 5
+
+
+def test_each_large_file_of_a_settled_archive_has_its_own_task(spark, scratch):
+    # Made-up ticks: 500 on each of eight days.
+    ticks = spark.range(4000).selectExpr(
+        "'AAA' symbol", "double(id) price", "int(id) volume", "1776218400000L + id * 172800 timestamp",
+        "timestamp_millis(1776211200000L + id * 172800) event_time",
+    )
+    ar.tick_archive_rows(ticks, ar.PROCESSING_DATE).repartition(4).write.partitionBy("date").parquet(f"{scratch}/live")
+    size = sum(os.path.getsize(f) for f in glob.glob(f"{scratch}/live/*/*.parquet"))
+    ar.settle_tick_archive(spark, f"{scratch}/live", f"{scratch}/settled", file_bytes=size // 16)
+    files = glob.glob(f"{scratch}/settled/*/*.parquet")
+    assert 16 <= len(files) <= 24 and len({os.path.basename(f).split("-")[1] for f in files}) == len(files)
+    assert ar.read_archive(spark, f"{scratch}/settled", ar.TICK_ARCHIVE_SCHEMA).drop("date").exceptAll(ticks).count() == 0

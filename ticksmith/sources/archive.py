@@ -9,7 +9,7 @@ of the same input leaves one copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,14 +96,20 @@ def settle_tick_archive(spark: SparkSession, live: str, settled: str, file_bytes
     # run again.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
     dated = with_partition_date(rows.drop("date").select("*", place), "event_time")
-    counts = dated.groupBy(F.col("date").alias("_date")).agg(F.ceil(F.count("*") / per_file).alias("_files"))
-    dealt = dated.join(counts, F.col("date").eqNullSafe(F.col("_date")))
+    sizes = dated.groupBy(F.col("date").alias("_date")).agg(F.count("*").alias("_rows"))
+    earlier = Window.orderBy("_date").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(
+        "_date", "_rows", F.ceil(F.col("_rows") / per_file).alias("_files"),
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
+    )
+    dealt = dated.join(sizes, F.col("date").eqNullSafe(F.col("_date")))
+    # A task writes the files that start in its quarter of a file's rows, so it
+    # gets one large file or several small ones, however many dates there are.
+    start = F.col("_before") + F.pmod("_place", "_files") * F.col("_rows") / F.col("_files")
     (
-        dealt.repartition("date", F.pmod("_place", "_files"))
-        .drop("_date", "_files", "_place")
+        dealt.repartitionById(4 * total // per_file + 1, F.floor(start * 4 / per_file).cast("int"))
+        .drop("_date", "_rows", "_files", "_before", "_place")
         .write.mode("overwrite")
-        # Where a task gets several shares of a date; shares differ a little.
-        .option("maxRecordsPerFile", per_file + per_file // 4)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
         .parquet(settled)
