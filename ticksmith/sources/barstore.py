@@ -158,6 +158,7 @@ def write_batch(bars: DataFrame, path: str, batch_id: int) -> None:
         bars.select(*BAR_COLUMNS)
         .withColumn("date", utc_date(F.col("window_start")))
         .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        .hint("rebalance", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date", "batch_id")

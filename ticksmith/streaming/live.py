@@ -20,6 +20,7 @@ from ticksmith.operators.bars import flatten_window
 from ticksmith.operators.decode import decode_ticks
 from ticksmith.operators.sessions import in_session
 from ticksmith.schemas import ALERT_COLUMNS, BAR_COLUMNS
+from ticksmith.session import adaptive_execution
 from ticksmith.sources import archive as ar
 from ticksmith.operators.history import range_bars
 from ticksmith.sources import barstore as bs
@@ -39,6 +40,7 @@ def write_alert_batch(alerts: DataFrame, path: str, batch_id: int) -> None:
     (
         alerts.select(*ALERT_COLUMNS)
         .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        .hint("rebalance")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
@@ -186,19 +188,21 @@ class StoreAndAlert:
             return None
         if self.preview:
             bars.show(truncate=False)
-        self.tables.put_bars(bars, batch_id)
-        history = self.tables.read_range(spark, first - as_micros(self.lookback), last + 1)
+        with adaptive_execution(spark):
+            self.tables.put_bars(bars, batch_id)
+            history = self.tables.read_range(spark, first - as_micros(self.lookback), last + 1)
         return bars, history
 
     def write_alerts(self, bars: DataFrame, history: DataFrame, batch_id: int) -> None:
         """Detect the batch's alerts and write them under its batch id."""
-        alerts = self.detect(bars, history)
-        if self.preview or log.isEnabledFor(logging.INFO):
-            n = alerts.count()
-            log.info("batch %s: %d alerts", batch_id, n)
-            if n and self.preview:
-                alerts.show(truncate=False)
-        self.tables.put_alerts(alerts, batch_id)
+        with adaptive_execution(bars.sparkSession):
+            alerts = self.detect(bars, history)
+            if self.preview or log.isEnabledFor(logging.INFO):
+                n = alerts.count()
+                log.info("batch %s: %d alerts", batch_id, n)
+                if n and self.preview:
+                    alerts.show(truncate=False)
+            self.tables.put_alerts(alerts, batch_id)
 
     def detect(self, bars: DataFrame, history: DataFrame) -> DataFrame:
         """The batch's alerts; ``history`` already holds the batch's bars."""
